@@ -67,7 +67,8 @@ def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, dt.date) and isinstance(b, dt.date):
-        return a == b
+        as_date = lambda x: x.date() if isinstance(x, dt.datetime) and x.time() == dt.time(0) else x
+        return as_date(a) == as_date(b)
     return a == b
 
 
