@@ -25,12 +25,14 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def round_half_up(c: str | Column, places: int) -> Column:
-    """Round half away from zero on the decimal value of the double as printed.
+    """Round half away from zero on the decimal value of the double.
 
     Spark rounds a double through its shortest decimal text, so -3.7485
-    becomes -3.749 and 1.005 becomes 1.01.
+    becomes -3.749 and 1.005 becomes 1.01.  Computed values are first
+    settled at 9 places, so binary noise such as 61.12499999999999 for an
+    exact 61.125 does not flip a half.
     """
-    return F.round(col(c), places)
+    return F.round(F.round(col(c), 9), places)
 
 
 def round_half_even_binary(c: str | Column, places: int) -> Column:

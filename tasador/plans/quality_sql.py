@@ -52,7 +52,7 @@ WHERE latitude IS NOT NULL AND longitude IS NOT NULL
   AND (latitude < 39.8 OR latitude > 40.9 OR longitude < -4.5 OR longitude > -2.9)"""
 
 DAILY_QUALITY = """
-SELECT CAST(extracted_at AS DATE) AS run_date,
+SELECT CAST(extracted_at AT TIME ZONE 'UTC' AS DATE) AS run_date,
   count(*) AS rows,
   count(*) FILTER (WHERE propertyCode IS NULL) AS null_code_rows,
   count(propertyCode) - count(DISTINCT propertyCode) AS repeated_rows,
