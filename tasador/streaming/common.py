@@ -69,7 +69,24 @@ class KeyedTable:
                 rows.select(*self.keys, "_bucket"), [*self.keys, "_bucket"], "left_anti"
             )
             rows = kept.unionByName(rows.select(*kept.columns))
-            # Materialise in the shared checkpoint folder before overwriting
-            # the buckets the rows were read from.
-            rows = rows.checkpoint(eager=True)
+            # The rows are read from the buckets about to be replaced, so
+            # they are materialised first: in the cluster's checkpoint
+            # folder when one is set, else in a staging folder beside the
+            # table that this call removes again.
+            if spark.sparkContext.getCheckpointDir():
+                rows = rows.checkpoint(eager=True)
+            else:
+                staging = f"{self.path}__staging/{uuid.uuid4().hex}"
+                rows.write.parquet(staging)
+                spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                    "_bucket"
+                ).parquet(self.path)
+                _remove(spark, staging)
+                return
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created, on whatever file system holds it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)

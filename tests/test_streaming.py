@@ -79,3 +79,50 @@ def test_current_listings_late_rows_never_overwrite_newer(spark, odd, workdir):
 def test_stream_source_reads_single_file(spark, sf0001):
     df = stream_parquet(spark, os.path.join(sf0001, "search_areas.parquet"))
     assert df.isStreaming
+
+
+def test_alerts_in_one_batch_equal_batch_opportunities(spark, odd):
+    from tasador.plans import analysis
+    from tasador.streaming.alerts import stream_opportunity_alerts
+
+    alerts = stream_opportunity_alerts(spark, odd).select("property_code")
+    batch = analysis.opportunities_only(spark, odd).select("property_code")
+    assert alerts.exceptAll(batch).count() == 0 and batch.exceptAll(alerts).count() == 0
+
+
+def test_alert_zone_state_matches_batch_averages_after_many_batches(spark, odd, workdir):
+    from tasador.operators import clean
+    from tasador.operators.benchmarks import with_geo_zone
+    from tasador.sources.tables import listing_extract
+    from tasador.streaming import alerts as A
+
+    parts = _land_in_parts(spark, os.path.join(odd, "listing_extract.parquet"), f"{workdir}/parts", 3, "loaded_at")
+    landing = f"{workdir}/landing"
+    os.makedirs(landing)
+    schema = spark.read.parquet(parts[0]).schema
+    for i, p in enumerate(parts):
+        _copy_into(spark, p, landing, f"batch{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        A.start_opportunity_alerts(stream, f"{workdir}/state").awaitTermination()
+    zones = KeyedTable(f"{workdir}/state/zones", A.ZONE).read(spark).where("listings > 0")
+    valid = with_geo_zone(clean.valid_listings(listing_extract(spark, odd))).where(F.col("municipality").isNotNull())
+    expected = valid.groupBy(*A.ZONE).agg(F.sum("price").alias("price_sum"), F.count(F.lit(1)).alias("listings"))
+    got = zones.select(*A.ZONE, "price_sum", "listings")
+    assert got.count() == expected.count()
+    diff = got.alias("g").join(expected.alias("e"), [F.col(f"g.{k}").eqNullSafe(F.col(f"e.{k}")) for k in A.ZONE], "full_outer").where(
+        ~F.col("g.listings").eqNullSafe(F.col("e.listings")) | (F.abs(F.col("g.price_sum") - F.col("e.price_sum")) > 1e-6)
+    )
+    assert diff.count() == 0
+
+
+def test_alert_batch_replay_is_idempotent(spark, sf0001, workdir):
+    from tasador.streaming import alerts as A
+
+    batch = spark.read.parquet(os.path.join(sf0001, "listing_extract.parquet"))
+    codes = KeyedTable(f"{workdir}/codes", ["property_code"], buckets=4)
+    zones = KeyedTable(f"{workdir}/zones", A.ZONE, buckets=4)
+    A.process_batch(batch, 0, codes, zones, f"{workdir}/alerts")
+    first = (sorted(zones.read(spark).collect()), sorted(spark.read.parquet(f"{workdir}/alerts").collect()))
+    A.process_batch(batch, 0, codes, zones, f"{workdir}/alerts")
+    second = (sorted(zones.read(spark).collect()), sorted(spark.read.parquet(f"{workdir}/alerts").collect()))
+    assert first == second
