@@ -31,9 +31,15 @@ def fetch_order(columns=FETCH_ORDER_COLUMNS) -> list[Column]:
     return order
 
 
-def full_tie_break(df: DataFrame, exclude: set[str]) -> list[Column]:
-    """Every listing column, ascending, so fully tied fetches resolve the same way on every run."""
-    return [F.col(c).asc_nulls_last() for c in RAW_LISTING_COLUMNS if c in df.columns and c not in exclude]
+def tie_break(df: DataFrame, exclude: set[str]) -> list[Column]:
+    """Last sort key for fetches tied on every ordering column: a 64-bit hash of the row's content.
+
+    Any tied fetch may be kept; hashing makes the choice the same on
+    every run while only one long, not every text column, has to travel
+    through the shuffle with the row.
+    """
+    cols = [c for c in RAW_LISTING_COLUMNS if c in df.columns and c not in exclude]
+    return [F.xxhash64(*cols).asc()]
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column] | None = None, rn: str = "rn") -> DataFrame:
@@ -49,7 +55,7 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column] | No
     """
     keys = [key] if isinstance(key, str) else list(key)
     if order is None:
-        order = fetch_order([c for c in FETCH_ORDER_COLUMNS if c in df.columns]) + full_tie_break(df, set(keys))
+        order = fetch_order([c for c in FETCH_ORDER_COLUMNS if c in df.columns]) + tie_break(df, set(keys))
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1)
 

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador.functions.columns import nan_to_null, round_half_up, utc_date
-from tasador.operators.clean import full_tie_break, latest_per_key
+from tasador.operators.clean import tie_break, latest_per_key
 
 
 def _page_order(df: DataFrame, first: list[Column] | None = None) -> list[Column]:
     order = list(first or []) + [F.col("page_num").asc_nulls_last(), F.col("item_index").asc_nulls_last()]
     order += [F.col(c).asc_nulls_last() for c in ("extracted_at", "loaded_at") if c in df.columns]
-    return order + full_tie_break(df, {"propertyCode"})
+    return order + tie_break(df, {"propertyCode"})
 
 
 def appearances(raw: DataFrame) -> DataFrame:

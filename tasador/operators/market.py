@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador.functions.columns import nan_to_null, round_half_up, utc_month_start, utc_week_start
-from tasador.operators.clean import fetch_order, full_tie_break, latest_per_key
+from tasador.operators.clean import fetch_order, tie_break, latest_per_key
 
 DAY_MICROS = 86_400_000_000
 
@@ -19,7 +19,7 @@ DAY_MICROS = 86_400_000_000
 def weekly_latest(raw: DataFrame) -> DataFrame:
     """Per (code, week) the latest row; week is the UTC Monday starting the week of extracted_at."""
     weekly = raw.withColumn("week_start", utc_week_start("extracted_at"))
-    order = fetch_order(["extracted_at", "page_num", "item_index", "loaded_at"]) + full_tie_break(weekly, {"propertyCode"})
+    order = fetch_order(["extracted_at", "page_num", "item_index", "loaded_at"]) + tie_break(weekly, {"propertyCode"})
     return latest_per_key(weekly, ["propertyCode", "week_start"], order=order).drop("rn")
 
 
@@ -87,7 +87,7 @@ def emerging(raw: DataFrame, window_days: int = 56, min_codes: int = 20) -> Data
         part = windows.where(F.col(flag)).withColumn("_window", F.lit(name))
         parts.append(part)
     both = parts[0].unionByName(parts[1])
-    order = fetch_order(["extracted_at", "page_num", "item_index", "loaded_at"]) + full_tie_break(both, {"propertyCode"})
+    order = fetch_order(["extracted_at", "page_num", "item_index", "loaded_at"]) + tie_break(both, {"propertyCode"})
     latest = latest_per_key(both, ["municipality", "_window", "propertyCode"], order=order)
     per = latest.groupBy("municipality").agg(
         F.avg(F.when(F.col("_window") == "early", F.col("priceByArea"))).alias("early_ppm"),

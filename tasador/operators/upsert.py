@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tasador.operators.clean import clean_column, fetch_order, full_tie_break
+from tasador.operators.clean import clean_column, fetch_order, tie_break
 from tasador.schema import CLEAN_LISTING_COLUMNS, RAW_LISTING_COLUMNS
 
 ORDER_COLUMNS = ("extracted_at", "page_num", "item_index", "loaded_at")
@@ -45,7 +45,7 @@ def _merged_runs(spark: SparkSession, path: str) -> DataFrame | None:
 def summarize_batch(raw: DataFrame) -> DataFrame:
     """One row per non-NULL code in the batch: its latest fetch and its sighting counts."""
     coded = raw.where(F.col("propertyCode").isNotNull())
-    order = fetch_order(list(ORDER_COLUMNS)) + full_tie_break(coded, {"propertyCode"})
+    order = fetch_order(list(ORDER_COLUMNS)) + tie_break(coded, {"propertyCode"})
     latest = coded.withColumn("_rn", F.row_number().over(Window.partitionBy("propertyCode").orderBy(*order))).where("_rn = 1")
     counts = coded.groupBy("propertyCode").agg(
         F.min("extracted_at").alias("first_seen_at"),

@@ -17,6 +17,7 @@ from tasador.operators import benchmarks as B
 from tasador.operators import clean
 from tasador.operators import reports as R
 from tasador.operators import scoring as S
+from tasador.session import materialize
 from tasador.sources.tables import listing_extract
 
 
@@ -28,8 +29,13 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.valid_listings(_raw(spark, tables_dir))
 
 
+def _shared_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid listings materialised once, for jobs that read them in several branches."""
+    return materialize(_valid(spark, tables_dir))
+
+
 def _frame(spark: SparkSession, tables_dir: str, cfg: ValuationConfig = DEFAULT) -> DataFrame:
-    return R.analysis_frame(_valid(spark, tables_dir), cfg)
+    return R.analysis_frame(_shared_valid(spark, tables_dir), cfg)
 
 
 # Cleaning layer ----------------------------------------------------------
@@ -106,21 +112,21 @@ def premium_features_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 16 zone measures with exact lower medians."""
-    return B.zone_metrics(_valid(spark, tables_dir))
+    return B.zone_metrics(_shared_valid(spark, tables_dir))
 
 
 def type_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return B.type_metrics(_valid(spark, tables_dir))
+    return B.type_metrics(_shared_valid(spark, tables_dir))
 
 
 def join_zone_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    listings = B.with_geo_zone(_valid(spark, tables_dir))
+    listings = B.with_geo_zone(_shared_valid(spark, tables_dir))
     zones = B.zone_metrics(listings)
     return B.join_zone_metrics(listings, zones).select("property_code", *B.ZONE_MEASURES)
 
 
 def join_type_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    listings = _valid(spark, tables_dir)
+    listings = _shared_valid(spark, tables_dir)
     types = B.type_metrics(listings)
     return B.join_type_metrics(listings, types).select("property_code", *B.TYPE_MEASURES)
 
@@ -180,7 +186,7 @@ def price_deviation_zone_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_m2_deviation_zone_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frame = S.zone_average_scores(_valid(spark, tables_dir))
+    frame = S.zone_average_scores(_shared_valid(spark, tables_dir))
     return frame.select(
         "property_code",
         "avg_price_m2_zone",
@@ -189,7 +195,7 @@ def price_m2_deviation_zone_pct(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def price_deviation_type_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    listings = _valid(spark, tables_dir)
+    listings = _shared_valid(spark, tables_dir)
     joined = listings.join(_type_averages(listings), list(DEFAULT.type_keys), "left")
     return joined.select(
         "property_code", "avg_price_type", C.pct_deviation("price", "avg_price_type").alias("price_deviation_type_pct")
@@ -206,7 +212,8 @@ def opportunity_classification(spark: SparkSession, tables_dir: str) -> DataFram
 
 def enriched_listings(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """The 62-column enriched table: one row per valid staging listing."""
-    return S.enrich(clean.build_staging(_raw(spark, tables_dir), run_ts))
+    staging = materialize(clean.build_staging(_raw(spark, tables_dir), run_ts))
+    return S.enrich(staging)
 
 
 # Reports -----------------------------------------------------------------

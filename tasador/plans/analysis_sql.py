@@ -31,6 +31,9 @@ FEATURES_SUM = (
     " + CAST(has_air_conditioning AS BIGINT) + CAST(has_garden AS BIGINT)"
 )
 
+# Fetches tied on every ordering column may resolve either way; the jobs
+# pick one by a content hash, this SQL by the columns in order.  The two
+# agree wherever no such exact tie exists.
 TIE_BREAK = ", ".join(f"{c} ASC NULLS LAST" for c in RAW_LISTING_COLUMNS[1:])
 
 # Latest fetch per code (NULL codes form one group), base layer, current

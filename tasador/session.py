@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, adaptive execution (runtime
 # broadcast of small join sides, partition coalescing and skew splitting),
@@ -33,3 +35,23 @@ def build_session(app_name: str = "tasador", master: str | None = None, conf: di
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the cluster's checkpoint folder and read it from there.
+
+    Used where several branches of one plan consume the same expensive
+    input (the deduplicated listings): without it every branch would
+    rescan and reshuffle the raw table.  The checkpoint also cuts the
+    lineage, so a lost executor does not replay the deduplication.
+    The copy is Parquet, so later branches still read only the columns
+    they use.  Without a checkpoint folder the DataFrame is returned
+    unchanged.
+    """
+    spark = df.sparkSession
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        return df
+    path = f"{root.rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

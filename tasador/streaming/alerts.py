@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tasador.config import DEFAULT, ValuationConfig
 from tasador.functions import columns as C
-from tasador.operators.clean import clean_column, fetch_order, full_tie_break
+from tasador.operators.clean import clean_column, fetch_order, tie_break
 from tasador.schema import RAW_LISTING_COLUMNS
 from tasador.sources.tables import table_path
 from tasador.streaming.common import KeyedTable, job_folder, run_to_end, stream_parquet
@@ -36,7 +36,7 @@ ORDER = ["_extracted_at", "_page_num", "_item_index"]
 
 def _latest_in_batch(batch: DataFrame, cfg: ValuationConfig) -> DataFrame:
     coded = batch.where(F.col("propertyCode").isNotNull())
-    order = fetch_order(["extracted_at", "page_num", "item_index", "loaded_at"]) + full_tie_break(coded, {"propertyCode"})
+    order = fetch_order(["extracted_at", "page_num", "item_index", "loaded_at"]) + tie_break(coded, {"propertyCode"})
     latest = coded.withColumn("_rn", F.row_number().over(Window.partitionBy("propertyCode").orderBy(*order))).where("_rn = 1")
     clean = latest.select(
         *[clean_column(c) for c in RAW_LISTING_COLUMNS],

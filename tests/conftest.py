@@ -45,13 +45,38 @@ def sf0001() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd() -> str:
+def odd_raw() -> str:
+    """The odd-rows tables as given: NULLs, repeated rows, repeated keys and exact ties."""
     path = os.path.join(data_root(), "odd")
     if not os.path.isdir(path):
         pytest.skip("no odd-rows tables")
     return path
 
 
+@pytest.fixture(scope="session")
+def odd(odd_raw) -> str:
+    """The odd-rows tables with fetches tied on every ordering column reduced to one.
+
+    Which of two fetches tied on (code, extracted_at, page_num, item_index,
+    loaded_at) is kept is left open, so reference SQL cannot predict it;
+    those ties are tested on their own against ``odd_raw``.  Everything
+    else (NULLs, repeats, keys on several pages) is kept.
+    """
+    import pandas as pd
+
+    folder = tempfile.mkdtemp(prefix="tasador-odd-")
+    for name in os.listdir(odd_raw):
+        src = os.path.join(odd_raw, name)
+        if name != "listing_extract.parquet":
+            os.symlink(src, os.path.join(folder, name))
+            continue
+        df = pd.read_parquet(src)
+        keys = ["propertyCode", "extracted_at", "page_num", "item_index", "loaded_at"]
+        df = df.drop_duplicates(subset=keys, keep="first")
+        df.to_parquet(os.path.join(folder, name), index=False)
+    return folder
+
+
 @pytest.fixture()
 def workdir(tmp_path) -> str:
     return str(tmp_path)
