@@ -64,28 +64,51 @@ def _value_bucket(v: Column, per_octave: int) -> Column:
 
 
 def exact_lower_medians(df: DataFrame, keys: list[str], measures: dict[str, Column], per_octave: int = 256) -> DataFrame:
-    """Exact lower median of several measures per group, NULLs skipped.
+    """Exact lower median of several measures per group of ``keys``, NULLs skipped.
+
+    See ``exact_lower_medians_by`` for the method.  Returns one row per
+    group with the group keys and one column per measure.
+    """
+    return exact_lower_medians_by(df, [(keys, measures)], per_octave)[0]
+
+
+def exact_lower_medians_by(
+    df: DataFrame, groupings: list[tuple[list[str], dict[str, Column]]], per_octave: int = 256
+) -> list[DataFrame]:
+    """Exact lower medians for several groupings of the same rows, in one pass.
 
     The lower median of m values is the value of rank ceil(m / 2).  It is
     found without gathering any group in one place:
 
-    1. the measures are stacked into (group, measure, value) and counted
-       per distinct value (pre-aggregated before the shuffle);
-    2. values are split into order-preserving buckets, and running counts
-       are taken within (group, measure, bucket), so one big group is
-       spread over as many tasks as it has buckets;
+    1. every (grouping, group, measure, value) is stacked into one column
+       set and counted per distinct value (pre-aggregated before the
+       shuffle);
+    2. values are split into narrow order-preserving buckets, and running
+       counts are taken within (group, measure, bucket), so one big group
+       is spread over as many tasks as it has buckets;
     3. bucket totals (a few rows per group) give the bucket that holds
        rank ceil(m / 2) and the rank left to find inside it;
     4. that bucket's running counts give the value.
 
-    Groups are keyed by a struct so NULL key values form their own group.
-    Returns one row per group with the group keys and one column per measure.
+    Groups are keyed by a struct, so NULL key values form their own group.
+    Returns one DataFrame per grouping: its keys and its measures.
     """
-    gk = F.struct(*[F.col(k) for k in keys]).alias("_gk")
-    stacked = df.select(
-        gk,
-        F.inline(F.array(*[F.struct(F.lit(name).alias("_m"), c.cast("double").alias("_v")) for name, c in measures.items()])),
-    ).where(F.col("_v").isNotNull())
+    all_keys: list[str] = []
+    for keys, _ in groupings:
+        all_keys += [k for k in keys if k not in all_keys]
+    types = {f.name: f.dataType for f in df.schema.fields}
+
+    def group_key(gid: int, keys: list[str]) -> Column:
+        fields = [F.lit(gid).alias("_g")]
+        fields += [(F.col(k) if k in keys else F.lit(None).cast(types[k])).alias(k) for k in all_keys]
+        return F.struct(*fields)
+
+    entries = [
+        F.struct(group_key(gid, keys).alias("_gk"), F.lit(name).alias("_m"), c.cast("double").alias("_v"))
+        for gid, (keys, measures) in enumerate(groupings)
+        for name, c in measures.items()
+    ]
+    stacked = df.select(F.inline(F.array(*entries))).where(F.col("_v").isNotNull())
     counted = stacked.groupBy("_gk", "_m", _value_bucket(F.col("_v"), per_octave).alias("_b"), "_v").agg(
         F.count(F.lit(1)).alias("_c")
     )
@@ -105,28 +128,29 @@ def exact_lower_medians(df: DataFrame, keys: list[str], measures: dict[str, Colu
         .where((F.col("_before") < F.col("_target")) & (F.col("_before") + F.col("_bn") >= F.col("_target")))
         .select("_gk", "_m", "_b", (F.col("_target") - F.col("_before")).alias("_rank"))
     )
+    names = [name for _, measures in groupings for name in measures]
     picked = (
         ranked.join(buckets, ["_gk", "_m", "_b"])
         .where((F.col("_cum") >= F.col("_rank")) & (F.col("_cum") - F.col("_c") < F.col("_rank")))
         .groupBy("_gk")
-        .agg(*[F.max(F.when(F.col("_m") == name, F.col("_v"))).alias(name) for name in measures])
+        .agg(*[F.max(F.when(F.col("_m") == name, F.col("_v"))).alias(name) for name in names])
     )
-    return picked.select(*[F.col("_gk")[k].alias(k) for k in keys], *measures)
+    return [
+        picked.where(F.col("_gk._g") == gid).select(*[F.col("_gk")[k].alias(k) for k in keys], *measures)
+        for gid, (keys, measures) in enumerate(groupings)
+    ]
 
 
 def _flag_share(flag: str) -> Column:
     return F.avg(F.col(flag).cast("long"))
 
 
-def zone_metrics(valid: DataFrame, cfg: ValuationConfig = DEFAULT, medians: str = "exact") -> DataFrame:
-    """The 16 benchmark measures of every zone, from valid listings.
+ZONE_MEDIANS = {"median_price_zone": "price", "median_price_m2_zone": "price_by_area", "median_size_zone": "size"}
+TYPE_MEDIANS = {"median_price_type": "price", "median_price_m2_type": "price_by_area"}
 
-    ``medians='exact'`` gives the lower middle value; ``'approx'`` uses
-    ``percentile_approx`` (bounded memory, rank error about 1/10000).
-    """
-    keys = list(cfg.zone_keys)
-    zoned = with_geo_zone(valid, cfg) if "lat_zone" not in valid.columns else valid
-    agg = zoned.groupBy(*keys).agg(
+
+def _zone_aggregates(zoned: DataFrame, cfg: ValuationConfig, medians: str) -> DataFrame:
+    return zoned.groupBy(*cfg.zone_keys).agg(
         round_half_up(F.avg("price"), 2).alias("avg_price_zone"),
         round_half_up(F.min("price"), 2).alias("min_price_zone"),
         round_half_up(F.max("price"), 2).alias("max_price_zone"),
@@ -140,44 +164,67 @@ def zone_metrics(valid: DataFrame, cfg: ValuationConfig = DEFAULT, medians: str
         round_half_up(_flag_share("has_terrace"), 2).alias("pct_terrace_zone"),
         round_half_up(_flag_share("has_air_conditioning"), 2).alias("pct_ac_zone"),
         round_half_up(_flag_share("has_garden"), 2).alias("pct_garden_zone"),
-        *_approx_medians(
-            medians, {"median_price_zone": "price", "median_price_m2_zone": "price_by_area", "median_size_zone": "size"}
-        ),
+        *_approx_medians(medians, ZONE_MEDIANS),
     )
-    if medians == "exact":
-        med = exact_lower_medians(
-            zoned,
-            keys,
-            {"median_price_zone": F.col("price"), "median_price_m2_zone": F.col("price_by_area"), "median_size_zone": F.col("size")},
-            cfg.median_buckets_per_octave,
-        )
-        agg = _attach_by_group(agg, med, keys)
-    return agg.select(*keys, *ZONE_MEASURES)
 
 
-def type_metrics(valid: DataFrame, cfg: ValuationConfig = DEFAULT, medians: str = "exact") -> DataFrame:
-    """The 7 benchmark measures of every (property type, operation) group."""
-    keys = list(cfg.type_keys)
-    agg = valid.groupBy(*keys).agg(
+def _type_aggregates(valid: DataFrame, cfg: ValuationConfig, medians: str) -> DataFrame:
+    return valid.groupBy(*cfg.type_keys).agg(
         round_half_up(F.avg("price"), 2).alias("avg_price_type"),
         round_half_up(F.min("price"), 2).alias("min_price_type"),
         round_half_up(F.max("price"), 2).alias("max_price_type"),
         round_half_up(F.avg("price_by_area"), 2).alias("avg_price_m2_type"),
         F.count(F.lit(1)).alias("properties_count_type"),
-        *_approx_medians(medians, {"median_price_type": "price", "median_price_m2_type": "price_by_area"}),
+        *_approx_medians(medians, TYPE_MEDIANS),
     )
+
+
+def benchmark_tables(listings: DataFrame, cfg: ValuationConfig = DEFAULT, medians: str = "exact") -> tuple[DataFrame, DataFrame]:
+    """Zone and type benchmark tables of valid listings; exact medians share one pipeline.
+
+    ``medians='exact'`` gives the lower middle value; ``'approx'`` uses
+    ``percentile_approx`` (bounded memory, rank error about 1/10000).
+    """
+    zoned = with_geo_zone(listings, cfg) if "lat_zone" not in listings.columns else listings
+    zones = _zone_aggregates(zoned, cfg, medians)
+    types = _type_aggregates(zoned, cfg, medians)
     if medians == "exact":
-        med = exact_lower_medians(
-            valid,
-            keys,
-            {"median_price_type": F.col("price"), "median_price_m2_type": F.col("price_by_area")},
+        zone_med, type_med = exact_lower_medians_by(
+            zoned,
+            [
+                (list(cfg.zone_keys), {k: F.col(v) for k, v in ZONE_MEDIANS.items()}),
+                (list(cfg.type_keys), {k: F.col(v) for k, v in TYPE_MEDIANS.items()}),
+            ],
             cfg.median_buckets_per_octave,
         )
+        zones = _attach_by_group(zones, zone_med, list(cfg.zone_keys))
+        types = _attach_by_group(types, type_med, list(cfg.type_keys))
+    return zones.select(*cfg.zone_keys, *ZONE_MEASURES), types.select(*cfg.type_keys, *TYPE_MEASURES)
+
+
+def zone_metrics(valid: DataFrame, cfg: ValuationConfig = DEFAULT, medians: str = "exact") -> DataFrame:
+    """The 16 benchmark measures of every zone, from valid listings."""
+    zoned = with_geo_zone(valid, cfg) if "lat_zone" not in valid.columns else valid
+    agg = _zone_aggregates(zoned, cfg, medians)
+    if medians == "exact":
+        keys = list(cfg.zone_keys)
+        med = exact_lower_medians(zoned, keys, {k: F.col(v) for k, v in ZONE_MEDIANS.items()}, cfg.median_buckets_per_octave)
+        agg = _attach_by_group(agg, med, keys)
+    return agg.select(*cfg.zone_keys, *ZONE_MEASURES)
+
+
+def type_metrics(valid: DataFrame, cfg: ValuationConfig = DEFAULT, medians: str = "exact") -> DataFrame:
+    """The 7 benchmark measures of every (property type, operation) group."""
+    agg = _type_aggregates(valid, cfg, medians)
+    if medians == "exact":
+        keys = list(cfg.type_keys)
+        med = exact_lower_medians(valid, keys, {k: F.col(v) for k, v in TYPE_MEDIANS.items()}, cfg.median_buckets_per_octave)
         agg = _attach_by_group(agg, med, keys)
-    return agg.select(*keys, *TYPE_MEASURES)
+    return agg.select(*cfg.type_keys, *TYPE_MEASURES)
 
 
 def _approx_medians(mode: str, targets: dict[str, str]) -> list[Column]:
+    """percentile_approx columns for ``targets`` in approximate mode, none in exact mode."""
     if mode == "exact":
         return []
     if mode != "approx":

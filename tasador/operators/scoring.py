@@ -15,11 +15,10 @@ from tasador.functions import columns as C
 from tasador.operators.benchmarks import (
     TYPE_MEASURES,
     ZONE_MEASURES,
+    benchmark_tables,
     join_type_metrics,
     join_zone_metrics,
-    type_metrics,
     with_geo_zone,
-    zone_metrics,
 )
 from tasador.operators.clean import valid_only
 from tasador.schema import CLEAN_LISTING_COLUMNS
@@ -77,8 +76,7 @@ def with_indicators(df: DataFrame, cfg: ValuationConfig = DEFAULT) -> DataFrame:
 def enrich(staging: DataFrame, cfg: ValuationConfig = DEFAULT, medians: str = "exact") -> DataFrame:
     """Valid staging listings with benchmarks and indicators: exactly one row per valid listing."""
     listings = with_listing_features(valid_only(staging), cfg)
-    zones = zone_metrics(listings, cfg, medians)
-    types = type_metrics(listings, cfg, medians)
+    zones, types = benchmark_tables(listings, cfg, medians)
     joined = join_type_metrics(join_zone_metrics(listings, zones, cfg), types, cfg)
     return with_indicators(joined, cfg).select(*ENRICHED_COLUMNS)
 

@@ -29,9 +29,30 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.valid_listings(_raw(spark, tables_dir))
 
 
+# Columns the benchmarks and the analysis frame read from valid listings.
+BENCHMARK_INPUTS = (
+    "property_code",
+    "address",
+    "municipality",
+    "property_type",
+    "operation",
+    "price",
+    "size",
+    "rooms",
+    "price_by_area",
+    "latitude",
+    "longitude",
+    "has_parking_space",
+    "has_swimming_pool",
+    "has_terrace",
+    "has_air_conditioning",
+    "has_garden",
+)
+
+
 def _shared_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid listings materialised once, for jobs that read them in several branches."""
-    return materialize(_valid(spark, tables_dir))
+    """Valid listings (benchmark inputs only) materialised once, for jobs that read them in several branches."""
+    return materialize(_valid(spark, tables_dir).select(*BENCHMARK_INPUTS))
 
 
 def _frame(spark: SparkSession, tables_dir: str, cfg: ValuationConfig = DEFAULT) -> DataFrame:

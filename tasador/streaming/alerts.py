@@ -6,14 +6,15 @@ Each micro-batch:
    least as new as the stored one (later fetches win, late rows never
    replace newer ones);
 2. turns the change of each code's valid contribution (zone, price)
-   into per-zone deltas of (price sum, listing count) and applies them to
-   the zone table, skipping zones this batch already updated;
+   into per-zone deltas of (price sum, listing count) and adds them to
+   the zone table as it stood before the batch;
 3. classifies the batch's valid listings against the updated zone
    averages and writes the opportunities as this batch's alerts;
 4. stores the codes' new state.
 
-Every step is keyed and idempotent, so a batch replayed after a failure
-produces the same tables.  Zone averages follow the same rules as the
+Both state tables are change logs keyed by batch id and every read takes
+the state before the batch, so a batch replayed after a failure produces
+the same tables.  Zone averages follow the same rules as the
 batch classification: latest fetch per code, status present, valid
 price, size and coordinates, averages rounded to 2 places.
 """
@@ -27,6 +28,7 @@ from tasador.config import DEFAULT, ValuationConfig
 from tasador.functions import columns as C
 from tasador.operators.clean import clean_column, fetch_order, tie_break
 from tasador.schema import RAW_LISTING_COLUMNS
+from tasador.session import materialize
 from tasador.sources.tables import table_path
 from tasador.streaming.common import KeyedTable, job_folder, run_to_end, stream_parquet
 
@@ -64,7 +66,7 @@ def _not_older(new: str, old: str):
 def process_batch(batch: DataFrame, batch_id: int, codes: KeyedTable, zones: KeyedTable, alerts_path: str, cfg: ValuationConfig = DEFAULT) -> None:
     spark = batch.sparkSession
     latest = _latest_in_batch(batch, cfg)
-    stored = codes.read(spark)
+    stored = codes.read(spark, before=batch_id)
     if stored is None:
         newer = latest.withColumn("_old_counts", F.lit(False)).withColumn("_old_price", F.lit(None).cast("double"))
         for z in ZONE:
@@ -79,26 +81,24 @@ def process_batch(batch: DataFrame, batch_id: int, codes: KeyedTable, zones: Key
             "n.*", F.coalesce(F.col("o._old_counts"), F.lit(False)).alias("_old_counts"), "o._old_price",
             *[F.col(f"o._old_{z}") for z in ZONE],
         )
-    newer = newer.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else newer.cache()
+    newer = materialize(newer)
     adds = newer.where("_counts").select(*ZONE, F.col("price").alias("_d_sum"), F.lit(1).alias("_d_n"))
     subs = newer.where("_old_counts").select(
         *[F.col(f"_old_{z}").alias(z) for z in ZONE], (-F.col("_old_price")).alias("_d_sum"), F.lit(-1).alias("_d_n")
     )
     delta = adds.unionByName(subs).groupBy(*ZONE).agg(F.sum("_d_sum").alias("_d_sum"), F.sum("_d_n").alias("_d_n"))
-    current_zones = zones.read(spark)
+    current_zones = zones.read(spark, before=batch_id)
     if current_zones is None:
-        updated = delta.select(*ZONE, F.col("_d_sum").alias("price_sum"), F.col("_d_n").cast("long").alias("listings"), F.lit(batch_id).cast("long").alias("last_batch"))
+        updated = delta.select(*ZONE, F.col("_d_sum").alias("price_sum"), F.col("_d_n").cast("long").alias("listings"))
     else:
-        z = delta.alias("d").join(current_zones.drop("_bucket").alias("z"), [F.col(f"d.{k}").eqNullSafe(F.col(f"z.{k}")) for k in ZONE], "left")
-        fresh = F.col("z.last_batch").isNull() | (F.col("z.last_batch") < batch_id)
-        updated = z.where(fresh).select(
+        z = delta.alias("d").join(current_zones.alias("z"), [F.col(f"d.{k}").eqNullSafe(F.col(f"z.{k}")) for k in ZONE], "left")
+        updated = z.select(
             *[F.col(f"d.{k}").alias(k) for k in ZONE],
             (F.coalesce(F.col("z.price_sum"), F.lit(0.0)) + F.col("d._d_sum")).alias("price_sum"),
             (F.coalesce(F.col("z.listings"), F.lit(0)) + F.col("d._d_n")).cast("long").alias("listings"),
-            F.lit(batch_id).cast("long").alias("last_batch"),
         )
-    zones.upsert(updated)
-    known = zones.read(spark).select(
+    zones.upsert(updated, batch_id)
+    known = zones.read(spark, before=batch_id + 1).select(
         *ZONE,
         F.when(F.col("listings") > 0, C.round_half_up(F.col("price_sum") / F.col("listings"), 2)).alias("zone_avg_price"),
         F.col("listings").alias("zone_listings"),
@@ -111,8 +111,7 @@ def process_batch(batch: DataFrame, batch_id: int, codes: KeyedTable, zones: Key
         "property_code", F.col("_extracted_at").alias("extracted_at"), "loaded_at", *ZONE, "price",
         "zone_avg_price", "zone_listings", "premium_features_count", F.lit(batch_id).cast("long").alias("batch_id"),
     ).write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
-    codes.upsert(newer.select("property_code", *ORDER, F.col("_counts").alias("counts"), "price", *ZONE))
-    newer.unpersist()
+    codes.upsert(newer.select("property_code", *ORDER, F.col("_counts").alias("counts"), "price", *ZONE), batch_id)
 
 
 def start_opportunity_alerts(rows_stream: DataFrame, folder: str, cfg: ValuationConfig = DEFAULT, available_now: bool = True):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -42,51 +42,67 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 class KeyedTable:
-    """A Parquet table kept current by replacing rows by key, one micro-batch at a time.
-
-    Rows are spread over ``buckets`` partitions by a hash of the key; a
-    batch rewrites only the buckets it touches (dynamic partition
-    overwrite).  Replacing by key is idempotent, so a batch replayed after
-    a failure leaves the same table.
+    """A keyed table kept as an append-only change log, merged on read.
+
+    Each micro-batch writes its rows (full new values of the keys it
+    changed) into its own partition ``_batch=<id>``; writing a batch again
+    replaces that partition, so a batch replayed after a failure leaves
+    the same table.  Reading keeps, per key, the row of the latest batch
+    (a partial top-1 before the shuffle).  Every ``compact_every`` batches
+    the merged state of all earlier batches is written once as a base
+    snapshot, so reads only merge the batches after it.  Nothing is ever
+    rewritten in place, whatever the size of the table.
     """
 
-    def __init__(self, path: str, keys: list[str], buckets: int = 64):
-        self.path, self.keys, self.buckets = path, keys, buckets
+    def __init__(self, path: str, keys: list[str], compact_every: int = 20):
+        self.path, self.keys, self.compact_every = path, keys, compact_every
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
+    def _base_version(self, spark: SparkSession, before: int | None) -> int | None:
         try:
-            return spark.read.parquet(self.path)
+            marks = spark.read.json(f"{self.path}/_bases")
         except AnalysisException:
             return None
-
-    def upsert(self, batch: DataFrame) -> None:
+        if before is not None:
+            marks = marks.where(F.col("upto") < before)
+        row = marks.agg(F.max("upto")).first()
+        return None if row is None or row[0] is None else int(row[0])
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The table as of the end of the last batch (or of the batches before ``before``)."""
+        base_version = self._base_version(spark, before)
+        parts = []
+        if base_version is not None:
+            parts.append(spark.read.parquet(f"{self.path}/base/upto={base_version}"))
+        try:
+            changes = spark.read.parquet(f"{self.path}/changes")
+            if base_version is not None:
+                changes = changes.where(F.col("_batch") > base_version)
+            if before is not None:
+                changes = changes.where(F.col("_batch") < before)
+            parts.append(changes)
+        except AnalysisException:
+            pass
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        latest = rows.withColumn(
+            "_rn", F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.col("_batch").desc()))
+        ).where(F.col("_rn") == 1)
+        return latest.drop("_rn", "_batch")
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Record the new values of the keys ``batch`` changed, as batch ``batch_id``."""
         spark = batch.sparkSession
-        rows = batch.withColumn("_bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)))
-        current = self.read(spark)
-        if current is not None:
-            touched = rows.select("_bucket").distinct()
-            kept = current.join(F.broadcast(touched), "_bucket", "left_semi").join(
-                rows.select(*self.keys, "_bucket"), [*self.keys, "_bucket"], "left_anti"
-            )
-            rows = kept.unionByName(rows.select(*kept.columns))
-            # The rows are read from the buckets about to be replaced, so
-            # they are materialised first: in the cluster's checkpoint
-            # folder when one is set, else in a staging folder beside the
-            # table that this call removes again.
-            if spark.sparkContext.getCheckpointDir():
-                rows = rows.checkpoint(eager=True)
-            else:
-                staging = f"{self.path}__staging/{uuid.uuid4().hex}"
-                rows.write.parquet(staging)
-                spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                    "_bucket"
-                ).parquet(self.path)
-                _remove(spark, staging)
-                return
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(self.path)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created, on whatever file system holds it."""
-    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(spark, batch_id - 1)
+        batch.write.mode("overwrite").parquet(f"{self.path}/changes/_batch={batch_id}")
+
+    def compact(self, spark: SparkSession, upto: int) -> None:
+        """Write the merged state of batches up to ``upto`` as a base snapshot, then mark it."""
+        if self._base_version(spark, None) == upto:
+            return
+        state = self.read(spark, before=upto + 1)
+        if state is None:
+            return
+        state.withColumn("_batch", F.lit(upto).cast("long")).write.mode("overwrite").parquet(f"{self.path}/base/upto={upto}")
+        spark.createDataFrame([(upto,)], "upto long").write.mode("overwrite").json(f"{self.path}/_bases/upto={upto}")

@@ -83,12 +83,12 @@ def current_state_updates(rows: DataFrame) -> DataFrame:
 
 
 def start_current_listings(rows_stream: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
-    """Keep ``table`` equal to the latest state of every code, upserting changed codes each batch."""
+    """Keep ``table`` equal to the latest state of every code; each batch records the codes it changed."""
     return (
         current_state_updates(rows_stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: table.upsert(batch))
+        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
         .trigger(availableNow=True)
         .start()
     )
@@ -99,7 +99,7 @@ def stream_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = stream_parquet(spark, table_path(tables_dir, "listing_extract"))
     table = KeyedTable(f"{folder}/table", ["property_code"])
     run_to_end(start_current_listings(rows, table, f"{folder}/checkpoint"))
-    return table.read(spark).drop("_bucket")
+    return table.read(spark)
 
 
 # Daily statistics ---------------------------------------------------------
@@ -133,7 +133,7 @@ def start_daily_municipality_stats(rows_stream: DataFrame, table: KeyedTable, ch
         daily_municipality_updates(rows_stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: table.upsert(batch))
+        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
         .trigger(availableNow=True)
         .start()
     )
@@ -167,7 +167,7 @@ def start_run_completeness(rows_stream: DataFrame, table: KeyedTable, checkpoint
         run_completeness_updates(rows_stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: table.upsert(batch))
+        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
         .trigger(availableNow=True)
         .start()
     )

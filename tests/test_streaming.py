@@ -66,14 +66,14 @@ def test_current_listings_late_rows_never_overwrite_newer(spark, odd, workdir):
     parts = _land_in_parts(spark, os.path.join(odd, "listing_extract.parquet"), f"{workdir}/parts", 3, "loaded_at")
     landing = f"{workdir}/landing"
     os.makedirs(landing)
-    table = KeyedTable(f"{workdir}/table", ["property_code"], buckets=8)
+    table = KeyedTable(f"{workdir}/table", ["property_code"], compact_every=2)
     schema = spark.read.parquet(parts[0]).schema
     # Land the newest part first, then the older ones: arrival order must not matter.
     for i, p in enumerate(reversed(parts)):
         _copy_into(spark, p, landing, f"batch{i}")
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
         J.start_current_listings(stream, table, f"{workdir}/ck").awaitTermination()
-    assert_same(table.read(spark).drop("_bucket"), duck(odd, Q.CURRENT_STATE))
+    assert_same(table.read(spark), duck(odd, Q.CURRENT_STATE))
 
 
 def test_stream_source_reads_single_file(spark, sf0001):
@@ -119,8 +119,8 @@ def test_alert_batch_replay_is_idempotent(spark, sf0001, workdir):
     from tasador.streaming import alerts as A
 
     batch = spark.read.parquet(os.path.join(sf0001, "listing_extract.parquet"))
-    codes = KeyedTable(f"{workdir}/codes", ["property_code"], buckets=4)
-    zones = KeyedTable(f"{workdir}/zones", A.ZONE, buckets=4)
+    codes = KeyedTable(f"{workdir}/codes", ["property_code"])
+    zones = KeyedTable(f"{workdir}/zones", A.ZONE)
     A.process_batch(batch, 0, codes, zones, f"{workdir}/alerts")
     first = (sorted(zones.read(spark).collect()), sorted(spark.read.parquet(f"{workdir}/alerts").collect()))
     A.process_batch(batch, 0, codes, zones, f"{workdir}/alerts")
