@@ -103,10 +103,15 @@ def stream_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Daily statistics ---------------------------------------------------------
+#
+# Distinct codes per group are counted without keeping a set per group:
+# the stream keeps one state row per (group, code) -- spread over all
+# partitions by hash and held in RocksDB -- and the per-group totals are
+# summed when the table is read.
 
 
 def daily_municipality_updates(rows: DataFrame, max_late_days: int = 14) -> DataFrame:
-    """Rows, distinct codes and mean valid price per (municipality, UTC day of extraction).
+    """Per (municipality, UTC day of extraction, code): rows and valid-price sum and count.
 
     Rows landing more than ``max_late_days`` after their extraction are
     not counted.  The watermark trails the newest extraction time by one
@@ -118,13 +123,22 @@ def daily_municipality_updates(rows: DataFrame, max_late_days: int = 14) -> Data
     valid_price = F.when(price > 0, price)
     return (
         on_time.withWatermark("extracted_at", f"{max_late_days + 1} days")
-        .groupBy("municipality", F.window("extracted_at", "1 day").alias("_day"))
+        .groupBy("municipality", F.window("extracted_at", "1 day").alias("_day"), "propertyCode")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.size(F.collect_set("propertyCode")).cast("long").alias("codes"),
-            F.avg(valid_price).alias("avg_price"),
+            F.sum(valid_price).alias("price_sum"),
+            F.count(valid_price).alias("price_n"),
         )
-        .select("municipality", utc_date(F.col("_day.start")).alias("day"), "rows", "codes", "avg_price")
+        .select("municipality", utc_date(F.col("_day.start")).alias("day"), "propertyCode", "rows", "price_sum", "price_n")
+    )
+
+
+def daily_municipality_stats(per_code: DataFrame) -> DataFrame:
+    """Per (municipality, day): rows, distinct non-NULL codes and mean valid price."""
+    return per_code.groupBy("municipality", "day").agg(
+        F.sum("rows").alias("rows"),
+        F.count("propertyCode").alias("codes"),
+        F.try_divide(F.sum("price_sum"), F.sum("price_n")).alias("avg_price"),
     )
 
 
@@ -142,26 +156,36 @@ def start_daily_municipality_stats(rows_stream: DataFrame, table: KeyedTable, ch
 def stream_daily_municipality_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, "stream_daily_municipality_stats")
     rows = stream_parquet(spark, table_path(tables_dir, "listing_extract"))
-    table = KeyedTable(f"{folder}/table", ["municipality", "day"])
+    table = KeyedTable(f"{folder}/table", ["municipality", "day", "propertyCode"])
     run_to_end(start_daily_municipality_stats(rows, table, f"{folder}/checkpoint"))
-    return table.read(spark).select("municipality", "day", "rows", "codes", "avg_price")
+    return daily_municipality_stats(table.read(spark))
 
 
 # Run completeness -----------------------------------------------------------
 
 
 def run_completeness_updates(rows: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
-    """How each run's rows land: counts, distinct codes, first and last landing, late rows."""
+    """Per (search, run start, code): rows, first and last landing and late rows."""
     late = hours_between("loaded_at", "extracted_at") > late_after_hours
-    return rows.groupBy("origin_location_name", "extracted_at").agg(
+    return rows.groupBy("origin_location_name", "extracted_at", "propertyCode").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.size(F.collect_set("propertyCode")).cast("long").alias("codes"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
         F.count_if(late).alias("late_rows"),
     )
 
 
+def run_completeness(per_code: DataFrame) -> DataFrame:
+    """How each run's rows landed: counts, distinct codes, first and last landing, late rows."""
+    return per_code.groupBy("origin_location_name", "extracted_at").agg(
+        F.sum("rows").alias("rows"),
+        F.count("propertyCode").alias("codes"),
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+        F.sum("late_rows").alias("late_rows"),
+    )
+
+
 def start_run_completeness(rows_stream: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
     return (
         run_completeness_updates(rows_stream)
@@ -176,8 +200,6 @@ def start_run_completeness(rows_stream: DataFrame, table: KeyedTable, checkpoint
 def stream_run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_folder(spark, "stream_run_completeness")
     rows = stream_parquet(spark, table_path(tables_dir, "listing_extract"))
-    table = KeyedTable(f"{folder}/table", ["origin_location_name", "extracted_at"])
+    table = KeyedTable(f"{folder}/table", ["origin_location_name", "extracted_at", "propertyCode"])
     run_to_end(start_run_completeness(rows, table, f"{folder}/checkpoint"))
-    return table.read(spark).select(
-        "origin_location_name", "extracted_at", "rows", "codes", "first_loaded_at", "last_loaded_at", "late_rows"
-    )
+    return run_completeness(table.read(spark))
