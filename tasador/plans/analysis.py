@@ -18,6 +18,7 @@ from tasador.operators import clean
 from tasador.operators import reports as R
 from tasador.operators import scoring as S
 from tasador.session import materialize
+from tasador.sources.layers import LayerNames, publish_table, publish_view
 from tasador.sources.tables import listing_extract
 
 
@@ -99,12 +100,18 @@ def valid_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _valid(spark, tables_dir)
 
 
-def build_base_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.build_base(_raw(spark, tables_dir))
+def build_base_layer(spark: SparkSession, tables_dir: str, names: LayerNames = LayerNames()) -> DataFrame:
+    """The base layer, published as a view (recomputed by each reader, never stored)."""
+    view = publish_view(clean.build_base(_raw(spark, tables_dir)), names.base, names.table)
+    return spark.table(view)
 
 
-def build_staging_layer(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    return clean.build_staging(_raw(spark, tables_dir), run_ts)
+def build_staging_layer(
+    spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None, names: LayerNames = LayerNames()
+) -> DataFrame:
+    """The staging layer, written as a fully replaced table."""
+    table = publish_table(spark, clean.build_staging(_raw(spark, tables_dir), run_ts), names.staging, names.table)
+    return spark.table(table)
 
 
 # Listing features --------------------------------------------------------

@@ -79,9 +79,24 @@ def extracted_listings(pages: DataFrame, names: DataFrame) -> DataFrame:
     return tagged.select(*PAYLOAD_KEYS, "origin_location_name", "run_id", "page_num", "item_index")
 
 
-def extract_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the raw pages as the flat raw listings table (not written; see ``land_extract``)."""
-    return extracted_listings(listing_pages(spark, tables_dir), _location_names(spark, tables_dir))
+def extract_listings(
+    spark: SparkSession,
+    tables_dir: str,
+    raw_table_path: str | None = None,
+    snapshot_root: str | None = None,
+    run_ts: dt.datetime | None = None,
+) -> DataFrame:
+    """Land the raw pages as the flat raw listings table and return the landed table.
+
+    The extract is snapshotted as CSV and replaces the raw table (unless
+    it is empty, which keeps the old table); paths default to folders
+    under the warehouse.
+    """
+    extract = extracted_listings(listing_pages(spark, tables_dir), _location_names(spark, tables_dir))
+    raw_path = raw_table_path or _warehouse_folder(spark, "raw", "listings_extracted")
+    ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    land_extract(spark, extract, raw_path, snapshot_root or _warehouse_folder(spark, "snapshots", "extracts"), ts)
+    return spark.read.parquet(raw_path).select(*extract.columns)
 
 
 def land_extract(

@@ -66,19 +66,22 @@ def freshness_check(
     return Q.freshness(listing_extract(spark, tables_dir), ts, max_age_hours)
 
 
+def _warehouse(spark: SparkSession, *parts: str) -> str:
+    return "/".join([spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), *parts])
+
+
 def daily_quality_metrics(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
-    """Per-day quality metrics; with ``history_path`` the days are upserted into the history table."""
+    """Per-day quality metrics, upserted by day into the history table; returns this extract's days."""
     metrics = Q.daily_metrics(listing_extract(spark, tables_dir))
-    if history_path:
-        Q.write_daily_history(metrics, history_path)
-        return spark.read.parquet(history_path).select(*metrics.columns)
-    return metrics
+    path = history_path or _warehouse(spark, "quality", "daily_metrics")
+    Q.write_daily_history(metrics, path)
+    days = metrics.select("run_date")
+    return spark.read.parquet(path).join(days, "run_date", "left_semi").select(*metrics.columns)
 
 
 def invalid_listing_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Current listings failing validation with their reasons; optionally written in full to a table."""
+    """Current listings failing validation with their reasons; written in full to the quarantine table."""
     quarantined = Q.quarantine(clean.current_listings(listing_extract(spark, tables_dir)))
-    if quarantine_path:
-        quarantined.write.mode("overwrite").parquet(quarantine_path)
-        quarantined = spark.read.parquet(quarantine_path)
-    return quarantined.select("property_code", "reasons")
+    path = quarantine_path or _warehouse(spark, "quality", "quarantine")
+    quarantined.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("property_code", "reasons")

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,23 +68,25 @@ def full_refresh_run(
     """Rebuild all layers, then run the checks and record the run's status.
 
     The check results are small (one row per check) and are collected to
-    decide the run's status.  With ``status_dir`` a JSON status file is
-    written there; with ``fail_on_check`` a failed check raises.
+    decide the run's status.  The status (succeeded or failed, with the
+    failed checks) is written as JSON under ``status_dir`` (default: the
+    warehouse folder); with ``fail_on_check`` a failed check also raises.
     """
     layers = publish_layers(spark, raw, names, run_ts, cfg)
     checks = run_checks(spark, layers)
     rows = checks.collect()
     results = spark.createDataFrame(rows, checks.schema)
     failed = [r for r in rows if not r["passed"]]
-    if status_dir:
-        os.makedirs(status_dir, exist_ok=True)
-        status = {
-            "status": "failed" if failed else "succeeded",
-            "failed_checks": [f"{r['layer']}.{r['check_name']}.{r['column_name']}" for r in failed],
-            "layers": layers.__dict__,
-        }
-        with open(os.path.join(status_dir, "run_status.json"), "w", encoding="utf-8") as fh:
-            json.dump(status, fh, indent=2)
+    status = {
+        "status": "failed" if failed else "succeeded",
+        "failed_checks": [f"{r['layer']}.{r['check_name']}.{r['column_name']}" for r in failed],
+        "layers": json.dumps(layers.__dict__),
+        "finished_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+    }
+    folder = status_dir or "/".join([spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "listings_runs", "latest"])
+    spark.createDataFrame([status], "status string, failed_checks array<string>, layers string, finished_at timestamp").coalesce(
+        1
+    ).write.mode("overwrite").json(folder)
     if failed and fail_on_check:
         raise ChecksFailed(", ".join(f"{r['layer']}.{r['check_name']}({r['column_name']})={r['failures']}" for r in failed))
     return results
@@ -96,10 +97,14 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_refresh_run(spark, listing_extract(spark, tables_dir))
 
 
+def read_run_status(spark: SparkSession, status_dir: str) -> dict:
+    """The status a run recorded under ``status_dir``."""
+    return spark.read.json(status_dir).first().asDict()
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every declared check after the layers are published, one row each."""
-    layers = publish_layers(spark, listing_extract(spark, tables_dir))
-    return run_checks(spark, layers)
+    """Every declared check, run once the mart is published; the run's status is recorded."""
+    return full_refresh_run(spark, listing_extract(spark, tables_dir))
 
 
 def materialize_layer(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,9 +37,13 @@ def snapshot_folder(root: str, run_ts: dt.datetime) -> str:
 
 
 def write_csv_snapshot(df: DataFrame, root: str, run_ts: dt.datetime) -> str:
-    """Write ``df`` as UTF-8 CSV with a header into the run's own folder; earlier snapshots stay."""
+    """Write ``df`` as UTF-8 CSV with a header into the run's own folder.
+
+    Snapshots of other run times stay; rerunning the same run time
+    replaces only its own folder.
+    """
     folder = snapshot_folder(root, run_ts)
-    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(folder)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder)
     return folder
 
 

@@ -42,10 +42,7 @@ def test_full_refresh_marks_failed_run_and_is_repeatable(spark, sf0001, workdir)
     assert staging_1 == staging_2
     failed = {(r.layer, r.check_name, r.column_name) for r in first if not r.passed}
     assert failed
-    import json
-    import os
-
-    status = json.load(open(os.path.join(workdir, "run_status.json")))
+    status = RF.read_run_status(spark, workdir)
     assert status["status"] == "failed"
     assert sorted(status["failed_checks"]) == sorted(".".join(f) for f in failed)
     with pytest.raises(RF.ChecksFailed):

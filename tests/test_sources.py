@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from tasador.plans import extraction as E
@@ -74,8 +73,12 @@ def test_csv_snapshot_round_trip(spark, sf0001, workdir):
         return df.select([F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
     assert norm(raw).exceptAll(norm(back)).count() == 0
     assert norm(back).exceptAll(norm(raw)).count() == 0
-    with pytest.raises(Exception):
-        files.write_csv_snapshot(raw, workdir, ts)
+    later = dt.datetime(2026, 1, 6, 6, 0, 0)
+    files.write_csv_snapshot(raw.limit(3), workdir, later)
+    files.write_csv_snapshot(raw.limit(2), workdir, later)
+    assert sorted(os.listdir(workdir)) == ["20260105_060000", "20260106_060000"]
+    assert files.read_csv_snapshot(spark, os.path.join(workdir, "20260106_060000"), raw.schema).count() == 2
+    assert back.count() == raw.count()
 
 
 def test_load_overwrite_replaces_and_skips_empty(spark, sf0001, workdir):
