@@ -116,10 +116,29 @@ def build_base(raw: DataFrame) -> DataFrame:
     return latest.select(*[clean_column(c) for c in RAW_LISTING_COLUMNS], F.col("rn"))
 
 
-def current_listings(raw: DataFrame) -> DataFrame:
-    """Latest fetch per non-NULL code, kept only when that fetch has a status (27 clean columns)."""
-    base = build_base(raw).drop("rn")
-    return require_key_and_status(base)
+def _raw_subset(raw: DataFrame, clean_names: set[str]) -> DataFrame:
+    """The raw columns behind ``clean_names`` plus the fetch-order columns, selected before deduplication.
+
+    Selecting first lets the Parquet scan read only these columns; the
+    tie-break hash then covers them only, which still makes the kept
+    values the same on every run.
+    """
+    raw_cols = [c for c in RAW_LISTING_COLUMNS if snake_case(c) in clean_names]
+    return raw.select(*raw_cols, *[c for c in FETCH_ORDER_COLUMNS if c in raw.columns])
+
+
+def current_listings(raw: DataFrame, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+    """Latest fetch per non-NULL code, kept only when that fetch has a status.
+
+    ``columns`` (clean names) limits the output, and what is read, to
+    those columns; by default all 27 listing columns are returned.
+    """
+    if columns is not None:
+        raw = _raw_subset(raw, set(columns) | {"property_code", "status"})
+    latest = dedupe_listings(raw)
+    cleaned = latest.select(*[clean_column(c) for c in RAW_LISTING_COLUMNS if c in latest.columns])
+    current = require_key_and_status(cleaned)
+    return current if columns is None else current.select(*columns)
 
 
 def build_staging(raw: DataFrame, run_ts: dt.datetime | Column | None = None) -> DataFrame:
@@ -138,6 +157,12 @@ def valid_only(staging: DataFrame) -> DataFrame:
     return staging.where(F.col("is_valid_record"))
 
 
-def valid_listings(raw: DataFrame) -> DataFrame:
-    """Valid current listings (27 clean columns), without the staging stamps."""
-    return current_listings(raw).where(is_valid_listing())
+VALIDITY_INPUTS = ("price", "size", "latitude", "longitude")
+
+
+def valid_listings(raw: DataFrame, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+    """Valid current listings, without the staging stamps (all 27 columns, or ``columns``)."""
+    if columns is None:
+        return current_listings(raw).where(is_valid_listing())
+    current = current_listings(raw, tuple(dict.fromkeys([*columns, *VALIDITY_INPUTS])))
+    return current.where(is_valid_listing()).select(*columns)

@@ -17,6 +17,10 @@ from tasador.functions.columns import nan_to_null, round_half_up, utc_date
 from tasador.operators.clean import tie_break, latest_per_key
 
 
+# What history reads from the raw rows: code, price and fetch position.
+_NEEDED = ("propertyCode", "price", "extracted_at", "page_num", "item_index", "loaded_at")
+
+
 def _page_order(df: DataFrame, first: list[Column] | None = None) -> list[Column]:
     order = list(first or []) + [F.col("page_num").asc_nulls_last(), F.col("item_index").asc_nulls_last()]
     order += [F.col(c).asc_nulls_last() for c in ("extracted_at", "loaded_at") if c in df.columns]
@@ -28,14 +32,14 @@ def appearances(raw: DataFrame) -> DataFrame:
 
     ``price`` has NaN turned into NULL.
     """
-    rows = raw.where(F.col("propertyCode").isNotNull())
+    rows = raw.select(*_NEEDED).where(F.col("propertyCode").isNotNull())
     first = latest_per_key(rows, ["propertyCode", "extracted_at"], order=_page_order(rows))
     return first.drop("rn").withColumn("price", nan_to_null("price"))
 
 
 def day_snapshot(raw: DataFrame, day: Column) -> DataFrame:
     """Listings of one UTC extraction day: one row per non-NULL code, highest on the pages."""
-    rows = raw.where(F.col("propertyCode").isNotNull() & (utc_date("extracted_at") == day))
+    rows = raw.select(*_NEEDED).where(F.col("propertyCode").isNotNull() & (utc_date("extracted_at") == day))
     first = latest_per_key(rows, "propertyCode", order=_page_order(rows))
     return first.select("propertyCode", nan_to_null("price").alias("price"))
 

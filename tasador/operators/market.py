@@ -29,9 +29,13 @@ def _sale_ppm_rows(df: DataFrame) -> DataFrame:
     )
 
 
+# What the price-per-m2 series read from the raw rows.
+_NEEDED = ("propertyCode", "operation", "municipality", "priceByArea", "extracted_at", "page_num", "item_index", "loaded_at")
+
+
 def weekly_sale_ppm(raw: DataFrame) -> DataFrame:
     """(municipality, week_start, listings, ppm): mean sale price per m2 of each week's latest rows."""
-    rows = _sale_ppm_rows(weekly_latest(raw))
+    rows = _sale_ppm_rows(weekly_latest(raw.select(*_NEEDED)))
     return rows.groupBy("municipality", "week_start").agg(
         F.count(F.lit(1)).alias("listings"), F.avg("priceByArea").alias("ppm")
     )
@@ -80,7 +84,7 @@ def emerging(raw: DataFrame, window_days: int = 56, min_codes: int = 20) -> Data
     lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
     span = F.lit(window_days * DAY_MICROS)
     t = F.unix_micros("extracted_at")
-    rows = _sale_ppm_rows(raw)
+    rows = _sale_ppm_rows(raw.select(*_NEEDED))
     windows = rows.withColumn("_early", t - F.unix_micros(lo) <= span).withColumn("_late", F.unix_micros(hi) - t <= span)
     parts = []
     for name, flag in (("early", "_early"), ("late", "_late")):
@@ -120,7 +124,9 @@ def rental_yield(valid: DataFrame) -> DataFrame:
 
 def absorption(raw: DataFrame) -> DataFrame:
     """Months of supply per municipality: codes on offer in a month over codes last seen that month."""
-    coded = raw.where(F.col("propertyCode").isNotNull())
+    coded = raw.select("propertyCode", "municipality", "extracted_at", "page_num", "item_index", "loaded_at").where(
+        F.col("propertyCode").isNotNull()
+    )
     latest = latest_per_key(coded, "propertyCode").select(
         "propertyCode", "municipality", utc_month_start("extracted_at").alias("_last_month")
     )

@@ -26,8 +26,8 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listing_extract(spark, tables_dir)
 
 
-def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.valid_listings(_raw(spark, tables_dir))
+def _valid(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    return clean.valid_listings(_raw(spark, tables_dir), columns)
 
 
 # Columns the benchmarks and the analysis frame read from valid listings.
@@ -53,7 +53,7 @@ BENCHMARK_INPUTS = (
 
 def _shared_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid listings (benchmark inputs only) materialised once, for jobs that read them in several branches."""
-    return materialize(_valid(spark, tables_dir).select(*BENCHMARK_INPUTS))
+    return materialize(_valid(spark, tables_dir, BENCHMARK_INPUTS))
 
 
 def _frame(spark: SparkSession, tables_dir: str, cfg: ValuationConfig = DEFAULT) -> DataFrame:
@@ -119,20 +119,25 @@ def build_staging_layer(
 
 def geo_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid cell of every current listing."""
-    current = clean.current_listings(_raw(spark, tables_dir))
+    current = clean.current_listings(_raw(spark, tables_dir), ("property_code", "latitude", "longitude"))
     return B.with_geo_zone(current).select("property_code", "lat_zone", "lng_zone")
 
 
 def price_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _valid(spark, tables_dir).select("property_code", "price", C.price_segment("price").alias("price_segment"))
+    return _valid(spark, tables_dir, ("property_code", "price")).select(
+        "property_code", "price", C.price_segment("price").alias("price_segment")
+    )
 
 
 def size_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _valid(spark, tables_dir).select("property_code", "size", C.size_segment("size").alias("size_segment"))
+    return _valid(spark, tables_dir, ("property_code", "size")).select(
+        "property_code", "size", C.size_segment("size").alias("size_segment")
+    )
 
 
 def premium_features_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _valid(spark, tables_dir).select("property_code", C.premium_features_count().alias("premium_features_count"))
+    flags = ("property_code", *DEFAULT.premium_flags)
+    return _valid(spark, tables_dir, flags).select("property_code", C.premium_features_count().alias("premium_features_count"))
 
 
 # Benchmarks --------------------------------------------------------------
@@ -161,7 +166,7 @@ def join_type_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_metrics_by_operation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone averages split by operation, so rents do not distort sale benchmarks."""
-    listings = B.with_geo_zone(_valid(spark, tables_dir))
+    listings = B.with_geo_zone(_valid(spark, tables_dir, BENCHMARK_INPUTS))
     keys = ["municipality", "lat_zone", "lng_zone", "operation"]
     return listings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("listings"),
@@ -177,7 +182,7 @@ def zone_medians_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10
     m / ``accuracy`` of the target, and its partial sketches merge after
     the shuffle, so a hot zone costs a fixed amount of memory.
     """
-    listings = B.with_geo_zone(_valid(spark, tables_dir))
+    listings = B.with_geo_zone(_valid(spark, tables_dir, BENCHMARK_INPUTS))
     return listings.groupBy("municipality", "lat_zone", "lng_zone").agg(
         F.count(F.lit(1)).alias("n"),
         C.round_half_up(F.percentile_approx("price", 0.5, accuracy), 2).alias("median_price"),
@@ -188,7 +193,7 @@ def zone_medians_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10
 
 def zone_price_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate price deciles per zone (rank error about n / accuracy)."""
-    listings = B.with_geo_zone(_valid(spark, tables_dir))
+    listings = B.with_geo_zone(_valid(spark, tables_dir, BENCHMARK_INPUTS))
     deciles = [i / 10 for i in range(1, 10)]
     return listings.groupBy("municipality", "lat_zone", "lng_zone").agg(
         F.count(F.lit(1)).alias("n"),

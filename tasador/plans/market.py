@@ -42,7 +42,7 @@ def price_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rental_yield_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = clean.valid_listings(listing_extract(spark, tables_dir))
+    valid = clean.valid_listings(listing_extract(spark, tables_dir), ("municipality", "operation", "price_by_area"))
     return market.rental_yield(valid).select(
         "municipality", "rent_listings", "sale_listings", "rent_ppm", "sale_ppm", "gross_yield_pct"
     )
@@ -54,7 +54,9 @@ def supply_absorption(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def masked_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current listings with the seller's name and phone replaced by SHA-256 hashes."""
-    current = clean.current_listings(listing_extract(spark, tables_dir))
+    current = clean.current_listings(
+        listing_extract(spark, tables_dir), ("property_code", "contact_name", "phone_number_for_mobile_dialing")
+    )
     return current.select(
         "property_code",
         sha256_hex("contact_name").alias("contact_hash"),

@@ -50,12 +50,12 @@ def price_range_check(
     sale_range: tuple[float, float] = SALE_PRICE_RANGE,
     rent_range: tuple[float, float] = RENT_PRICE_RANGE,
 ) -> DataFrame:
-    current = clean.current_listings(listing_extract(spark, tables_dir))
+    current = clean.current_listings(listing_extract(spark, tables_dir), ("property_code", "operation", "price"))
     return Q.price_out_of_range(current, sale_range[0], sale_range[1], rent_range[0], rent_range[1])
 
 
 def coordinate_range_check(spark: SparkSession, tables_dir: str, area: dict | None = None) -> DataFrame:
-    current = clean.current_listings(listing_extract(spark, tables_dir))
+    current = clean.current_listings(listing_extract(spark, tables_dir), ("property_code", "latitude", "longitude"))
     return Q.coordinates_out_of_area(current, **(area or COVERED_AREA))
 
 
