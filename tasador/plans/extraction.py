@@ -8,7 +8,6 @@ summarise runs and plan restarts.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,10 +144,6 @@ def records_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.select("page_id", "item_index", *cols)
 
 
-def default_snapshot_folder(root: str, run_ts: dt.datetime) -> str:
-    return os.path.join(root, run_ts.strftime("%Y%m%d_%H%M%S"))
-
-
 def _warehouse_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's warehouse directory (shared storage on a cluster)."""
     root = spark.conf.get("spark.sql.warehouse.dir")

@@ -32,11 +32,6 @@ def build_session(app_name: str = "tasador", master: str | None = None, conf: di
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the cluster's checkpoint folder and read it from there.
 
