@@ -66,7 +66,7 @@ def _not_older(new: str, old: str):
 def process_batch(batch: DataFrame, batch_id: int, codes: KeyedTable, zones: KeyedTable, alerts_path: str, cfg: ValuationConfig = DEFAULT) -> None:
     spark = batch.sparkSession
     latest = _latest_in_batch(batch, cfg)
-    stored = codes.read(spark, before=batch_id)
+    stored = codes.read(spark, before=batch_id, only=latest.select("property_code"))
     if stored is None:
         newer = latest.withColumn("_old_counts", F.lit(False)).withColumn("_old_price", F.lit(None).cast("double"))
         for z in ZONE:

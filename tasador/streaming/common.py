@@ -67,8 +67,13 @@ class KeyedTable:
         row = marks.agg(F.max("upto")).first()
         return None if row is None or row[0] is None else int(row[0])
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """The table as of the end of the last batch (or of the batches before ``before``)."""
+    def read(self, spark: SparkSession, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
+        """The table as of the end of the last batch (or of the batches before ``before``).
+
+        ``only`` (a DataFrame of key columns) restricts the read to those
+        keys before the merge, so a micro-batch touching a few keys does
+        not merge the whole table.
+        """
         base_version = self._base_version(spark, before)
         parts = []
         if base_version is not None:
@@ -85,6 +90,8 @@ class KeyedTable:
         if not parts:
             return None
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if only is not None:
+            rows = rows.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
         latest = rows.withColumn(
             "_rn", F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.col("_batch").desc()))
         ).where(F.col("_rn") == 1)
