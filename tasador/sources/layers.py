@@ -28,15 +28,24 @@ def publish_view(df: DataFrame, namespace: str, name: str) -> str:
     return view
 
 
-def publish_table(spark: SparkSession, df: DataFrame, namespace: str, name: str) -> str:
-    """Fully replace the table ``namespace.name`` with ``df`` (Parquet in the warehouse).
+def table_location(spark: SparkSession, namespace: str, name: str) -> str:
+    """Folder of a published table: ``<warehouse>/<namespace>.db/<name>``."""
+    return "/".join([spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), f"{namespace}.db", name])
 
-    The write is one job with Spark's commit protocol, so a lost executor
-    retries its tasks and readers never see half a table.
+
+def publish_table(spark: SparkSession, df: DataFrame, namespace: str, name: str, location: str | None = None) -> str:
+    """Fully replace the table ``namespace.name`` with ``df`` (Parquet at an explicit location).
+
+    The table is registered over its folder, so a new session whose
+    catalog has never seen it still replaces the data of the previous run
+    instead of failing on the existing folder.  The write is one job with
+    Spark's commit protocol, so a lost executor retries its tasks and
+    readers never see half a table.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     qualified = f"{namespace}.{name}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
+    path = location or table_location(spark, namespace, name)
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(qualified)
     return qualified
 
 

@@ -62,3 +62,15 @@ def test_daily_history_replaces_rerun_day(spark, sf0001, workdir):
     first = QJ.daily_quality_metrics(spark, sf0001, history_path=path).count()
     again = QJ.daily_quality_metrics(spark, sf0001, history_path=path).count()
     assert first == again == spark.read.parquet(path).select("run_date").distinct().count()
+
+
+def test_publish_table_replaces_a_folder_left_by_an_earlier_session(spark, sf0001):
+    from tasador.sources.layers import publish_table, table_location
+
+    location = table_location(spark, "leftover_ns", "t")
+    # Stands in for the folder a previous process left behind.
+    spark.range(3).write.mode("overwrite").parquet(location)
+    publish_table(spark, spark.range(5), "leftover_ns", "t")
+    assert spark.table("leftover_ns.t").count() == 5
+    publish_table(spark, spark.range(7), "leftover_ns", "t")
+    assert spark.table("leftover_ns.t").count() == 7
