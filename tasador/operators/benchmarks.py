@@ -59,7 +59,8 @@ def _value_bucket(v: Column, per_octave: int) -> Column:
     each bucket a contiguous range, so ranks can be added up bucket by
     bucket.
     """
-    mag = F.floor(F.log2(F.abs(v)) * per_octave) + 1_000_000
+    finite = F.abs(v) < float("inf")
+    mag = F.when(finite, F.floor(F.log2(F.abs(v)) * per_octave) + 1_000_000).otherwise(F.lit(1 << 40))
     return F.when(v > 0, mag).when(v < 0, -mag).otherwise(F.lit(0)).cast("long")
 
 
