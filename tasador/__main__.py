@@ -16,6 +16,7 @@ from tasador.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from the command line."""
     parser = argparse.ArgumentParser(prog="tasador")
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

@@ -16,6 +16,7 @@ MICROS_PER_HOUR = 3_600_000_000
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -53,6 +54,7 @@ def utc_unix_date(ts: str | Column) -> Column:
 
 
 def utc_date(ts: str | Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session zone."""
     return F.date_from_unix_date(utc_unix_date(ts))
 
 
@@ -64,10 +66,12 @@ def utc_week_start(ts: str | Column) -> Column:
 
 
 def utc_month_start(ts: str | Column) -> Column:
+    """First day of the UTC month of a timestamp."""
     return F.trunc(utc_date(ts), "month")
 
 
 def hours_between(later: str | Column, earlier: str | Column) -> Column:
+    """Hours from ``earlier`` to ``later`` as a double."""
     return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / float(MICROS_PER_HOUR)
 
 
@@ -90,10 +94,12 @@ def banded(value: str | Column, bounds: tuple[tuple[float, str], ...], top_label
 
 
 def price_segment(price: str | Column = "price", cfg: ValuationConfig = DEFAULT) -> Column:
+    """Budget, Mid-Range, High-End or Premium."""
     return banded(price, cfg.price_bounds, cfg.price_top_label)
 
 
 def size_segment(size: str | Column = "size", cfg: ValuationConfig = DEFAULT) -> Column:
+    """Small, Medium, Large or Extra Large."""
     return banded(size, cfg.size_bounds, cfg.size_top_label)
 
 
@@ -134,4 +140,5 @@ def sha256_hex(c: str | Column) -> Column:
 
 
 def digits_only(c: str | Column) -> Column:
+    """The digits of a text, so formatting does not change a hash."""
     return F.regexp_replace(col(c), r"[^0-9]", "")

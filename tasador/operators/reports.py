@@ -34,6 +34,7 @@ ANALYSIS_COLUMNS = (
 
 
 def is_opportunity() -> Column:
+    """True for rows classified Opportunity."""
     return F.col("opportunity_classification") == "Opportunity"
 
 
@@ -48,6 +49,7 @@ def analysis_projection(mart: DataFrame) -> DataFrame:
 
 
 def opportunities_only(frame: DataFrame) -> DataFrame:
+    """Rows classified Opportunity."""
     return frame.where(is_opportunity())
 
 

@@ -124,18 +124,21 @@ def geo_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price band of every valid listing."""
     return _valid(spark, tables_dir, ("property_code", "price")).select(
         "property_code", "price", C.price_segment("price").alias("price_segment")
     )
 
 
 def size_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size band of every valid listing."""
     return _valid(spark, tables_dir, ("property_code", "size")).select(
         "property_code", "size", C.size_segment("size").alias("size_segment")
     )
 
 
 def premium_features_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Premium amenity count of every valid listing (NULL when one is unknown)."""
     flags = ("property_code", *DEFAULT.premium_flags)
     return _valid(spark, tables_dir, flags).select("property_code", C.premium_features_count().alias("premium_features_count"))
 
@@ -149,16 +152,19 @@ def zone_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def type_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 7 measures of every (property type, operation) group with exact lower medians."""
     return B.type_metrics(_shared_valid(spark, tables_dir))
 
 
 def join_zone_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid listing with its zone's 16 measures (NULL without a zone)."""
     listings = B.with_geo_zone(_shared_valid(spark, tables_dir))
     zones = B.zone_metrics(listings)
     return B.join_zone_metrics(listings, zones).select("property_code", *B.ZONE_MEASURES)
 
 
 def join_type_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid listing with its type group's 7 measures (NULL when type or operation is NULL)."""
     listings = _shared_valid(spark, tables_dir)
     types = B.type_metrics(listings)
     return B.join_type_metrics(listings, types).select("property_code", *B.TYPE_MEASURES)
@@ -215,10 +221,12 @@ def _type_averages(listings: DataFrame, cfg: ValuationConfig = DEFAULT) -> DataF
 
 
 def price_deviation_zone_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid listing's price against its zone average, in percent."""
     return _frame(spark, tables_dir).select("property_code", "avg_price_zone", "price_deviation_zone_pct")
 
 
 def price_m2_deviation_zone_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid listing's stated price per m2 against its zone average, in percent."""
     frame = S.zone_average_scores(_shared_valid(spark, tables_dir))
     return frame.select(
         "property_code",
@@ -228,6 +236,7 @@ def price_m2_deviation_zone_pct(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def price_deviation_type_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid listing's price against the average of its type and operation, in percent."""
     listings = _shared_valid(spark, tables_dir)
     joined = listings.join(_type_averages(listings), list(DEFAULT.type_keys), "left")
     return joined.select(
@@ -236,10 +245,12 @@ def price_deviation_type_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def competitiveness_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value-for-money index of every valid listing; higher is better."""
     return _frame(spark, tables_dir).select("property_code", "competitiveness_index")
 
 
 def opportunity_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opportunity, Market or Overvalued for every valid listing."""
     return _frame(spark, tables_dir).select("property_code", "premium_features_count", "opportunity_classification")
 
 
@@ -253,40 +264,49 @@ def enriched_listings(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
 
 
 def analysis_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analysis frame: valid listings with the thirteen report columns."""
     return _frame(spark, tables_dir)
 
 
 def opportunities_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid listings classified as opportunities."""
     return R.opportunities_only(_frame(spark, tables_dir)).select(
         "property_code", "price", "avg_price_zone", "premium_features_count"
     )
 
 
 def classification_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid listings per class with each class share."""
     return R.classification_distribution(_frame(spark, tables_dir))
 
 
 def municipality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per municipality: mean deviation from zone, listings and mean price."""
     return R.municipality_summary(_frame(spark, tables_dir))
 
 
 def municipality_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipalities from most underpriced to most overpriced."""
     return R.municipality_ranking(_frame(spark, tables_dir))
 
 
 def features_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid listings by premium feature count and class."""
     return R.features_crosstab(_frame(spark, tables_dir))
 
 
 def opportunity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opportunities as a percentage of valid listings."""
     return R.opportunity_share(_frame(spark, tables_dir))
 
 
 def average_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean deviation from the zone average over opportunities."""
     return R.average_discount(_frame(spark, tables_dir))
 
 
 def modal_feature_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature count most opportunities have."""
     return R.modal_feature_count(_frame(spark, tables_dir))
 
 
@@ -296,14 +316,17 @@ def top_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_opportunities_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-ten opportunity ranking with the report columns."""
     return R.top_opportunities_report(_frame(spark, tables_dir))
 
 
 def top_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The municipality holding most opportunities."""
     return R.top_municipality(_frame(spark, tables_dir))
 
 
 def investment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row headline: opportunity share, discount, modal features, top municipality."""
     return R.investment_summary(_frame(spark, tables_dir))
 
 

@@ -18,30 +18,37 @@ def snapshot_changes(spark: SparkSession, tables_dir: str, d1: dt.date | None =
 
 
 def listing_history_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of each listing's price."""
     return history.price_intervals(listing_extract(spark, tables_dir))
 
 
 def price_drop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price cut between consecutive sightings of a listing."""
     return history.price_drops(listing_extract(spark, tables_dir))
 
 
 def days_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last sighting, days between and sightings per listing."""
     return history.time_on_market(listing_extract(spark, tables_dir))
 
 
 def zone_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly sale price per m2 per municipality with the change from the week before."""
     return market.price_trend(listing_extract(spark, tables_dir))
 
 
 def emerging_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipalities ranked by sale price per m2 growth over the observed period."""
     return market.emerging(listing_extract(spark, tables_dir))
 
 
 def price_anomaly_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks whose price per m2 jumps away from the municipality's recent weeks."""
     return market.price_anomalies(listing_extract(spark, tables_dir))
 
 
 def rental_yield_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross rental yield per municipality from current rent and sale listings."""
     valid = clean.valid_listings(listing_extract(spark, tables_dir), ("municipality", "operation", "price_by_area"))
     return market.rental_yield(valid).select(
         "municipality", "rent_listings", "sale_listings", "rent_ppm", "sale_ppm", "gross_yield_pct"
@@ -49,6 +56,7 @@ def rental_yield_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def supply_absorption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months of supply per municipality and month."""
     return market.absorption(listing_extract(spark, tables_dir))
 
 

@@ -22,16 +22,19 @@ MAX_EXTRACT_AGE_HOURS = 26.0
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of the staging columns that must never be NULL."""
     staging = clean.build_staging(listing_extract(spark, tables_dir))
     return Q.not_null_failures(staging, ["property_code", "price", "is_valid_record", "processed_at"])
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing codes held by more than one staging row (empty when healthy)."""
     staging = clean.build_staging(listing_extract(spark, tables_dir))
     return Q.duplicated_values(staging, "property_code")
 
 
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary-key failures of the base, enriched and mart layers."""
     raw = listing_extract(spark, tables_dir)
     base = clean.build_base(raw)
     enriched = enrich(clean.build_staging(raw))
@@ -50,11 +53,13 @@ def price_range_check(
     sale_range: tuple[float, float] = SALE_PRICE_RANGE,
     rent_range: tuple[float, float] = RENT_PRICE_RANGE,
 ) -> DataFrame:
+    """Current listings priced outside the plausible range of their operation."""
     current = clean.current_listings(listing_extract(spark, tables_dir), ("property_code", "operation", "price"))
     return Q.price_out_of_range(current, sale_range[0], sale_range[1], rent_range[0], rent_range[1])
 
 
 def coordinate_range_check(spark: SparkSession, tables_dir: str, area: dict | None = None) -> DataFrame:
+    """Current listings placed outside the covered area."""
     current = clean.current_listings(listing_extract(spark, tables_dir), ("property_code", "latitude", "longitude"))
     return Q.coordinates_out_of_area(current, **(area or COVERED_AREA))
 
@@ -62,6 +67,7 @@ def coordinate_range_check(spark: SparkSession, tables_dir: str, area: dict | No
 def freshness_check(
     spark: SparkSession, tables_dir: str, check_ts: dt.datetime | None = None, max_age_hours: float = MAX_EXTRACT_AGE_HOURS
 ) -> DataFrame:
+    """Age of the newest extract and whether it is stale."""
     ts = F.lit(check_ts).cast("timestamp") if check_ts else F.current_timestamp()
     return Q.freshness(listing_extract(spark, tables_dir), ts, max_age_hours)
 

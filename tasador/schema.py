@@ -61,6 +61,7 @@ CLEAN_LISTING_COLUMNS: tuple[str, ...] = tuple(snake_case(c) for c in RAW_LISTIN
 
 
 def raw_type(name: str) -> T.DataType:
+    """Declared Spark type of a raw listing column."""
     if name in DOUBLE_COLUMNS:
         return T.DoubleType()
     if name in WHOLE_NUMBER_COLUMNS:

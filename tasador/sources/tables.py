@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a named table: ``<name>.parquet`` when present, else the folder ``<name>``."""
     path = os.path.join(tables_dir, f"{name}.parquet")
     return path if os.path.exists(path) or "://" in tables_dir else os.path.join(tables_dir, name)
 
@@ -23,16 +24,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def listing_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw listings table."""
     return read_table(spark, tables_dir, "listing_extract")
 
 
 def listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed API pages."""
     return read_table(spark, tables_dir, "listing_pages")
 
 
 def search_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The configured search locations."""
     return read_table(spark, tables_dir, "search_areas")
 
 
 def extract_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per extraction attempt."""
     return read_table(spark, tables_dir, "extract_runs")

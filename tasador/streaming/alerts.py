@@ -64,6 +64,7 @@ def _not_older(new: str, old: str):
 
 
 def process_batch(batch: DataFrame, batch_id: int, codes: KeyedTable, zones: KeyedTable, alerts_path: str, cfg: ValuationConfig = DEFAULT) -> None:
+    """Apply one micro-batch: update code and zone state, write the batch alerts."""
     spark = batch.sparkSession
     latest = _latest_in_batch(batch, cfg)
     stored = codes.read(spark, before=batch_id, only=latest.select("property_code"))
@@ -115,6 +116,7 @@ def process_batch(batch: DataFrame, batch_id: int, codes: KeyedTable, zones: Key
 
 
 def start_opportunity_alerts(rows_stream: DataFrame, folder: str, cfg: ValuationConfig = DEFAULT, available_now: bool = True):
+    """Start the alert stream with its state and alerts under ``folder``."""
     codes = KeyedTable(f"{folder}/codes", ["property_code"])
     zones = KeyedTable(f"{folder}/zones", ZONE)
     writer = (
@@ -126,6 +128,7 @@ def start_opportunity_alerts(rows_stream: DataFrame, folder: str, cfg: Valuation
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every alert written under ``folder`` (empty table before the first batch)."""
     from pyspark.sql.utils import AnalysisException
 
     try:

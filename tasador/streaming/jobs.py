@@ -42,6 +42,7 @@ def start_land_listings(pages_stream: DataFrame, sink: str, checkpoint: str, ava
 
 
 def stream_land_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the landed pages as a stream into the listings table; return the table."""
     folder = job_folder(spark, "stream_land_listings")
     pages = stream_parquet(spark, table_path(tables_dir, "listing_pages"))
     run_to_end(start_land_listings(pages, f"{folder}/sink", f"{folder}/checkpoint"))
@@ -95,6 +96,7 @@ def start_current_listings(rows_stream: DataFrame, table: KeyedTable, checkpoint
 
 
 def stream_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the raw rows as a stream into the current-state table; return the table."""
     folder = job_folder(spark, "stream_current_listings")
     rows = stream_parquet(spark, table_path(tables_dir, "listing_extract"))
     table = KeyedTable(f"{folder}/table", ["property_code"])
@@ -143,6 +145,7 @@ def daily_municipality_stats(per_code: DataFrame) -> DataFrame:
 
 
 def start_daily_municipality_stats(rows_stream: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
+    """Start the daily per-municipality statistics stream into ``table``."""
     return (
         daily_municipality_updates(rows_stream)
         .writeStream.outputMode("update")
@@ -154,6 +157,7 @@ def start_daily_municipality_stats(rows_stream: DataFrame, table: KeyedTable, ch
 
 
 def stream_daily_municipality_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the raw rows as a stream; return the daily municipality statistics."""
     folder = job_folder(spark, "stream_daily_municipality_stats")
     rows = stream_parquet(spark, table_path(tables_dir, "listing_extract"))
     table = KeyedTable(f"{folder}/table", ["municipality", "day", "propertyCode"])
@@ -187,6 +191,7 @@ def run_completeness(per_code: DataFrame) -> DataFrame:
 
 
 def start_run_completeness(rows_stream: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
+    """Start the run-completeness stream into ``table``."""
     return (
         run_completeness_updates(rows_stream)
         .writeStream.outputMode("update")
@@ -198,6 +203,7 @@ def start_run_completeness(rows_stream: DataFrame, table: KeyedTable, checkpoint
 
 
 def stream_run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the raw rows as a stream; return how each run landed."""
     folder = job_folder(spark, "stream_run_completeness")
     rows = stream_parquet(spark, table_path(tables_dir, "listing_extract"))
     table = KeyedTable(f"{folder}/table", ["origin_location_name", "extracted_at", "propertyCode"])
