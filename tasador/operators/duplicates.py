@@ -17,7 +17,8 @@ No pair of listings is ever formed.  Coordinates are taken on a grid of
   the number of listings in the cell.
 
 Components are then found on the (small) cell graph by iterated
-min-label propagation, each round cut from the previous by a checkpoint.
+min-label propagation, each round written out so the next one starts
+from files, not from a growing lineage.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tasador.session import materialize
+
 BLOCK = ["operation", "property_type", "size", "rooms"]
 GRID = 10_000_000  # grid steps per degree
 
@@ -94,14 +97,14 @@ def _corner_edges(points: DataFrame, step: int, dy: int) -> DataFrame:
 def connected_cells(labels: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Min-label propagation over an undirected cell graph until no label changes."""
     undirected = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    undirected = undirected.checkpoint(eager=True)
-    current = labels.checkpoint(eager=True)
+    undirected = materialize(undirected)
+    current = materialize(labels)
     for _ in range(max_rounds):
         offered = undirected.join(current.withColumnRenamed("key", "src"), "src").groupBy("dst").agg(F.min("label").alias("_offer"))
         nxt = current.join(offered.withColumnRenamed("dst", "key"), "key", "left").select(
             "key", F.least("label", F.coalesce("_offer", "label")).alias("label"), (F.col("_offer") < F.col("label")).alias("_moved")
         )
-        nxt = nxt.checkpoint(eager=True)
+        nxt = materialize(nxt)
         if nxt.where("_moved").isEmpty():
             return nxt.drop("_moved")
         current = nxt.drop("_moved")

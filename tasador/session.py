@@ -40,13 +40,13 @@ def materialize(df: DataFrame) -> DataFrame:
     rescan and reshuffle the raw table.  The checkpoint also cuts the
     lineage, so a lost executor does not replay the deduplication.
     The copy is Parquet, so later branches still read only the columns
-    they use.  Without a checkpoint folder the DataFrame is returned
-    unchanged.
+    they use.  Without a checkpoint folder the session's warehouse folder
+    holds the copy.
     """
     spark = df.sparkSession
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        return df
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
     path = f"{root.rstrip('/')}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
