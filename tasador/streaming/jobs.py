@@ -19,6 +19,11 @@ from tasador.sources.tables import table_path
 from tasador.streaming.common import KeyedTable, job_folder, run_to_end, stream_parquet
 
 
+def _trigger(writer, available_now: bool, interval: str = "1 minute"):
+    """Drain what is available and stop, or keep running every ``interval``."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+
+
 # Landing ------------------------------------------------------------------
 
 
@@ -37,8 +42,7 @@ def start_land_listings(pages_stream: DataFrame, sink: str, checkpoint: str, ava
     and never writes an element twice.
     """
     writer = landed_elements(pages_stream).writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink)
+    return _trigger(writer, available_now).start(sink)
 
 
 def stream_land_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,16 +87,15 @@ def current_state_updates(rows: DataFrame) -> DataFrame:
     )
 
 
-def start_current_listings(rows_stream: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
+def start_current_listings(rows_stream: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep ``table`` equal to the latest state of every code; each batch records the codes it changed."""
-    return (
+    return _trigger(
         current_state_updates(rows_stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
-        .trigger(availableNow=True)
-        .start()
-    )
+        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id)),
+        available_now,
+    ).start()
 
 
 def stream_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,16 +147,17 @@ def daily_municipality_stats(per_code: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_municipality_stats(rows_stream: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
+def start_daily_municipality_stats(
+    rows_stream: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
     """Start the daily per-municipality statistics stream into ``table``."""
-    return (
+    return _trigger(
         daily_municipality_updates(rows_stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
-        .trigger(availableNow=True)
-        .start()
-    )
+        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id)),
+        available_now,
+    ).start()
 
 
 def stream_daily_municipality_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,16 +194,15 @@ def run_completeness(per_code: DataFrame) -> DataFrame:
     )
 
 
-def start_run_completeness(rows_stream: DataFrame, table: KeyedTable, checkpoint: str) -> StreamingQuery:
+def start_run_completeness(rows_stream: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the run-completeness stream into ``table``."""
-    return (
+    return _trigger(
         run_completeness_updates(rows_stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
-        .trigger(availableNow=True)
-        .start()
-    )
+        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id)),
+        available_now,
+    ).start()
 
 
 def stream_run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
