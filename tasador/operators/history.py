@@ -13,12 +13,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasador.functions.columns import nan_to_null, round_half_up, utc_date
+from tasador.functions.columns import nan_to_null, round_half_up, utc_date, utc_week_start
 from tasador.operators.clean import tie_break, latest_per_key
 
 
 # What history reads from the raw rows: code, price and fetch position.
 _NEEDED = ("propertyCode", "price", "extracted_at", "page_num", "item_index", "loaded_at")
+# ... plus where and what, for the weekly price-cut share.
+_PLACED = (*_NEEDED, "municipality", "operation")
 
 
 def _page_order(df: DataFrame, first: list[Column] | None = None) -> list[Column]:
@@ -27,12 +29,12 @@ def _page_order(df: DataFrame, first: list[Column] | None = None) -> list[Column
     return order + tie_break(df, {"propertyCode"})
 
 
-def appearances(raw: DataFrame) -> DataFrame:
+def appearances(raw: DataFrame, columns: tuple[str, ...] = _NEEDED) -> DataFrame:
     """One row per (code, extracted_at) with non-NULL code: the copy with the lowest page and position.
 
     ``price`` has NaN turned into NULL.
     """
-    rows = raw.select(*_NEEDED).where(F.col("propertyCode").isNotNull())
+    rows = raw.select(*columns).where(F.col("propertyCode").isNotNull())
     first = latest_per_key(rows, ["propertyCode", "extracted_at"], order=_page_order(rows))
     return first.drop("rn").withColumn("price", nan_to_null("price"))
 
@@ -119,3 +121,30 @@ def time_on_market(raw: DataFrame) -> DataFrame:
             "appearances",
         )
     )
+
+
+def weekly_price_cut_share(raw: DataFrame) -> DataFrame:
+    """Per (municipality, operation, UTC week): listings seen and the share that cut their price.
+
+    A listing cuts its price in a week when one of its sightings that week
+    asks less than the sighting before it (both prices positive).  Each
+    listing counts once per week, in the municipality and operation of its
+    sighting.
+    """
+    seen = appearances(raw, _PLACED)
+    by_code = Window.partitionBy("propertyCode").orderBy("extracted_at")
+    marked = seen.withColumn("_prev", F.lag("price").over(by_code)).withColumn(
+        "_cut",
+        F.coalesce((F.col("_prev") > 0) & (F.col("price") > 0) & (F.col("price") < F.col("_prev")), F.lit(False)).cast("int"),
+    )
+    per_listing = (
+        marked.where(F.col("municipality").isNotNull() & F.col("operation").isNotNull())
+        .withColumn("week_start", utc_week_start("extracted_at"))
+        .groupBy("municipality", "operation", "week_start", "propertyCode")
+        .agg(F.max("_cut").alias("_cut"))
+    )
+    return (
+        per_listing.groupBy("municipality", "operation", "week_start")
+        .agg(F.count(F.lit(1)).alias("listings"), F.sum("_cut").cast("long").alias("price_cuts"))
+        .withColumn("cut_share_pct", round_half_up(F.col("price_cuts") * 100.0 / F.col("listings"), 2))
+    )

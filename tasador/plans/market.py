@@ -27,6 +27,11 @@ def price_drop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.price_drops(listing_extract(spark, tables_dir))
 
 
+def price_cut_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly share of listings that cut their asking price, per municipality and operation."""
+    return history.weekly_price_cut_share(listing_extract(spark, tables_dir))
+
+
 def days_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last sighting, days between and sightings per listing."""
     return history.time_on_market(listing_extract(spark, tables_dir))

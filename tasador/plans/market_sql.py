@@ -168,3 +168,24 @@ seen AS (
 )
 SELECT b.* EXCLUDE (rn), s.first_seen_at, s.last_seen_at, s.times_seen
 FROM base b JOIN seen s USING (property_code)"""
+
+PRICE_CUT_SHARE = f"""WITH
+appear AS (
+  SELECT propertyCode, extracted_at, municipality, operation, {_PRICE} AS price FROM (
+    SELECT *, row_number() OVER (PARTITION BY propertyCode, extracted_at
+      ORDER BY page_num, item_index, loaded_at, {TIE_BREAK}) AS rk
+    FROM listing_extract WHERE propertyCode IS NOT NULL)
+  WHERE rk = 1
+),
+marked AS (
+  SELECT *, CASE WHEN lag(price) OVER (PARTITION BY propertyCode ORDER BY extracted_at) > 0 AND price > 0
+    AND price < lag(price) OVER (PARTITION BY propertyCode ORDER BY extracted_at) THEN 1 ELSE 0 END AS cut
+  FROM appear
+),
+per_listing AS (
+  SELECT municipality, operation, {_WEEK} AS week_start, propertyCode, max(cut) AS cut
+  FROM marked WHERE municipality IS NOT NULL AND operation IS NOT NULL GROUP BY ALL
+)
+SELECT municipality, operation, week_start, count(*) AS listings, CAST(sum(cut) AS BIGINT) AS price_cuts,
+  {_r('sum(cut) * 100.0 / count(*)', 2)} AS cut_share_pct
+FROM per_listing GROUP BY municipality, operation, week_start"""

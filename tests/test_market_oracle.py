@@ -23,6 +23,7 @@ CASES = [
     (M.supply_absorption, Q.ABSORPTION),
     (M.masked_listings, Q.MASKED),
     (M.current_listings_upsert, Q.CURRENT_LISTINGS),
+    (M.price_cut_share, Q.PRICE_CUT_SHARE),
 ]
 
 
