@@ -58,11 +58,27 @@ def typed_field(element: Column, name: str) -> Column:
     return value.alias(name)
 
 
-def listing_fields(elements: DataFrame, columns: tuple[str, ...] = PAYLOAD_KEYS) -> DataFrame:
-    """Parse the element JSON into the raw listing columns (absent or null keys give NULL)."""
+def listing_fields(
+    elements: DataFrame, columns: tuple[str, ...] = PAYLOAD_KEYS, paths: dict[str, str] | None = None
+) -> DataFrame:
+    """Parse the element JSON into the raw listing columns (absent or null keys give NULL).
+
+    Columns are read from the object's top-level key of the same name;
+    ``paths`` maps a column to a JSON path instead (for example
+    ``{"contactName": "$.contactInfo.commercialName"}``) for payloads that
+    nest it.
+    """
+    paths = paths or {}
     parsed = elements.withColumn("_l", F.from_json("element", PAYLOAD_LISTING_SCHEMA))
     others = [c for c in elements.columns if c != "element"]
-    return parsed.select(*others, *[typed_field(F.col("_l"), c) for c in columns])
+    fields = []
+    for c in columns:
+        if c in paths:
+            nested = F.struct(F.get_json_object("element", paths[c]).alias(c))
+            fields.append(typed_field(nested, c))
+        else:
+            fields.append(typed_field(F.col("_l"), c))
+    return parsed.select(*others, *fields)
 
 
 def kept_pages(pages: DataFrame) -> DataFrame:

@@ -109,3 +109,14 @@ def test_records_to_table_has_union_of_keys(spark, sf001):
         keys |= set(json.loads(r.element))
     assert set(table.columns) == keys | {"page_id", "item_index"}
     assert table.count() == elements.count()
+
+
+def test_listing_fields_can_read_nested_paths(spark):
+    # A listing object made up for the test, with the seller nested.
+    body = json.dumps({"propertyCode": 7, "price": "12.5", "contactInfo": {"commercialName": "Agencia X", "phone1": {"n": "+00 1"}}})
+    df = spark.createDataFrame([(1, body)], "page_id long, element string")
+    row = pages.listing_fields(
+        df, ("propertyCode", "price", "contactName", "phoneNumberForMobileDialing"),
+        {"contactName": "$.contactInfo.commercialName", "phoneNumberForMobileDialing": "$.contactInfo.phone1.n"},
+    ).first()
+    assert (row.propertyCode, row.price, row.contactName, row.phoneNumberForMobileDialing) == ("7", 12.5, "Agencia X", "+00 1")
