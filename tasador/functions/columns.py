@@ -42,10 +42,14 @@ def round_half_even_binary(c: str | Column, places: int) -> Column:
     return F.rint(col(c) * scale) / scale
 
 
-def whole_number(c: str | Column, name: str) -> Column:
-    """Cast a double that must hold a whole number to bigint, failing otherwise."""
+def whole_number(c: str | Column, name: str, strict: bool = True) -> Column:
+    """Cast a double that must hold a whole number to bigint.
+
+    A fractional value fails the job when ``strict``, else becomes NULL.
+    """
     v = nan_to_null(c)
-    return F.when(v != F.floor(v), F.raise_error(F.lit(f"{name} is not a whole number"))).otherwise(v.cast("long"))
+    bad = F.raise_error(F.lit(f"{name} is not a whole number")) if strict else F.lit(None)
+    return F.when(v != F.floor(v), bad).otherwise(v.cast("long"))
 
 
 def utc_unix_date(ts: str | Column) -> Column:

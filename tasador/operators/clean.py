@@ -65,24 +65,35 @@ def dedupe_listings(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, "propertyCode")
 
 
-def clean_column(raw_name: str) -> Column:
-    """Raw column under its snake_case name and declared type; NaN becomes NULL."""
+def clean_column(raw_name: str, strict: bool = True) -> Column:
+    """Raw column under its snake_case name and declared type; NaN becomes NULL.
+
+    Casts are strict by default: a value that does not convert (text that
+    is not a number, a fractional room count) fails the job.  With
+    ``strict=False`` such values become NULL instead.
+    """
     c = F.col(raw_name)
+
+    def to(t: str) -> Column:
+        return c.cast(t) if strict else c.try_cast(t)
+
     if raw_name in DOUBLE_COLUMNS:
-        c = nan_to_null(c.cast("double"))
+        c = nan_to_null(to("double"))
     elif raw_name in WHOLE_NUMBER_COLUMNS:
-        c = whole_number(c.cast("double"), raw_name)
+        c = whole_number(to("double"), raw_name, strict)
     elif raw_name in BOOLEAN_COLUMNS:
-        c = c.cast("boolean")
+        c = to("boolean")
     else:
         c = c.cast("string")
     return c.alias(snake_case(raw_name))
 
 
-def normalize_listings(raw: DataFrame, keep: tuple[str, ...] = ("extracted_at", "page_num", "item_index")) -> DataFrame:
+def normalize_listings(
+    raw: DataFrame, keep: tuple[str, ...] = ("extracted_at", "page_num", "item_index"), strict: bool = True
+) -> DataFrame:
     """The 27 listing columns renamed to snake_case and typed, row for row, then ``keep`` unchanged."""
     extra = [F.col(c) for c in keep if c in raw.columns]
-    return raw.select(*[clean_column(c) for c in RAW_LISTING_COLUMNS], *extra)
+    return raw.select(*[clean_column(c, strict) for c in RAW_LISTING_COLUMNS], *extra)
 
 
 def require_key_and_status(df: DataFrame, key: str = "property_code", status: str = "status") -> DataFrame:

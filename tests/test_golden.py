@@ -103,3 +103,20 @@ def test_zone_measures(raw):
     g1 = {r.property_code: r for r in enrich(clean.build_staging(raw)).collect()}["g1"]
     assert (g1.avg_price_zone, g1.median_price_zone, g1.stddev_price_zone) == (300000.0, 200000.0, 204124.15)
     assert (g1.avg_price_m2_zone, g1.pct_parking_zone, g1.properties_count_zone, g1.property_types_count_zone) == (3250.0, 0.67, 4, 2)
+
+
+def test_casts_are_strict_unless_asked(spark):
+    from tasador.schema import RAW_LISTING_COLUMNS
+
+    # Raw text values made up for the test, as a CSV extract would carry them.
+    given = [
+        {"propertyCode": "1", "price": "100.0", "rooms": "3.0", "hasGarden": "x"},
+        {"propertyCode": "2", "price": "abc", "rooms": "2.5", "hasGarden": "true"},
+    ]
+    schema = ", ".join(f"{c} string" for c in RAW_LISTING_COLUMNS)
+    raw = spark.createDataFrame([tuple(r.get(c) for c in RAW_LISTING_COLUMNS) for r in given], schema)
+    loose = {r.property_code: r for r in clean.normalize_listings(raw, strict=False).collect()}
+    assert (loose["1"].price, loose["1"].rooms, loose["1"].has_garden) == (100.0, 3, None)
+    assert (loose["2"].price, loose["2"].rooms, loose["2"].has_garden) == (None, None, True)
+    with pytest.raises(Exception):
+        clean.normalize_listings(raw.where("propertyCode = '2'")).collect()
