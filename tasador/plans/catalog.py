@@ -6,7 +6,7 @@ from tasador.plans import analysis, extraction, market, models, quality, refresh
 from tasador.streaming import alerts, jobs as streaming
 
 _MODULES = (analysis, extraction, market, models, quality, refresh, streaming, alerts)
-_NOT_JOBS = {"land_extract", "extracted_listings", "publish_layers", "run_checks", "full_refresh_run", "read_run_status"}
+_NOT_JOBS = {"land_extract", "extracted_listings", "publish_layers", "run_checks", "full_refresh_run", "read_run_status", "pages_to_refetch"}
 
 
 def _jobs() -> dict:

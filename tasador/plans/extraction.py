@@ -70,6 +70,18 @@ def resume_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.missing_pages(extract_runs(spark, tables_dir), listing_pages(spark, tables_dir))
 
 
+def pages_to_refetch(missing: DataFrame, run_date: dt.date) -> dict[str, list[int]]:
+    """The missing pages of one run date per search location, as a fetch list.
+
+    The list is bounded by locations x pages per search, so it is gathered
+    on the driver to plan the restart's partitions.
+    """
+    rows = missing.where(F.col("run_date") == F.lit(run_date)).groupBy("search_location_id").agg(
+        F.sort_array(F.collect_list("page_num")).alias("pages")
+    )
+    return {r.search_location_id: [int(p) for p in r.pages] for r in rows.collect()}
+
+
 def extracted_listings(pages: DataFrame, names: DataFrame) -> DataFrame:
     """The flat raw extract: one row per listing object of every kept page."""
     elements = P.page_elements(P.kept_pages(pages), keep=("run_id", "search_location_id", "page_num"))

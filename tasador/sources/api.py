@@ -51,6 +51,10 @@ class PageRange(InputPartition):
     first_page: int
     last_page: int
     readers: int
+    pages: tuple[int, ...] | None = None
+
+    def page_numbers(self):
+        return self.pages if self.pages is not None else range(self.first_page, self.last_page + 1)
 
 
 def _fetch(endpoint: str, location_id: str, location_name: str, page: int, timeout: float, key_env: str) -> tuple[int | None, str | None]:
@@ -98,8 +102,11 @@ class ListingSearchReader(DataSourceReader):
         self.pages_per_partition = int(options.get("pages_per_partition", "8"))
         self.on_error = options.get("on_error", "stop")
         self.key_env = options.get("api_key_env", API_KEY_ENV)
+        self.only_pages = json.loads(options["only_pages"]) if options.get("only_pages") else None
 
     def partitions(self):
+        if self.only_pages is not None:
+            return self._listed_partitions()
         ranges = []
         for loc in self.locations:
             status, body = _fetch(self.endpoint, loc["location_id"], loc["location_name"], 1, self.timeout, self.key_env)
@@ -108,8 +115,18 @@ class ListingSearchReader(DataSourceReader):
                 ranges.append((loc, first, min(first + self.pages_per_partition - 1, total)))
         return [PageRange(loc["location_id"], loc["location_name"], a, b, len(ranges)) for loc, a, b in ranges]
 
+    def _listed_partitions(self):
+        """Partitions over explicitly listed pages, for a restart that fetches only what is missing."""
+        names = {loc["location_id"]: loc["location_name"] for loc in self.locations}
+        chunks = []
+        for location_id, listed in self.only_pages.items():
+            listed = sorted(set(int(p) for p in listed))
+            for i in range(0, len(listed), self.pages_per_partition):
+                chunks.append((location_id, tuple(listed[i : i + self.pages_per_partition])))
+        return [PageRange(loc, names.get(loc, loc), ps[0], ps[-1], len(chunks), ps) for loc, ps in chunks]
+
     def read(self, partition: PageRange):
-        for page in range(partition.first_page, partition.last_page + 1):
+        for page in partition.page_numbers():
             status, body = _fetch(
                 self.endpoint, partition.location_id, partition.location_name, page, self.timeout, self.key_env
             )
@@ -145,12 +162,19 @@ def read_search_pages(
     pause_seconds: float = 0.5,
     on_error: str = "stop",
     pages_per_partition: int = 8,
+    only_pages: dict[str, list[int]] | None = None,
 ) -> DataFrame:
-    """Fetch the result pages of ``locations`` ({location_id, location_name}) as a page table."""
+    """Fetch the result pages of ``locations`` ({location_id, location_name}) as a page table.
+
+    With ``only_pages`` ({location_id: [page numbers]}) exactly those pages
+    are fetched and no others, as a restart after a failed run needs.
+    """
     spark.dataSource.register(ListingSearchSource)
+    reader = spark.read.format("listing_search")
+    if only_pages is not None:
+        reader = reader.option("only_pages", json.dumps({k: list(v) for k, v in only_pages.items()}))
     return (
-        spark.read.format("listing_search")
-        .option("endpoint", endpoint)
+        reader.option("endpoint", endpoint)
         .option("locations", json.dumps(locations))
         .option("run_id", str(run_id))
         .option("pause_seconds", str(pause_seconds))

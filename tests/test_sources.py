@@ -120,3 +120,19 @@ def test_listing_fields_can_read_nested_paths(spark):
         {"contactName": "$.contactInfo.commercialName", "phoneNumberForMobileDialing": "$.contactInfo.phone1.n"},
     ).first()
     assert (row.propertyCode, row.price, row.contactName, row.phoneNumberForMobileDialing) == ("7", 12.5, "Agencia X", "+00 1")
+
+
+def test_restart_fetches_only_missing_pages(spark, workdir):
+    import datetime as dt
+
+    _write_pages(workdir, "R", [40, 40, 40, 7], total=4)
+    locations = [{"location_id": "R", "location_name": "R"}]
+    day = dt.date(2026, 3, 1)
+    # Landed so far (made up for the test): pages 1 and 3 of run 1; page 2 failed.
+    runs = spark.createDataFrame([(1, "R", day)], "run_id long, search_location_id string, run_date date")
+    landed = api.read_search_pages(spark, workdir, locations, run_id=1, pause_seconds=0, only_pages={"R": [1, 3]})
+    landed = landed.withColumn("page_id", F.col("page_num"))
+    missing = E.pages_to_refetch(pages.missing_pages(runs, landed), day)
+    assert missing == {"R": [2, 4]}
+    refetched = api.read_search_pages(spark, workdir, locations, run_id=2, pause_seconds=0, only_pages=missing).collect()
+    assert sorted(r.page_num for r in refetched) == [2, 4]
