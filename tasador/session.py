@@ -32,21 +32,55 @@ def build_session(app_name: str = "tasador", master: str | None = None, conf: di
     return builder.getOrCreate()
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder every executor can reach, for copies that one job writes and reads again.
+
+    It is the session's checkpoint folder.  In local mode, where driver and
+    executors are one process, the warehouse folder stands in for it; on a
+    cluster a missing setting is an error, since files on one machine's
+    disk are invisible to the others.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
+
+
+def scratch_path(spark: SparkSession, kind: str) -> str:
+    """A new path below the shared folder; what is written there goes when the session's JVM ends."""
+    path = f"{shared_folder(spark)}/{kind}/{uuid.uuid4().hex}"
+    target, files = _hadoop(spark, path)
+    files.deleteOnExit(target)
+    return path
+
+
+def _hadoop(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the cluster's checkpoint folder and read it from there.
+    """Write ``df`` once to the shared folder and read it from there.
 
     Used where several branches of one plan consume the same expensive
     input (the deduplicated listings): without it every branch would
-    rescan and reshuffle the raw table.  The checkpoint also cuts the
-    lineage, so a lost executor does not replay the deduplication.
-    The copy is Parquet, so later branches still read only the columns
-    they use.  Without a checkpoint folder the session's warehouse folder
-    holds the copy.
+    rescan and reshuffle the raw table.  The copy also cuts the lineage, so
+    a lost executor does not replay the steps before it.  It is Parquet, so
+    later branches still read only the columns they use.  It lasts as long
+    as the application, or until ``release``.
     """
     spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
-    path = f"{root.rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    path = scratch_path(spark, "materialized")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    copy = spark.read.schema(df.schema).parquet(path)
+    copy._scratch = path
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Delete copies made by ``materialize`` that no later step reads."""
+    for copy in copies:
+        target, files = _hadoop(copy.sparkSession, copy._scratch)
+        files.delete(target, True)
