@@ -28,6 +28,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from tasador.llm.arrow_batches import slices
+
 #: How texts are cut before merges apply; merges never cross these pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A coarser cut that is faster to find: no piece crosses it.  (Python's \s has four control characters more.)
@@ -297,13 +299,6 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "ids", text:
     return kept.mapInArrow(run, _schema_with(rest, text, "string"))
 
 
-def slices(batch: pa.RecordBatch, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch of about ``size`` bytes, so that results never pile up for a whole batch."""
-    step = max(1, int(batch.num_rows * size / max(batch.nbytes, 1)))
-    for at in range(0, batch.num_rows, step):
-        yield batch.slice(at, step)
-
-
 def _schema_with(frame: DataFrame, name: str, kind: str):
     from pyspark.sql.types import StructType
 

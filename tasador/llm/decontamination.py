@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tasador.llm.alignment import best_fit
+from tasador.llm.arrow_batches import slices
 from tasador.llm.word_hashing import byte_codes, mix, ngrams, word_hashes
 
 WALKS = 3
@@ -167,7 +168,7 @@ def _search(documents: DataFrame, items: list, benchmark: DataFrame, similarity:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = index.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             hashes, _, counts = word_hashes(folded(batch.column(1).to_pylist()), WORDS)
             rows = [
                 (batch.column(0)[document].as_py(), known.ids[number], edits, 1 - edits / len(known.words[number]), start, end)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tasador.llm.alignment import banded_matches
+from tasador.llm.arrow_batches import slices
 from tasador.llm.decontamination import WORDS, folded
 from tasador.llm.license_texts import TEMPLATES
 from tasador.llm.word_hashing import ngrams, word_hashes
@@ -92,7 +93,7 @@ def scan_licenses(documents: DataFrame, templates: Mapping[str, Sequence[str]] =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = index.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             hashes, first_bytes, counts = word_hashes(folded(batch.column(1).to_pylist()), WORDS)
             at, rows = 0, []
             for doc_id, n in zip(batch.column(0).to_pylist(), counts.tolist()):

@@ -27,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasador.llm.word_hashing import distinct_ngrams, mix, texts_of
+from tasador.llm.arrow_batches import slices, texts_of
+from tasador.llm.word_hashing import distinct_ngrams, mix
 from tasador.operators.components import connected_components
 from tasador.session import materialize, release
 
@@ -40,7 +41,7 @@ def ngram_sets(documents: DataFrame, size: int = 5) -> DataFrame:
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             counts, ids = [], []
             for grams in distinct_ngrams(texts_of(batch.column(1)), size):
                 counts.append(len(grams))
@@ -65,7 +66,7 @@ def _postings(documents: DataFrame, size: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             sets = {_set_id(g): g for g in distinct_ngrams(texts_of(batch.column(0)), size) if len(g)}
             if not sets:
                 continue

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm.bpe import slices
+from tasador.llm.arrow_batches import slices
 
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = b"WARC/1."

@@ -86,13 +86,6 @@ def ngrams(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total + np.uint64(size))
 
 
-def texts_of(column) -> list[bytes]:
-    """The values of an Arrow string column as UTF-8; NULL counts as empty."""
-    import pyarrow as pa
-
-    return [v if v is not None else b"" for v in column.cast(pa.binary()).to_pylist()]
-
-
 def distinct_ngrams(texts: Sequence[bytes], size: int) -> Iterator[np.ndarray]:
     """The sorted distinct word n-grams of each text."""
     hashes, _, counts = word_hashes(texts)
