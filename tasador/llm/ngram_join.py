@@ -33,7 +33,8 @@ from tasador.operators.components import connected_components
 from tasador.session import materialize, release
 
 SUFFIX_RANGES = 16
-_TOKEN_BITS = np.uint64(16)  # n-gram hashes are cut to 48 bits
+_TOKEN_BITS = np.uint64(16)  # dropped of an n-gram's hash
+_TOKEN_BYTES = 6  # left of it
 
 
 def ngram_sets(documents: DataFrame, size: int = 5) -> DataFrame:
@@ -55,55 +56,74 @@ def _set_id(grams: np.ndarray) -> int:
     return int(mix(np.array([mix(grams).sum() + np.uint64(len(grams))], dtype=np.uint64)).view(np.int64)[0])
 
 
-def _postings(documents: DataFrame, size: int) -> DataFrame:
-    """Rows (slot, token, set_id) that bring the sets of one n-gram together.
+def _tokens_of(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(token, set id, whether no other set of the batch has the token), by set and token."""
+    sets = {_set_id(g): g for g in distinct_ngrams(texts_of(column), size) if len(g)}
+    token = np.concatenate([np.zeros(0, np.uint64), *sets.values()]) >> _TOKEN_BITS
+    owner = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(g) for g in sets.values()])
+    order = np.argsort(token, kind="stable")
+    ranked = token[order]
+    new = np.concatenate(([True], ranked[1:] != ranked[:-1], [True]))
+    single = np.zeros(len(token), dtype=bool)
+    single[order[new[:-1] & new[1:]]] = True
+    return token, owner, single
+
+
+def _packed(token: np.ndarray, owner: np.ndarray | None, ranges: int) -> pa.RecordBatch:
+    """One row per set and range of tokens, with the tokens in six bytes each; ``owner`` None: no set."""
+    part = (token >> np.uint64(24)) * np.uint64(ranges) >> np.uint64(24)
+    turns = part[1:] != part[:-1]
+    if owner is not None:
+        turns |= owner[1:] != owner[:-1]
+    first = np.concatenate(([0], np.flatnonzero(turns) + 1)) if len(token) else np.zeros(0, np.int64)
+    data = np.ascontiguousarray(token.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_TOKEN_BYTES])
+    offsets = (np.append(first, len(token)) * _TOKEN_BYTES).astype(np.int32)
+    tokens = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    of = pa.nulls(len(first), pa.int64()) if owner is None else pa.array(owner[first])
+    return pa.record_batch([pa.array(part[first].astype(np.int32)), of, tokens], names=["part", "set_id", "tokens"])
+
+
+def _shared_in(table: pa.Table) -> pa.Table:
+    """(token, set_id) of one range's tokens that several sets have, or one that another batch knows to be shared."""
+    values = table["tokens"].to_pylist()
+    token = np.zeros((sum(map(len, values)) // _TOKEN_BYTES, 8), np.uint8)
+    token[:, :_TOKEN_BYTES] = np.frombuffer(b"".join(values), np.uint8).reshape(-1, _TOKEN_BYTES)
+    token = token.view("<i8").ravel()
+    sizes = [len(v) // _TOKEN_BYTES for v in values]
+    told = np.repeat(table["set_id"].is_null().to_numpy(), sizes)
+    owner = np.repeat(table["set_id"].fill_null(0).to_numpy(), sizes)
+    order = np.argsort(token)
+    token, owner, told = token[order], owner[order], told[order]
+    first = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1])))
+    several = np.maximum.reduceat(told, first) | (np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first))
+    chosen = np.repeat(several, np.diff(np.append(first, len(token)))) & ~told
+    return pa.table({"token": token[chosen], "set_id": owner[chosen]})
 
-    An n-gram of one set in a batch is sent under its own slot, token NULL.
-    One that already has several sets in the batch is known to be shared:
-    its rows are spread over slots of their own, and a single row with a
-    NULL set_id tells other batches.  So a slot gets a few rows per batch
-    however frequent its n-gram is.
+
+def _shared_ngrams(documents: DataFrame, size: int) -> DataFrame:
+    """Distinct (token, set_id) of the n-grams that at least two different sets hold.
+
+    An n-gram that several sets of a batch have is known to be shared, and
+    only the fact is sent on.  The others meet by token range, packed.  So
+    a range gets one entry per batch at most of any n-gram, however
+    frequent it is.
     """
+    texts = documents.select("text")
+    ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            sets = {_set_id(g): g for g in distinct_ngrams(texts_of(batch.column(0)), size) if len(g)}
-            if not sets:
-                continue
-            token = np.concatenate(list(sets.values())) >> _TOKEN_BITS
-            owner = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(g) for g in sets.values()])
-            order = np.argsort(token, kind="stable")
-            ranked = token[order]
-            first = np.concatenate(([True], ranked[1:] != ranked[:-1]))
-            alone = first & np.concatenate((first[1:], [True]))
-            single = np.zeros(len(token), dtype=bool)
-            single[order[alone]] = True
-            shared, told = ~single, ranked[first & ~alone]
-            spread = mix(token[shared] ^ owner[shared].view(np.uint64)) >> _TOKEN_BITS
-            for slot, gram, of in (
-                (token[single], None, owner[single]),
-                (spread, token[shared], owner[shared]),
-                (told, None, None),
-            ):
-                blank = pa.nulls(len(slot), pa.int64())
-                columns = [pa.array(slot.view(np.int64)), blank if gram is None else pa.array(gram.view(np.int64)), blank if of is None else pa.array(of)]
-                for at in range(0, len(slot), 1 << 18):
-                    yield pa.record_batch([c.slice(at, 1 << 18) for c in columns], names=["slot", "token", "set_id"])
-
-    return documents.select("text").mapInArrow(run, "slot long, token long, set_id long")
+            token, owner, single = _tokens_of(batch.column(0), size)
+            yield pa.record_batch([pa.array(token[~single].view(np.int64)), pa.array(owner[~single])], names=["token", "set_id"])
 
+    def open_cases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            token, owner, single = _tokens_of(batch.column(0), size)
+            yield _packed(token[single], owner[single], ranges)
+            yield _packed(np.unique(token[~single]), None, ranges)
 
-def _shared_ngrams(documents: DataFrame, size: int) -> DataFrame:
-    """Distinct (token, set_id) of the n-grams that at least two different sets hold."""
-    slot = Window.partitionBy("slot")
-    seen = _postings(documents, size).select(
-        "*", F.min("set_id").over(slot).alias("low"), F.max("set_id").over(slot).alias("high"), F.max(F.col("set_id").isNull()).over(slot).alias("told")
-    )
-    return (
-        seen.where(F.col("set_id").isNotNull() & (F.col("token").isNotNull() | F.col("told") | (F.col("low") < F.col("high"))))
-        .select(F.coalesce("token", "slot").alias("token"), "set_id")
-        .distinct()
-    )
+    met = texts.mapInArrow(open_cases, "part int, set_id long, tokens binary").groupBy("part").applyInArrow(_shared_in, "token long, set_id long")
+    return texts.mapInArrow(known, "token long, set_id long").unionByName(met).distinct()
 
 
 def _required(n: Column, m: Column, threshold: float) -> Column:
