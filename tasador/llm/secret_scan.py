@@ -22,6 +22,7 @@ RANDOM = "random"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _SIZE = len(ALPHABET)
+_PRIOR = 16.0  # pairs that a character's own frequency counts for
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
@@ -60,8 +61,9 @@ def _codes(value: Column) -> Column:
 def train_models(samples: DataFrame) -> DataFrame:
     """One row with ``ratios``: the log-likelihood ratio of each character given the one before it.
 
-    ``samples`` has columns value and is_random.  Counts are smoothed by
-    one, so a class without samples counts as uniformly random.
+    ``samples`` has columns value and is_random.  Pairs seen seldom lean on
+    how frequent the second character is by itself; a class without samples
+    counts as uniformly random.
     """
     codes = samples.where("value is not null and is_random is not null").select("is_random", _codes(F.col("value")).alias("c"))
     pairs = codes.where(F.size("c") > 1).select(
@@ -69,9 +71,13 @@ def train_models(samples: DataFrame) -> DataFrame:
     )
     counts = pairs.groupBy("pair").agg(F.count_if("is_random").alias("r"), F.count_if(~F.col("is_random")).alias("w"))
     every = samples.sparkSession.range(_SIZE * _SIZE).select(F.col("id").cast("int").alias("pair")).join(counts, "pair", "left").fillna(0)
-    before = Window.partitionBy(F.floor(F.col("pair") / _SIZE))
-    log = lambda n: F.log((F.col(n) + 1) / (F.sum(n).over(before) + _SIZE))
-    scored = every.select("pair", (log("r") - log("w")).alias("ratio"))
+    first, second, everything = (Window.partitionBy(k) for k in (F.floor(F.col("pair") / _SIZE), F.col("pair") % _SIZE, F.lit(0)))
+
+    def log_probability(n: str) -> Column:
+        alone = (F.sum(n).over(second) + 1) / (F.sum(n).over(everything) + _SIZE)
+        return F.log((F.col(n) + _PRIOR * alone) / (F.sum(n).over(first) + _PRIOR))
+
+    scored = every.select("pair", (log_probability("r") - log_probability("w")).alias("ratio"))
     return scored.agg(F.transform(F.array_sort(F.collect_list(F.struct("pair", "ratio"))), lambda x: x["ratio"]).alias("ratios"))
 
 
