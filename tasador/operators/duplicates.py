@@ -16,9 +16,8 @@ No pair of listings is ever formed.  Coordinates are taken on a grid of
   most ``tolerance / 1e-7`` rows per cell (corner neighbours), whatever
   the number of listings in the cell.
 
-Components are then found on the (small) cell graph by iterated
-min-label propagation, each round written out so the next one starts
-from files, not from a growing lineage.
+Components are then found on the (small) cell graph; the number of rounds
+grows with the logarithm of the longest chain of cells.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tasador.operators.components import connected_components
 from tasador.session import materialize
 
 BLOCK = ["operation", "property_type", "size", "rooms"]
@@ -94,23 +94,6 @@ def _corner_edges(points: DataFrame, step: int, dy: int) -> DataFrame:
     )
 
 
-def connected_cells(labels: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Min-label propagation over an undirected cell graph until no label changes."""
-    undirected = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    undirected = materialize(undirected)
-    current = materialize(labels)
-    for _ in range(max_rounds):
-        offered = undirected.join(current.withColumnRenamed("key", "src"), "src").groupBy("dst").agg(F.min("label").alias("_offer"))
-        nxt = current.join(offered.withColumnRenamed("dst", "key"), "key", "left").select(
-            "key", F.least("label", F.coalesce("_offer", "label")).alias("label"), (F.col("_offer") < F.col("label")).alias("_moved")
-        )
-        nxt = materialize(nxt)
-        if nxt.where("_moved").isEmpty():
-            return nxt.drop("_moved")
-        current = nxt.drop("_moved")
-    raise RuntimeError("label propagation did not converge")
-
-
 def duplicate_groups(listings: DataFrame, tolerance_degrees: float = 0.0002) -> DataFrame:
     """(property_code, group_id, group_size) for every listing in a group of two or more."""
     step = int(round(tolerance_degrees * GRID))
@@ -131,6 +114,7 @@ def duplicate_groups(listings: DataFrame, tolerance_degrees: float = 0.0002) ->
         ),
         step,
     )
+    points = materialize(points)
     cells = points.groupBy(*BLOCK, "cx", "cy").agg(
         F.min("property_code").alias("cmin"),
         F.count(F.lit(1)).alias("n"),
@@ -140,7 +124,9 @@ def duplicate_groups(listings: DataFrame, tolerance_degrees: float = 0.0002) ->
         F.max("y").alias("max_y"),
     )
     edges = _side_edges(cells, step).unionByName(_corner_edges(points, step, 1)).unionByName(_corner_edges(points, step, -1))
-    labels = connected_cells(cells.select(_key().alias("key"), F.col("cmin").alias("label")), edges)
+    roots = connected_components(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).withColumnRenamed("node", "key")
+    joined = cells.select(_key().alias("key"), "cmin").join(roots, "key", "left").select("key", "cmin", F.coalesce("root", "key").alias("root"))
+    labels = joined.join(joined.groupBy("root").agg(F.min("cmin").alias("label")), "root").select("key", "label")
     sized = cells.select(_key().alias("key"), "n").join(labels, "key")
     groups = sized.groupBy("label").agg(F.sum("n").alias("group_size")).where(F.col("group_size") >= 2)
     member_cells = sized.join(groups, "label").select("key", F.col("label").alias("group_id"), "group_size")

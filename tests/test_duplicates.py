@@ -71,3 +71,13 @@ def test_cell_borders_corners_and_chains(spark):
     got = {(r.property_code, r.group_id, r.group_size) for r in duplicate_groups(df).collect()}
     assert got == brute_force(rows)
     assert {g for _, g, _ in got} == {"a1", "b1", "d1", "h1"}
+
+
+def test_long_chain_is_one_group(spark):
+    """A thousand listings in a row, each near the next only, form one group."""
+    from tasador.operators.duplicates import duplicate_groups
+
+    rows = [(f"{i:05d}", "sale", "flat", 80.0, 3, 40.0 + i * 0.00019, -3.7) for i in range(1000)]
+    listings = spark.createDataFrame(rows, "property_code string, operation string, property_type string, size double, rooms int, latitude double, longitude double")
+    groups = duplicate_groups(listings).select("group_id", "group_size").distinct().collect()
+    assert [tuple(g) for g in groups] == [("00000", 1000)]
