@@ -204,7 +204,7 @@ def train(labelled: DataFrame, max_texts: int = 4000) -> LanguageModel:
     overall = fits["fit"].median() if len(fits) else 3.0
     model.usual = fits.groupby("lang")["fit"].median().reindex(range(len(model.languages)), fill_value=overall).to_numpy()
     excess = [model._excess({r.lang: r.fit}, r.lang, r.length) for r in fits.itertuples()]
-    model.slack = 1.5 * max([0.4, *excess])
+    model.slack = 1.5 * max([1.0, *excess])
     return model
 
 
