@@ -26,6 +26,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tasador.llm.arrow_batches import slices
@@ -34,7 +35,7 @@ from tasador.llm.arrow_batches import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A coarser cut that is faster to find: no piece crosses it.  (Python's \s has four control characters more.)
 CHUNK_PATTERN = r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+"
-MAX_STATES = 150_000
+MAX_STATES = 300_000
 MAX_KEPT = 400_000
 LONGEST_KEPT = 64
 LOOKAHEAD = 1024  # bytes read before settled tokens are emitted; more than the longest token has
@@ -57,6 +58,23 @@ def last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, ...]:
     return tuple(parts)
 
 
+class State(dict):
+    """Maps each byte to (next state, last token of the encoding of all that is read so far).
+
+    ``places`` lists where a token that is still being read may have begun,
+    the earliest first: (token that ends there, trie node).
+    """
+
+    __slots__ = ("places", "build")
+
+    def __init__(self, places: tuple[tuple[int, int], ...], build) -> None:
+        self.places, self.build = places, build
+
+    def __missing__(self, byte: int) -> tuple[State, int]:
+        move = self[byte] = self.build(self.places, byte)
+        return move
+
+
 class Transducer(dict):
     """Maps a chunk of text to its ids as little-endian 32-bit integers; keeps the chunks seen."""
 
@@ -80,18 +98,21 @@ class Transducer(dict):
             self.ends[node] = i
         self.edges: tuple[dict, dict] = ({}, {})
         self.neighbours: dict[tuple[int, int], bool] = {}
+        self.states: dict[tuple, State] = {}
         self._restart()
 
     def _restart(self) -> None:
-        """Forget all states but the first.
-
-        A state lists the places where a token may have begun that is still
-        being read, the earliest first: (token that ends there, trie node).
-        """
-        first = ((-1, 0),)
-        self.number = {first: 0}
-        self.states = [first]
-        self.moves: list[dict[int, tuple[int, int]]] = [{}]
+        """Forget all states; the first is built anew."""
+        for state in self.states.values():
+            state.clear()  # states refer to each other
+        self.states = {}
+        self.first = self._state(((-1, 0),))
+
+    def _state(self, places: tuple[tuple[int, int], ...]) -> State:
+        state = self.states.get(places)
+        if state is None:
+            state = self.states[places] = State(places, self._build_move)
+        return state
 
     def _edge(self, token: int, side: int) -> list[tuple[bytes, int, int]]:
         """The tokens that stand at one edge (0: left, 1: right) of ``token`` while BPE builds it.
@@ -129,27 +150,19 @@ class Transducer(dict):
             self.neighbours[left, right] = known
         return known
 
-    def _build_move(self, state: int, byte: int) -> tuple[int, int]:
-        """The state after one more byte, and the last token of the encoding of all that is read so far."""
-        begun, ended = [], -1
-        for before, node in self.states[state]:
-            node = self.next_byte[node].get(byte)
+    def _build_move(self, places: tuple[tuple[int, int], ...], byte: int) -> tuple[State, int]:
+        next_byte, begun, ended = self.next_byte, [], -1
+        for before, node in places:
+            node = next_byte[node].get(byte)
             if node is None:
                 continue
-            if self.next_byte[node]:
+            if next_byte[node]:
                 begun.append((before, node))
             token = self.ends[node]
             if ended < 0 <= token and self._may_follow(before, token):
                 ended = token
         begun.append((ended, 0))
-        target = tuple(begun)
-        number = self.number.get(target)
-        if number is None:
-            number = self.number[target] = len(self.states)
-            self.states.append(target)
-            self.moves.append({})
-        move = self.moves[state][byte] = (number, ended)
-        return move
+        return self._state(tuple(begun)), ended
 
     def __missing__(self, chunk: str) -> bytes:
         packed = self.older.get(chunk)
@@ -172,12 +185,13 @@ class Transducer(dict):
             self._restart()
         ids: list[int] = []
         ended: list[int] = []  # per byte since the last settled token, the token that ends there
-        state = 0
-        for byte in data:
-            state, token = self.moves[state].get(byte) or self._build_move(state, byte)
-            ended.append(token)
-            if len(ended) >= LOOKAHEAD:
-                self._settle(ids, ended, [self.depth[node] for _, node in self.states[state]])
+        state = self.first
+        for at in range(0, len(data), LOOKAHEAD):
+            if at:
+                self._settle(ids, ended, [self.depth[node] for _, node in state.places])
+            for byte in data[at : at + LOOKAHEAD]:
+                state, token = state[byte]
+                ended.append(token)
         self._settle(ids, ended, [0])
         return np.array(ids, dtype="<u4").tobytes()
 
@@ -255,6 +269,12 @@ class Utf8Stream:
         return rest.decode("utf-8", errors="replace")
 
 
+@lru_cache(maxsize=1)
+def _worker_transducer(ranks: Broadcast) -> Transducer:
+    """One transducer for all tasks that a Python worker runs, so that later tasks find its states built."""
+    return Transducer(ranks.value)
+
+
 def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
     """Add column ``ids``: the text's token ids as little-endian unsigned 32-bit integers in one binary value.
 
@@ -266,7 +286,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", id
     kept = documents.select([c for c in documents.columns if c != ids])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(shared.value)
+        transducer = _worker_transducer(shared)
         for batch in batches:
             for part in slices(batch):
                 packed = [transducer.encode(t) if t else b"" for t in part.column(text).to_pylist()]
