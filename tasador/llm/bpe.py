@@ -19,6 +19,7 @@ comes out whole.
 from __future__ import annotations
 
 import base64
+import gc
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -150,19 +151,18 @@ class Transducer(dict):
             self.neighbours[left, right] = known
         return known
 
-    def _build_move(self, places: tuple[tuple[int, int], ...], byte: int) -> tuple[State, int]:
-        next_byte, begun, ended = self.next_byte, [], -1
+    def _token_ending(self, places: tuple[tuple[int, int], ...], byte: int) -> int:
+        """The last token of the encoding of all that is read once ``byte`` follows."""
         for before, node in places:
-            node = next_byte[node].get(byte)
-            if node is None:
-                continue
-            if next_byte[node]:
-                begun.append((before, node))
-            token = self.ends[node]
-            if ended < 0 <= token and self._may_follow(before, token):
-                ended = token
-        begun.append((ended, 0))
-        return self._state(tuple(begun)), ended
+            node = self.next_byte[node].get(byte)
+            if node is not None and self.ends[node] >= 0 and self._may_follow(before, self.ends[node]):
+                return self.ends[node]
+        return -1
+
+    def _build_move(self, places: tuple[tuple[int, int], ...], byte: int) -> tuple[State, int]:
+        next_byte, ended = self.next_byte, self._token_ending(places, byte)
+        begun = [(before, to) for before, node in places if (to := next_byte[node].get(byte)) is not None and next_byte[to]]
+        return self._state((*begun, (ended, 0))), ended
 
     def __missing__(self, chunk: str) -> bytes:
         packed = self.older.get(chunk)
@@ -186,12 +186,14 @@ class Transducer(dict):
         ids: list[int] = []
         ended: list[int] = []  # per byte since the last settled token, the token that ends there
         state = self.first
-        for at in range(0, len(data), LOOKAHEAD):
+        head, last = data[:-1], data[-1]  # after the last byte no state is needed
+        for at in range(0, len(head), LOOKAHEAD):
             if at:
                 self._settle(ids, ended, [self.depth[node] for _, node in state.places])
-            for byte in data[at : at + LOOKAHEAD]:
+            for byte in head[at : at + LOOKAHEAD]:
                 state, token = state[byte]
                 ended.append(token)
+        ended.append(state[last][1] if last in state else self._token_ending(state.places, last))
         self._settle(ids, ended, [0])
         return np.array(ids, dtype="<u4").tobytes()
 
@@ -272,6 +274,7 @@ class Utf8Stream:
 @lru_cache(maxsize=1)
 def _worker_transducer(ranks: Broadcast) -> Transducer:
     """One transducer for all tasks that a Python worker runs, so that later tasks find its states built."""
+    gc.set_threshold(200_000)  # states are many and long-lived: searching them for garbage took a tenth of the time
     return Transducer(ranks.value)
 
 
