@@ -3,7 +3,8 @@
     python -m tasador JOB TABLES_DIR [--out FOLDER] [--show N]
 
 With ``--out`` the result is written as Parquet; otherwise the first
-rows are printed.  ``python -m tasador --list`` lists the jobs.
+rows are printed.  When the result lists data checks and one of them
+failed, the exit status is 1.  ``python -m tasador --list`` lists the jobs.
 """
 
 from __future__ import annotations
@@ -37,8 +38,9 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=60)
+    failed = "passed" in result.columns and not result.where("not passed").isEmpty()
     spark.stop()
-    return 0
+    return 1 if failed else 0
 
 
 if __name__ == "__main__":

@@ -31,15 +31,19 @@ def fetch_order(columns=FETCH_ORDER_COLUMNS) -> list[Column]:
     return order
 
 
+def content_hash(df: DataFrame, exclude: set[str]) -> Column:
+    """64-bit hash of the row's listing columns but those in ``exclude``."""
+    return F.xxhash64(*[c for c in RAW_LISTING_COLUMNS if c in df.columns and c not in exclude])
+
+
 def tie_break(df: DataFrame, exclude: set[str]) -> list[Column]:
-    """Last sort key for fetches tied on every ordering column: a 64-bit hash of the row's content.
+    """Last sort key for fetches tied on every ordering column: a hash of the row's content.
 
     Any tied fetch may be kept; hashing makes the choice the same on
     every run while only one long, not every text column, has to travel
     through the shuffle with the row.
     """
-    cols = [c for c in RAW_LISTING_COLUMNS if c in df.columns and c not in exclude]
-    return [F.xxhash64(*cols).asc()]
+    return [content_hash(df, exclude).asc()]
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column] | None = None, rn: str = "rn") -> DataFrame:

@@ -1,12 +1,13 @@
 """A current-listings table maintained by merging runs in, restart-safe and idempotent.
 
 The stored table holds one row per listing code: the columns of its
-latest fetch, when it was first and last seen, and how many distinct runs
-(``extracted_at`` values) saw it.  Each merge writes a new version of the
-table together with the log of merged runs, then a commit marker; readers
-use the newest committed version.  A merge that stops before its marker
-is simply redone, and runs already in the log are skipped, so a restart
-neither loses nor repeats a run, and the load order does not matter.
+latest fetch and the times of all runs that saw it, from which first and
+last sighting and the number of runs follow.  Merging keeps the later
+fetch and joins the two sets of run times, so rows may come in any order,
+late or more than once, and the result is that of one merge of all rows.
+Each merge writes a new version of the table, then a commit marker;
+readers use the newest committed version, and a merge that stops before
+its marker is simply redone.
 """
 
 from __future__ import annotations
@@ -15,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tasador.operators.clean import clean_column, fetch_order, tie_break
+from tasador.operators.clean import clean_column, content_hash, fetch_order, latest_per_key
 from tasador.schema import CLEAN_LISTING_COLUMNS, RAW_LISTING_COLUMNS
 
 ORDER_COLUMNS = ("extracted_at", "page_num", "item_index", "loaded_at")
-STATE_COLUMNS = (*CLEAN_LISTING_COLUMNS, "first_seen_at", "last_seen_at", "times_seen")
 
 
 def _committed_version(spark: SparkSession, path: str) -> int | None:
@@ -37,77 +37,43 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     return None if version is None else spark.read.parquet(f"{path}/version={version}/state")
 
 
-def _merged_runs(spark: SparkSession, path: str) -> DataFrame | None:
-    version = _committed_version(spark, path)
-    return None if version is None else spark.read.parquet(f"{path}/version={version}/runs")
+def _merge_rows(rows: DataFrame) -> DataFrame:
+    """One row per code: the latest fetch, with the run times of all the code's rows."""
+    code = Window.partitionBy("property_code")
+    order = [F.col("_extracted_at").desc_nulls_last(), *[F.col(f"_{c}").asc_nulls_last() for c in ORDER_COLUMNS[1:]], "_tie"]
+    return (
+        rows.withColumn("_seen_at", F.array_distinct(F.flatten(F.collect_list("_seen_at").over(code))))
+        .withColumn("_rn", F.row_number().over(code.orderBy(*order)))
+        .where("_rn = 1")
+        .drop("_rn")
+    )
 
 
 def summarize_batch(raw: DataFrame) -> DataFrame:
-    """One row per non-NULL code in the batch: its latest fetch and its sighting counts."""
+    """One row per non-NULL code in the batch: its latest fetch and the times of the runs that saw it."""
     coded = raw.where(F.col("propertyCode").isNotNull())
-    order = fetch_order(list(ORDER_COLUMNS)) + tie_break(coded, {"propertyCode"})
-    latest = coded.withColumn("_rn", F.row_number().over(Window.partitionBy("propertyCode").orderBy(*order))).where("_rn = 1")
-    counts = coded.groupBy("propertyCode").agg(
-        F.min("extracted_at").alias("first_seen_at"),
-        F.max("extracted_at").alias("last_seen_at"),
-        F.countDistinct("extracted_at").alias("times_seen"),
-    )
-    rows = latest.select(
-        "propertyCode",
-        *[clean_column(c) for c in RAW_LISTING_COLUMNS if c != "propertyCode"],
+    coded = coded.withColumn("_tie", content_hash(coded, {"propertyCode"}))
+    latest = latest_per_key(coded, "propertyCode", order=[*fetch_order(ORDER_COLUMNS), F.col("_tie").asc()])
+    seen = coded.groupBy("propertyCode").agg(F.collect_set("extracted_at").alias("_seen_at"))
+    return latest.join(seen, "propertyCode").select(
+        *[clean_column(c) for c in RAW_LISTING_COLUMNS],
         *[F.col(c).alias(f"_{c}") for c in ORDER_COLUMNS],
-    )
-    return rows.join(counts, "propertyCode").withColumnRenamed("propertyCode", "property_code")
-
-
-def _newer(a: str, b: str):
-    """True when side ``a``'s fetch comes after side ``b``'s under the fetch order."""
-    ea, eb = F.col(f"{a}._extracted_at"), F.col(f"{b}._extracted_at")
-    pa, pb = F.col(f"{a}._page_num"), F.col(f"{b}._page_num")
-    ia, ib = F.col(f"{a}._item_index"), F.col(f"{b}._item_index")
-    la, lb = F.col(f"{a}._loaded_at"), F.col(f"{b}._loaded_at")
-    return (
-        (ea > eb)
-        | ((ea == eb) & (pa < pb))
-        | ((ea == eb) & (pa == pb) & (ia < ib))
-        | ((ea == eb) & (pa == pb) & (ia == ib) & (la <= lb))
+        "_tie",
+        "_seen_at",
     )
 
 
 def merge_run(spark: SparkSession, path: str, batch: DataFrame) -> int:
     """Merge a batch of raw rows (one or more runs) into the table at ``path``; returns the new version.
 
-    Runs (``extracted_at`` values) already merged are skipped, so merging
-    a run twice changes nothing.
+    Merging rows again changes nothing.
     """
     version = _committed_version(spark, path)
-    runs = _merged_runs(spark, path)
-    fresh = batch if runs is None else batch.join(runs, "extracted_at", "left_anti")
-    new_runs = fresh.select("extracted_at").distinct()
-    incoming = summarize_batch(fresh)
-    current = read_current(spark, path)
-    if current is None:
-        merged = incoming
-    else:
-        cols = [c for c in incoming.columns if c != "property_code"]
-        j = current.alias("o").join(incoming.alias("n"), "property_code", "full_outer")
-        take_new = F.col("o._extracted_at").isNull() | (F.col("n._extracted_at").isNotNull() & _newer("n", "o"))
-        picked = [
-            F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
-            for c in cols
-            if c not in ("first_seen_at", "last_seen_at", "times_seen")
-        ]
-        merged = j.select(
-            "property_code",
-            *picked,
-            F.least("o.first_seen_at", "n.first_seen_at").alias("first_seen_at"),
-            F.greatest("o.last_seen_at", "n.last_seen_at").alias("last_seen_at"),
-            (F.coalesce(F.col("o.times_seen"), F.lit(0)) + F.coalesce(F.col("n.times_seen"), F.lit(0))).alias("times_seen"),
-        )
-    all_runs = new_runs if runs is None else runs.unionByName(new_runs)
+    merged = summarize_batch(batch)
+    if version is not None:
+        merged = _merge_rows(read_current(spark, path).unionByName(merged))
     target = 0 if version is None else version + 1
     merged.write.mode("overwrite").parquet(f"{path}/version={target}/state")
-    all_runs.write.mode("overwrite").parquet(f"{path}/version={target}/runs")
     spark.createDataFrame([(target,)], "version long").write.mode("overwrite").json(f"{path}/_commits/version={target}")
     return target
 
@@ -117,4 +83,9 @@ def current_table(spark: SparkSession, path: str) -> DataFrame:
     current = read_current(spark, path)
     if current is None:
         raise FileNotFoundError(f"no committed current-listings table under {path}")
-    return current.select(*STATE_COLUMNS)
+    return current.select(
+        *CLEAN_LISTING_COLUMNS,
+        F.array_min("_seen_at").alias("first_seen_at"),
+        F.array_max("_seen_at").alias("last_seen_at"),
+        F.size("_seen_at").cast("long").alias("times_seen"),
+    )

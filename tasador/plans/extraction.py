@@ -8,15 +8,20 @@ summarise runs and plan restarts.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tasador.schema import DOUBLE_COLUMNS, PAYLOAD_KEYS, WHOLE_NUMBER_COLUMNS, raw_type
+from tasador.session import materialize
 from tasador.sources import pages as P
 from tasador.sources.files import load_overwrite, write_csv_snapshot
 from tasador.sources.tables import extract_runs, listing_pages, search_areas
 
+log = logging.getLogger(__name__)
+
 
 def paged_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages each paging pass yields: 1 .. totalPages, stopping at the first failure."""
@@ -99,36 +104,37 @@ def extract_listings(
 ) -> DataFrame:
     """Land the raw pages as the flat raw listings table and return the landed table.
 
-    The extract is snapshotted as CSV and replaces the raw table (unless
-    it is empty, which keeps the old table); paths default to folders
-    under the warehouse.
+    The extract replaces the raw table and is snapshotted as CSV, unless
+    it is empty, which writes nothing and keeps the old table; the rows per
+    page are stored beside the snapshot.  Paths default to folders under
+    the warehouse.
     """
     extract = extracted_listings(listing_pages(spark, tables_dir), _location_names(spark, tables_dir))
     raw_path = raw_table_path or _warehouse_folder(spark, "raw", "listings_extracted")
     ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    land_extract(spark, extract, raw_path, snapshot_root or _warehouse_folder(spark, "snapshots", "extracts"), ts)
-    return spark.read.parquet(raw_path).select(*extract.columns)
+    land_extract(extract, raw_path, snapshot_root or _warehouse_folder(spark, "snapshots", "extracts"), ts)
+    try:
+        return spark.read.parquet(raw_path).select(*extract.columns)
+    except AnalysisException:  # nothing landed, now or before
+        return spark.createDataFrame([], extract.schema)
 
 
-def land_extract(
-    spark: SparkSession,
-    extract: DataFrame,
-    raw_table_path: str,
-    snapshot_root: str,
-    run_ts: dt.datetime,
-) -> DataFrame:
-    """Snapshot the extract as CSV, overwrite the raw table, and report rows per page.
+def land_extract(extract: DataFrame, raw_table_path: str, snapshot_root: str, run_ts: dt.datetime) -> DataFrame:
+    """Replace the raw table, snapshot it as CSV, and report the rows per page and in total.
 
-    An empty extract writes nothing and keeps the old table.  Returns the
-    per-page counts with the run's total (a small table).
+    The pages are parsed once; all else reads that copy.  An empty extract
+    writes nothing and keeps the old table.  The report (run_id, page_num,
+    page_rows, total_rows) is returned and stored as CSV beside the
+    snapshot, under its name with ``_page_rows``; the total is logged.
     """
-    if extract.isEmpty():
-        return spark.createDataFrame([], "run_id bigint, page_num bigint, page_rows bigint, total_rows bigint")
-    write_csv_snapshot(extract, snapshot_root, run_ts)
-    load_overwrite(extract, raw_table_path)
-    landed = spark.read.parquet(raw_table_path)
+    landed = materialize(extract)
     per_page = landed.groupBy("run_id", "page_num").agg(F.count(F.lit(1)).alias("page_rows"))
-    return per_page.withColumn("total_rows", landed.agg(F.count(F.lit(1))).scalar())
+    report = per_page.withColumn("total_rows", landed.agg(F.count(F.lit(1))).scalar())
+    if load_overwrite(landed, raw_table_path):
+        folder = write_csv_snapshot(landed, snapshot_root, run_ts)
+        report.coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{folder}_page_rows")
+    log.info("landed %d listings", landed.count())
+    return report
 
 
 def records_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:

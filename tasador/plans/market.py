@@ -81,7 +81,7 @@ def current_listings_upsert(spark: SparkSession, tables_dir: str, state_path: st
     """Merge the extract into a current-listings table and return the table.
 
     Without ``state_path`` a new table is started under the warehouse
-    folder; with it, runs already merged there are skipped.
+    folder; with it, the rows are merged into the table there.
     """
     raw = listing_extract(spark, tables_dir)
     path = state_path or "/".join([spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "current_listings", uuid.uuid4().hex])

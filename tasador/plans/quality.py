@@ -23,14 +23,15 @@ MAX_EXTRACT_AGE_HOURS = 26.0
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts of the staging columns that must never be NULL."""
-    staging = clean.build_staging(listing_extract(spark, tables_dir))
+    raw = listing_extract(spark, tables_dir)
+    current = clean.current_listings(raw, ("property_code", *clean.VALIDITY_INPUTS))
+    staging = clean.stamp_processed_at(clean.with_validity_flag(current), clean.latest_extract_time(raw))
     return Q.not_null_failures(staging, ["property_code", "price", "is_valid_record", "processed_at"])
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing codes held by more than one staging row (empty when healthy)."""
-    staging = clean.build_staging(listing_extract(spark, tables_dir))
-    return Q.duplicated_values(staging, "property_code")
+    return Q.duplicated_values(clean.current_listings(listing_extract(spark, tables_dir), ("property_code",)), "property_code")
 
 
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:

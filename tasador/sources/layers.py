@@ -7,6 +7,7 @@ enriched table under its public name.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,16 +37,17 @@ def table_location(spark: SparkSession, namespace: str, name: str) -> str:
 def publish_table(spark: SparkSession, df: DataFrame, namespace: str, name: str, location: str | None = None) -> str:
     """Fully replace the table ``namespace.name`` with ``df`` (Parquet at an explicit location).
 
-    The table is registered over its folder, so a new session whose
-    catalog has never seen it still replaces the data of the previous run
-    instead of failing on the existing folder.  The write is one job with
-    Spark's commit protocol, so a lost executor retries its tasks and
-    readers never see half a table.
+    Each call writes a new folder below the table's location and registers
+    the table over it only then: a write that fails leaves the old table as
+    it was, and frames that were read from it stay readable.  Folders of
+    earlier versions stay until the warehouse's owner removes them.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     qualified = f"{namespace}.{name}"
-    path = location or table_location(spark, namespace, name)
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(qualified)
+    path = f"{location or table_location(spark, namespace, name)}/version={uuid.uuid4().hex}"
+    df.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")  # the table is external: its files stay
+    spark.catalog.createTable(qualified, path=path, source="parquet")
     return qualified
 
 

@@ -50,6 +50,17 @@ def test_upsert_run_by_run_in_any_order_equals_one_merge(spark, odd, workdir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_upsert_counts_rows_that_land_late(spark, tables, request, workdir):
+    raw = listing_extract(spark, request.getfixturevalue(tables))
+    late = F.coalesce(F.col("loaded_at") > F.col("extracted_at") + F.expr("interval 1 day"), F.lit(False))
+    for batch in (raw.where(~late), raw.where(late), raw):
+        upsert.merge_run(spark, f"{workdir}/late", batch)
+    upsert.merge_run(spark, f"{workdir}/at_once", raw)
+    a, b = (upsert.current_table(spark, f"{workdir}/{name}") for name in ("late", "at_once"))
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
 def test_upsert_ignores_an_uncommitted_version(spark, sf0001, workdir):
     raw = listing_extract(spark, sf0001)
     path = f"{workdir}/current"

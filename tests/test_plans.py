@@ -7,6 +7,7 @@ import pytest
 from tasador.operators import clean
 from tasador.plans import analysis as A
 from tasador.plans import market as M
+from tasador.plans import quality as Q
 from tasador.sources.tables import listing_extract
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -31,10 +32,15 @@ def test_dedupe_limits_each_key_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
 
 
+def _scanned_columns(df) -> list[str]:
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return [line for line in df._jdf.queryExecution().explainString(mode).splitlines() if line.startswith("ReadSchema")]
+
+
 def test_scans_read_only_needed_columns(spark, sf0001):
-    for df in (A.price_segment(spark, sf0001), M.masked_listings(spark, sf0001), A.top_opportunities(spark, sf0001)):
-        plan = df._jdf.queryExecution().simpleString()
-        schemas = [line[line.index("ReadSchema") :] for line in plan.splitlines() if "ReadSchema" in line]
+    assert any("description" in s for s in _scanned_columns(A.table_scan(spark, sf0001)))
+    for job in (A.price_segment, M.masked_listings, A.top_opportunities, Q.check_not_null, Q.check_unique):
+        schemas = _scanned_columns(job(spark, sf0001))
         assert schemas and not any("description" in s for s in schemas)
 
 

@@ -6,11 +6,12 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tasador.plans import extraction as E
-from tasador.sources import api, files, pages
-from tasador.sources.tables import listing_extract
+from tasador.sources import api, files, layers, pages
+from tasador.sources.tables import listing_extract, listing_pages
 
 
 def _write_pages(folder: str, location: str, sizes: list[int], total: int | None, drop_list_on: int | None = None):
@@ -91,6 +92,36 @@ def test_load_overwrite_replaces_and_skips_empty(spark, sf0001, workdir):
     assert spark.read.parquet(path).count() == raw.count()
 
 
+def test_failed_write_keeps_the_old_table(spark, sf0001, workdir):
+    raw = listing_extract(spark, sf0001)
+    path = os.path.join(workdir, "raw")
+    files.load_overwrite(raw, path)
+    broken = raw.withColumn("price", F.when(F.col("page_num") > 1, F.raise_error(F.lit("source failed"))).otherwise(F.col("price")))
+    with pytest.raises(Exception, match="source failed"):
+        files.load_overwrite(broken, path)
+    assert spark.read.parquet(path).count() == raw.count()
+
+
+def test_published_table_keeps_earlier_frames_readable(spark, sf0001):
+    raw = listing_extract(spark, sf0001).select("propertyCode", "price")
+    name = layers.publish_table(spark, raw, "layer_test", "listings")
+    earlier = spark.table(name)
+    layers.publish_table(spark, raw.limit(3), "layer_test", "listings")
+    assert earlier.count() == raw.count() and spark.table(name).count() == 3
+
+
+def test_landed_extract_reports_rows(spark, sf0001, workdir):
+    table, snapshots = os.path.join(workdir, "table"), os.path.join(workdir, "snapshots")
+    names = spark.createDataFrame([], "search_location_id string, origin_location_name string")
+    extract = E.extracted_listings(listing_pages(spark, sf0001), names)
+    when = dt.datetime(2026, 1, 5, 6)
+    assert E.land_extract(extract.where("false"), table, snapshots, when).isEmpty() and not os.path.exists(table)
+    report = E.land_extract(extract, table, snapshots, when).collect()
+    assert {sum(r.page_rows for r in report)} == {r.total_rows for r in report} == {extract.count()}
+    stored = spark.read.option("header", "true").csv(os.path.join(snapshots, "20260105_060000_page_rows"))
+    assert stored.count() == len(report)
+
+
 def test_union_extracts_aligns_by_name(spark):
     a = spark.createDataFrame([("1", 10.0)], "propertyCode string, price double")
     b = spark.createDataFrame([(20.0, "2", "x")], "price double, propertyCode string, contactName string")
