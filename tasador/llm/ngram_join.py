@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,18 +70,34 @@ def _tokens_of(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.
     return token, owner, single
 
 
+def _starts(*keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys begin."""
+    new = np.ones(len(keys[0]), dtype=bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return np.flatnonzero(new)
+
+
 def _packed(token: np.ndarray, owner: np.ndarray | None, ranges: int) -> pa.RecordBatch:
-    """One row per set and range of tokens, with the tokens in six bytes each; ``owner`` None: no set."""
+    """One row per range of tokens: six bytes of each token, set after set, with the sets and how many each has.
+
+    ``owner`` None: the tokens belong to no set.
+    """
     part = (token >> np.uint64(24)) * np.uint64(ranges) >> np.uint64(24)
-    turns = part[1:] != part[:-1]
-    if owner is not None:
-        turns |= owner[1:] != owner[:-1]
-    first = np.concatenate(([0], np.flatnonzero(turns) + 1)) if len(token) else np.zeros(0, np.int64)
+    order = np.argsort(part, kind="stable")
+    part, token = part[order], token[order]
+    first = _starts(part)
+    ends = np.append(first, len(token))
     data = np.ascontiguousarray(token.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_TOKEN_BYTES])
-    offsets = (np.append(first, len(token)) * _TOKEN_BYTES).astype(np.int32)
-    tokens = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    of = pa.nulls(len(first), pa.int64()) if owner is None else pa.array(owner[first])
-    return pa.record_batch([pa.array(part[first].astype(np.int32)), of, tokens], names=["part", "set_id", "tokens"])
+    tokens = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((ends * _TOKEN_BYTES).astype(np.int32)), pa.py_buffer(data)])
+    if owner is None:
+        sets, sizes = pa.nulls(len(first), pa.list_(pa.int64())), pa.nulls(len(first), pa.list_(pa.int32()))
+    else:
+        owner = owner[order]
+        runs = _starts(part, owner)
+        offsets = pa.array(np.searchsorted(runs, ends).astype(np.int32))
+        sets = pa.ListArray.from_arrays(offsets, pa.array(owner[runs]))
+        sizes = pa.ListArray.from_arrays(offsets, pa.array(np.diff(np.append(runs, len(token))).astype(np.int32)))
+    return pa.record_batch([pa.array(part[first].astype(np.int32)), sets, sizes, tokens], names=["part", "sets", "sizes", "tokens"])
 
 
 def _shared_in(table: pa.Table) -> pa.Table:
@@ -89,9 +106,9 @@ def _shared_in(table: pa.Table) -> pa.Table:
     token = np.zeros((sum(map(len, values)) // _TOKEN_BYTES, 8), np.uint8)
     token[:, :_TOKEN_BYTES] = np.frombuffer(b"".join(values), np.uint8).reshape(-1, _TOKEN_BYTES)
     token = token.view("<i8").ravel()
-    sizes = [len(v) // _TOKEN_BYTES for v in values]
-    told = np.repeat(table["set_id"].is_null().to_numpy(), sizes)
-    owner = np.repeat(table["set_id"].fill_null(0).to_numpy(), sizes)
+    told = np.repeat(table["sets"].is_null().to_numpy(), [len(v) // _TOKEN_BYTES for v in values])
+    owner = np.zeros(len(token), np.int64)
+    owner[~told] = np.repeat(pc.list_flatten(table["sets"]).to_numpy(), pc.list_flatten(table["sizes"]).to_numpy())
     order = np.argsort(token)
     token, owner, told = token[order], owner[order], told[order]
     first = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1])))
@@ -122,7 +139,7 @@ def _shared_ngrams(documents: DataFrame, size: int) -> DataFrame:
             yield _packed(token[single], owner[single], ranges)
             yield _packed(np.unique(token[~single]), None, ranges)
 
-    met = texts.mapInArrow(open_cases, "part int, set_id long, tokens binary").groupBy("part").applyInArrow(_shared_in, "token long, set_id long")
+    met = texts.mapInArrow(open_cases, "part int, sets array<long>, sizes array<int>, tokens binary").groupBy("part").applyInArrow(_shared_in, "token long, set_id long")
     return texts.mapInArrow(known, "token long, set_id long").unionByName(met).distinct()
 
 
