@@ -10,7 +10,7 @@ worse than that language's own texts do is rejected.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +25,10 @@ ORDER = 4
 UNDETERMINED = "und"
 _BITS = 16  # per character in a packed n-gram
 _SPACE = 32
+#: Nats per character above the usual fit that are never a reason to reject.  Texts of the learned languages
+#: stay up to 0.8 above it, also with little training data or half in another language; texts of 200
+#: characters in a language that was not learned begin at about 0.9 and mostly lie between 1.1 and 1.9.
+_LEAST_SLACK = 0.9
 
 
 @lru_cache(maxsize=1)
@@ -86,7 +90,7 @@ class LanguageModel:
     levels: list[Level]  # the longest n-grams first
     floor: np.ndarray
     usual: np.ndarray  # cross-entropy of each language's own texts
-    slack: float = 0.0
+    slack: np.ndarray = field(default_factory=lambda: np.zeros(0))  # by which a text may fit worse, per language
 
     def cross_entropy(self, grams: np.ndarray) -> np.ndarray:
         """Nats per character, one figure per language."""
@@ -114,7 +118,7 @@ class LanguageModel:
         bits = self.cross_entropy(grams)
         best = int(np.argmin(bits))
         score = 1 / np.exp(np.maximum((bits[best] - bits) * min(len(grams), 50), -700)).sum()
-        return self.languages[best], float(score), bool(self._excess(bits, best, len(grams)) > self.slack)
+        return self.languages[best], float(score), bool(self._excess(bits, best, len(grams)) > self.slack[best])
 
     def _excess(self, bits: np.ndarray, language: int, length: int) -> float:
         """How much worse than usual a text fits; short texts vary more, so theirs counts for less."""
@@ -162,7 +166,8 @@ def train(labelled: DataFrame, max_texts: int = 4000) -> LanguageModel:
 
     A random choice of about ``max_texts`` texts per language is used, drawn
     by a hash of the text; every eighth of them sets the usual fit and the
-    limit for rejection instead of the n-gram counts.  Rows with a NULL in
+    limit for rejection of the language that it fits best, whatever its label,
+    instead of the n-gram counts.  Rows with a NULL in
     either column are left out; without any row the model knows no language.
     """
     usable = labelled.select("text", "lang").where("text is not null and lang is not null")
@@ -193,18 +198,21 @@ def train(labelled: DataFrame, max_texts: int = 4000) -> LanguageModel:
         known = shared.value
         for batch in batches:
             rows = []
-            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for text in batch.column(0).to_pylist():
                 grams = packed_ngrams(text)
-                if len(grams) and lang in known.languages:
-                    own = known.languages.index(lang)
-                    rows.append((own, len(grams), float(known.cross_entropy(grams)[own])))
+                if len(grams):
+                    bits = known.cross_entropy(grams)
+                    best = int(np.argmin(bits))
+                    rows.append((best, len(grams), float(bits[best])))
             yield pa.RecordBatch.from_pylist([dict(zip(("lang", "length", "fit"), r)) for r in rows], pa.schema([("lang", pa.int64()), ("length", pa.int64()), ("fit", pa.float64())]))
 
-    fits = chosen.where("part = 0").select("text", "lang").mapInArrow(measure, "lang long, length long, fit double").toPandas()
+    fits = chosen.where("part = 0").select("text").mapInArrow(measure, "lang long, length long, fit double").toPandas()
     overall = fits["fit"].median() if len(fits) else 3.0
     model.usual = fits.groupby("lang")["fit"].median().reindex(range(len(model.languages)), fill_value=overall).to_numpy()
-    excess = [model._excess({r.lang: r.fit}, r.lang, r.length) for r in fits.itertuples()]
-    model.slack = 1.5 * max([1.0, *excess])
+    # A tenth of a language's texts may be anything, so wrong labels do not widen its limit.
+    fits["excess"] = [model._excess({r.lang: r.fit}, r.lang, r.length) for r in fits.itertuples()]
+    tail = fits.groupby("lang")["excess"].quantile(0.9).reindex(range(len(model.languages)), fill_value=0.0).to_numpy(dtype=float)
+    model.slack = np.maximum(_LEAST_SLACK, 4 * tail)
     return model
 
 
