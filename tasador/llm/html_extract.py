@@ -23,10 +23,19 @@ from pyspark.sql import functions as F
 
 from tasador.llm.page_samples import sample_page
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_IN_TAG = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+#: A comment, a declaration, a raw-text element as a whole (only its own end tag is markup in it), or a tag.
+_MARKUP = re.compile(
+    r"<!--.*?(?:-->|$)|<[!?][^>]*>"
+    rf"|<((?i:script|style|title|noscript|iframe|textarea|noembed|noframes))(?=[\s/>]){_IN_TAG}(?<!/)>(?:[^<]++|<(?!/(?i:\1)[\s/>]))*+(?:<[^>]*>)?"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_IN_TAG})>",
+    re.S,
+)
 _ATTRIBUTES = re.compile(r"""\b(class|id|role|data-keep)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_SILENT = frozenset("script style noscript template head iframe svg textarea".split())
+_SILENT = frozenset("template svg".split())
+#: No elements of their own.  All that a head may hold is void, raw text or silent, so what else follows is the body's.
+_IGNORED = _VOID | frozenset("html head script style title noscript iframe textarea noembed noframes".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var".split())
 #: An opening tag ends an open element of the same group, as their end tags may be left out.
 _SIBLING_TAGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -67,28 +76,32 @@ class Element:
 def parse(source: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """The elements in page order, and the texts with the element that holds each; None as text marks a break."""
     elements, stack, texts = [Element("html", -1, 0, [], True)], [0], []
-    at, silent = 0, ""
+    at, silent, nested = 0, "", 0
     for m in _MARKUP.finditer(source):
-        closing, tag = m[1], (m[2] or "").lower()
+        closing, tag = m[2], (m[3] or "").lower()
         if silent:
-            if closing and tag == silent:
-                silent, at = "", m.end()
+            if tag == silent and not m[4].endswith("/"):
+                nested += -1 if closing else 1
+                if not nested:
+                    silent, at = "", m.end()
             continue
         if m.start() > at:
             texts.append((stack[-1], source[at : m.start()]))
         at = m.end()
-        if not tag:
+        if not tag and not m[1]:
             continue
         if tag not in _INLINE:
             texts.append((stack[-1], None))
+        if m[1]:
+            continue
         if closing:
             for i in range(len(stack) - 1, 0, -1):
                 if elements[stack[i]].tag == tag:
                     del stack[i:]
                     break
         elif tag in _SILENT:
-            silent = "" if m[3].endswith("/") else tag
-        elif tag not in _VOID and tag not in ("html",):
+            silent, nested = "" if m[4].endswith("/") else tag, 1
+        elif tag not in _IGNORED:
             ends = _SIBLING_TAGS.get(tag, set()) | ({"p"} if tag in _CLOSES_P else set())
             for i in range(len(stack) - 1, 0, -1) if ends else ():
                 name = elements[stack[i]].tag
@@ -99,7 +112,7 @@ def parse(source: str) -> tuple[list[Element], list[tuple[int, str]]]:
                     break
             parent = elements[stack[-1]]
             words, keep = [], parent.keep
-            for name, *values in _ATTRIBUTES.findall(m[3]) if "=" in m[3] else ():
+            for name, *values in _ATTRIBUTES.findall(m[4]) if "=" in m[4] else ():
                 value = "".join(values).lower()
                 if name.lower() == "data-keep":
                     keep = value == "1"
