@@ -1,16 +1,22 @@
 """Secrets in text, with DataFrame functions only.
 
 Fixed patterns find assigned passwords and tokens, access keys and long hex
-strings.  Other long strings are judged by two character Markov models, one
-of random strings and one of ordinary identifiers: a string is a secret if
-its characters' mean log-likelihood ratio is high enough.
+strings.  All other strings of eight or more characters are judged by two
+character Markov models, one of random strings and one of ordinary words and
+identifiers: a string is a secret if its log-likelihood ratio is high enough,
+in the mean of its characters and in all.  So a short string has to be the
+more random, as there are many more ordinary ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tasador.session import materialize
+
 #: kind: (pattern, group whose length counts, least length).  Kinds in this order where spans begin at one place.
 BASE_PATTERNS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -18,16 +24,17 @@ BASE_PATTERNS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 RANDOM = "random"
-#: Strings that the models judge: long, and with a digit, as keys have and words have not.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Strings that the models judge.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-_SIZE = len(ALPHABET)
+_SIZE = 128  # characters are known by their ASCII codes
 _PRIOR = 16.0  # pairs that a character's own frequency counts for
+_FALSE_ALARMS = 1e-4  # share of ordinary strings that may pass for random ones
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
-def _found(text: Column, kind: str, pattern: str, group: int, least: int, rank: int) -> Column:
-    """Spans of the leftmost non-overlapping matches whose ``group`` has ``least`` characters, in code points."""
+def _found(text: Column, kind: str, pattern: str, group: int, fits: Callable[[Column], Column], rank: int) -> Column:
+    """Spans of the leftmost non-overlapping matches whose ``group`` fits, in code points."""
     expression = F.lit(pattern)
     matches = F.regexp_extract_all(text, expression, F.lit(0))
     counted = F.regexp_extract_all(text, expression, F.lit(group)) if group else matches
@@ -38,8 +45,7 @@ def _found(text: Column, kind: str, pattern: str, group: int, least: int, rank:
         start = state["at"] + F.length(piece["gap"])
         end = (start + F.coalesce(F.length(piece["match"]), F.lit(0))).cast("int")
         span = F.struct(start.cast("int").alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), piece["value"].alias("value"))
-        fits = F.coalesce(F.length(piece["value"]) >= least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(fits, F.concat(state["spans"], F.array(span).cast(_SPAN))).otherwise(state["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.when(fits(piece["value"]), F.concat(state["spans"], F.array(span).cast(_SPAN))).otherwise(state["spans"]).alias("spans"))
 
     none = F.array().cast(_SPAN)
     walked = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
@@ -49,23 +55,42 @@ def _found(text: Column, kind: str, pattern: str, group: int, least: int, rank:
 def base_spans(text: Column) -> Column:
     """Array of (start, rank, end, kind, value) of the fixed patterns' matches, by start."""
     text = F.coalesce(text, F.lit(""))
-    return F.array_sort(F.concat(*[_found(text, kind, *how, rank) for rank, (kind, how) in enumerate(BASE_PATTERNS.items())]))
+    long = lambda least: lambda value: F.length(value) >= least
+    return F.array_sort(F.concat(*[_found(text, kind, pattern, group, long(least), rank) for rank, (kind, (pattern, group, least)) in enumerate(BASE_PATTERNS.items())]))
+
+
+def _characters(value: Column) -> Column:
+    """The string's characters; a word in capitals counts as one in small letters."""
+    return F.split(F.when(value == F.upper(value), F.lower(value)).otherwise(value), "")
+
 
+def _ratio(value: Column, ratios: Column) -> Column:
+    """Log-likelihood ratio of the whole string: above 0 it is likelier random than ordinary."""
+    start = F.struct(F.lit(-1).alias("last"), F.lit(0.0).alias("sum"))
 
-def _codes(value: Column) -> Column:
-    """The characters' places in the alphabet; others are left out."""
-    known = F.regexp_replace(value, r"[^A-Za-z0-9+/_=-]", "")
-    return F.transform(F.split(known, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
+    def step(state: Column, character: Column) -> Column:
+        code = F.ascii(character)
+        gain = F.when(state["last"] >= 0, F.get(ratios, state["last"] * _SIZE + code)).otherwise(0.0)
+        return F.struct(code.alias("last"), (state["sum"] + gain).alias("sum"))
+
+    return F.aggregate(_characters(value), start, step, lambda s: s["sum"])
 
 
 def train_models(samples: DataFrame) -> DataFrame:
-    """One row with ``ratios``: the log-likelihood ratio of each character given the one before it.
+    """One row: ``ratios``, the log-likelihood ratio of each character given the one before it, and ``least``.
+
+    ``least`` is what a string's whole ratio must exceed.  It is measured on
+    every eighth sample, which the ratios do not see: hardly any ordinary
+    string exceeds it.
 
     ``samples`` has columns value and is_random.  Pairs seen seldom lean on
     how frequent the second character is by itself; a class without samples
     counts as uniformly random.
     """
-    codes = samples.where("value is not null and is_random is not null").select("is_random", _codes(F.col("value")).alias("c"))
+    known = F.regexp_replace("value", r"[^A-Za-z0-9+/_=-]", "")
+    usable = samples.where("value is not null and is_random is not null").withColumn("value", known).withColumn("part", F.pmod(F.xxhash64("value"), F.lit(8)))
+    usable = materialize(usable)
+    codes = usable.where("part > 0").select("is_random", F.transform(_characters(F.col("value")), F.ascii).alias("c"))
     pairs = codes.where(F.size("c") > 1).select(
         "is_random", F.explode(F.transform(F.sequence(F.lit(1), F.size("c") - 1), lambda i: F.get("c", i - 1) * _SIZE + F.get("c", i))).alias("pair")
     )
@@ -78,14 +103,18 @@ def train_models(samples: DataFrame) -> DataFrame:
         return F.log((F.col(n) + _PRIOR * alone) / (F.sum(n).over(first) + _PRIOR))
 
     scored = every.select("pair", (log_probability("r") - log_probability("w")).alias("ratio"))
-    return scored.agg(F.transform(F.array_sort(F.collect_list(F.struct("pair", "ratio"))), lambda x: x["ratio"]).alias("ratios"))
+    fitted = materialize(scored.agg(F.transform(F.array_sort(F.collect_list(F.struct("pair", "ratio"))), lambda x: x["ratio"]).alias("ratios")))
+    ordinary = usable.where("part = 0 and not is_random").crossJoin(F.broadcast(fitted)).select(_ratio(F.col("value"), F.col("ratios")).alias("ratio"))
+    least = ordinary.agg(F.greatest(F.percentile_approx("ratio", 1 - _FALSE_ALARMS, 100_000), F.lit(0.0)).alias("least"))
+    return fitted.crossJoin(least)
 
 
 def labelled_samples(documents: DataFrame, max_documents: int = 4000) -> DataFrame:
     """(value, is_random) from about ``max_documents`` of the texts, drawn by hash.
 
-    What the fixed patterns find stands for random strings, the other words
-    of eight or more characters for ordinary identifiers.
+    What the fixed patterns find and made-up keys of letters and digits stand
+    for random strings, the other strings of eight or more characters for
+    ordinary ones, and so do neighbouring words joined as in identifiers.
     """
     texts = documents.select("text").where("text is not null")
     share = min(1.0, max_documents / max(texts.count(), 1))
@@ -94,10 +123,15 @@ def labelled_samples(documents: DataFrame, max_documents: int = 4000) -> DataFra
     rest = F.col("text")
     for pattern, _, _ in BASE_PATTERNS.values():
         rest = F.regexp_replace(rest, pattern, " ")
-    words = F.regexp_extract_all(rest, F.lit(r"[A-Za-z0-9_-]{8,}"), F.lit(0))
-    return drawn.select(F.explode(secrets).alias("value"), F.lit(True).alias("is_random")).unionByName(
-        drawn.select(F.explode(words).alias("value"), F.lit(False).alias("is_random"))
-    )
+    others = drawn.select("text", rest.alias("rest")).withColumn("start", F.substring("rest", 1, 1000))
+    pair, start = r"([A-Za-z]+) ([A-Za-z]+)", F.col("start")
+    joined = [F.regexp_replace(start, pair, f"$1{sign}$2") for sign in "_-/"] + [F.regexp_replace(F.initcap(start), pair, "$1$2")]
+    names = F.element_at(F.array(*joined), F.pmod(F.xxhash64("text"), F.lit(4)).cast("int") + 1)
+    words = F.concat(*[F.regexp_extract_all(t, F.lit(CANDIDATE), F.lit(0)) for t in (F.col("rest"), names)])
+    digest = F.unhex(F.sha2(F.col("id").cast("string").cast("binary"), 256))
+    keys = documents.sparkSession.range(4000).select(F.regexp_replace(F.base64(digest), "[+/=]", "").alias("value"), F.lit(True).alias("is_random"))
+    found = drawn.select(F.explode(secrets).alias("value"), F.lit(True).alias("is_random"))
+    return found.unionByName(keys).unionByName(others.select(F.explode(words).alias("value"), F.lit(False).alias("is_random")))
 
 
 def scan(documents: DataFrame, models: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -108,23 +142,17 @@ def scan(documents: DataFrame, models: DataFrame, threshold: float = 0.5) -> Dat
     ``secrets`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    ratios = models.scalar()
-
-    def score(value: Column) -> Column:
-        codes = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
-        total = F.aggregate(
-            codes,
-            F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("sum")),
-            lambda s, c: F.struct(c.alias("last"), (s["sum"] + F.when(s["last"] > 0, F.get(F.col("_ratios"), (s["last"] - 1) * _SIZE + c - 1)).otherwise(0.0)).alias("sum")),
-            lambda s: s["sum"],
-        )
-        return total / (F.length(value) - 1)
+    model = F.col("_model")
+
+    def is_random(value: Column) -> Column:
+        ratio = _ratio(value, model["ratios"])
+        return ratio > F.greatest(model["least"], threshold * (F.length(value) - 1))
 
     base = F.col("_base")
     apart = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    random = F.filter(_found(text, RANDOM, CANDIDATE, 0, 20, len(BASE_PATTERNS)), lambda s: apart(s) & (score(s["value"]) > threshold))
+    random = F.filter(_found(text, RANDOM, CANDIDATE, 0, is_random, len(BASE_PATTERNS)), apart)
     kept = [c for c in documents.columns if c != "secrets"]
-    return documents.withColumn("_base", base_spans(text)).withColumn("_ratios", ratios).select(*kept, F.array_sort(F.concat(base, random)).alias("secrets"))
+    return documents.withColumn("_base", base_spans(text)).withColumn("_model", models.select(F.struct("ratios", "least")).scalar()).select(*kept, F.array_sort(F.concat(base, random)).alias("secrets"))
 
 
 def span_list(spans: Column) -> Column:
