@@ -4,7 +4,8 @@ Of every few neighbouring word n-grams the one with the smallest hash is a
 fingerprint (Schleimer, Wilkerson, Aiken, 2003), so a shared run of
 ``NGRAM + WINDOW - 1`` words always shares one.  The templates' fingerprints
 form an inverted index; a hit also tells where the template would lie, and
-the alignment only looks near there.
+the alignment only looks near there.  Words that tell related licences apart,
+such as Lesser or the version, must agree in the place found.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from tasador.llm.alignment import banded_matches
 from tasador.llm.arrow_batches import slices
 from tasador.llm.decontamination import WORDS, folded
-from tasador.llm.license_texts import TEMPLATES
+from tasador.llm.license_texts import FOREIGN, REQUIRED, TEMPLATES
 from tasador.llm.word_hashing import ngrams, word_hashes
 
 NGRAM = 3
@@ -40,6 +41,9 @@ class TemplateIndex:
         self.names = [name for name, texts in templates.items() for _ in texts]
         hashes, _, counts = word_hashes(folded([t for texts in templates.values() for t in texts]), WORDS)
         self.words = np.split(hashes, np.cumsum(counts)[:-1])
+        required, foreign = (frozenset(word_hashes(folded([words]), WORDS)[0].tolist()) for words in (REQUIRED, FOREIGN))
+        self.required = [required.intersection(words.tolist()) for words in self.words]
+        self.foreign = [foreign.difference(words.tolist()) for words in self.words]
         entries = defaultdict(list)
         for number, words in enumerate(self.words):
             grams = ngrams(words, NGRAM)
@@ -66,9 +70,13 @@ class TemplateIndex:
             for shift in sorted(shifts):
                 if last is not None and shift - last <= band:
                     continue  # this place lies in the band just aligned
+                near = words[max(0, shift - band) : max(0, shift + len(template) + band)].tolist()
+                if not self.required[number].issubset(near):
+                    continue
                 last = shift
                 common, start, end = banded_matches(template, words, shift, band)
-                if common >= coverage * len(template):
+                inside = words[start:end].tolist()
+                if common >= coverage * len(template) and self.required[number].issubset(inside) and self.foreign[number].isdisjoint(inside):
                     found.append((number, common / len(template), start, end))
         return self._best(found)
 
