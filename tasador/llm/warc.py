@@ -4,7 +4,8 @@ Archives are gzip files with one member per record.  The reader takes a
 member (or, in an uncompressed archive, a record) at a time and checks its
 gzip checksum, its length and its payload digest.  After a failed check it
 searches for the next member or version line that holds up, goes on from
-there, and reports the bytes between as quarantined.
+there, and reports the bytes between as quarantined.  It does the same inside
+a member that holds several records, up to where the member is damaged.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -36,6 +37,16 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _agrees(stated: str, content: bytes) -> bool | None:
+    """Whether a digest field (algorithm:value, in base32, hex or base64) fits; None if the algorithm is not known."""
+    name, _, value = stated.rpartition(":")
+    name = name.strip().lower().replace("-", "") or "sha1"
+    if name not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+        return None
+    digest, value = hashlib.new(name, content).digest(), value.strip().rstrip("=")
+    return value.upper() == base64.b32encode(digest).decode().rstrip("=") or value.lower() == digest.hex() or value == base64.b64encode(digest).decode().rstrip("=")
+
+
 @dataclass
 class Record:
     """One archive record; ``error`` set: a gap of bytes that hold no valid record."""
@@ -54,8 +65,11 @@ def _fields(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
-def _parse(data: bytes, start: int) -> tuple[Record, int]:
-    """The record at ``start`` of plain bytes and where it ends; ValueError if a check fails."""
+def _parse(data: bytes, start: int, vouched: bool = True) -> tuple[Record, int]:
+    """The record at ``start`` of plain bytes and where it ends; ValueError if a check fails.
+
+    ``vouched`` False: the bytes failed a checksum, so only a digest can show that the record is whole.
+    """
     if data[start : start + len(_VERSION)] != _VERSION:
         raise ValueError("no version line")
     cut = data.find(b"\r\n\r\n", start)
@@ -68,50 +82,78 @@ def _parse(data: bytes, start: int) -> tuple[Record, int]:
     if data[end : end + 4] != b"\r\n\r\n":
         raise ValueError("content length does not match")
     block, http = data[cut + 4 : end], {}
+    whole = _agrees(headers["warc-block-digest"], block) if headers.get("warc-block-digest") else None
+    if whole is False:
+        raise ValueError("block digest does not match")
     if headers.get("content-type", "").startswith("application/http"):
         head, _, block = block.partition(b"\r\n\r\n")
         http = _fields(head)
-    stated = headers.get("warc-payload-digest", "").rpartition(":")[2]
-    if stated and headers.get("warc-type") != "revisit" and payload_digest(block) != stated:
-        raise ValueError("payload digest does not match")
+    if headers.get("warc-payload-digest") and headers.get("warc-type") != "revisit":
+        same = _agrees(headers["warc-payload-digest"], block)
+        if same is False:
+            raise ValueError("payload digest does not match")
+        whole = whole or same
+    if not vouched and not whole:
+        raise ValueError("checksum does not match")
     return Record(start, end + 4, headers, http, block), end + 4
 
 
-def _read_at(data: bytes, start: int) -> tuple[list[Record], int]:
-    """The records of the gzip member, or the plain record, at ``start``, and where it ends."""
-    if data[start : start + 3] != _MEMBER:
-        record, end = _parse(data, start)
-        return [record], end
+def _inflate(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """(plain bytes, end, error) of the gzip member at ``start``; after an error, what was inflated before it."""
     inflate, plain, end = zlib.decompressobj(wbits=31), [], start
     try:
         while not inflate.eof and end < len(data):
             plain.append(inflate.decompress(data[end : end + _CHUNK]))
             end = min(len(data), end + _CHUNK)
     except zlib.error as e:
-        raise ValueError(str(e)) from None
-    if not inflate.eof:
-        raise ValueError("unfinished member")
-    end -= len(inflate.unused_data)
-    plain = b"".join(plain)
-    records, at = [], 0
-    while at < len(plain):
-        record, at = _parse(plain, at)
+        # The failed call gave nothing, so its bytes go in one by one.
+        inflate, plain = zlib.decompressobj(wbits=31), []
+        plain.append(inflate.decompress(data[start:end]))
+        try:
+            for at in range(end, len(data)):
+                plain.append(inflate.decompress(data[at : at + 1]))
+        except zlib.error:
+            pass
+        return b"".join(plain), at, str(e)
+    return b"".join(plain), end - len(inflate.unused_data), None if inflate.eof else "unfinished member"
+
+
+def _read_at(data: bytes, start: int) -> tuple[list[Record], int]:
+    """The records and gaps of the gzip member, or the plain record, at ``start``, and where it ends.
+
+    ValueError if there is no valid record.
+    """
+    if data[start : start + 3] != _MEMBER:
+        record, end = _parse(data, start)
+        return [record], end
+    plain, end, error = _inflate(data, start)
+    vouched = error is None or "incorrect data check" not in error
+    records = list(_search(plain, lambda at: _one(plain, at, vouched), _VERSION))
+    if plain and all(r.error for r in records) or error and not plain:
+        raise ValueError(error or records[0].error)
+    if error and vouched and not records[-1].error:
+        records.append(Record(start, end, error=error))
+    for record in records:
         record.start, record.end = start, end
-        records.append(record)
     return records, end
 
 
-def salvage(data: bytes) -> Iterator[Record]:
-    """All records of an archive that pass their checks, and the gaps between them."""
-    beginnings = re.compile(re.escape(_MEMBER) + b"|" + re.escape(_VERSION))
+def _one(data: bytes, start: int, vouched: bool) -> tuple[list[Record], int]:
+    record, end = _parse(data, start, vouched)
+    return [record], end
+
+
+def _search(data: bytes, read: Callable[[int], tuple[list[Record], int]], *beginnings: bytes) -> Iterator[Record]:
+    """What ``read`` finds from place to place; after a failure it tries the next of the ``beginnings``."""
+    beginning = re.compile(b"|".join(map(re.escape, beginnings)))
     at, lost, reason = 0, None, ""
     while at < len(data):
         try:
-            records, end = _read_at(data, at)
+            records, end = read(at)
         except ValueError as e:
             if lost is None:
                 lost, reason = at, str(e)
-            following = beginnings.search(data, at + 1)
+            following = beginning.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if lost is not None:
@@ -123,6 +165,14 @@ def salvage(data: bytes) -> Iterator[Record]:
         yield Record(lost, len(data), error=reason)
 
 
+def salvage(data: bytes) -> Iterator[Record]:
+    """All records of an archive that pass their checks, and the gaps between them.
+
+    A record or gap inside a gzip member has the member's start and end.
+    """
+    return _search(data, lambda at: _read_at(data, at), _MEMBER, _VERSION)
+
+
 def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
     """One row per record or gap of the archive files in ``path``.
 
