@@ -64,7 +64,8 @@ def _tokens_of(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.
     owner = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(g) for g in sets.values()])
     order = np.argsort(token, kind="stable")
     ranked = token[order]
-    new = np.concatenate(([True], ranked[1:] != ranked[:-1], [True]))
+    new = np.ones(len(token) + 1, dtype=bool)
+    new[1:-1] = ranked[1:] != ranked[:-1]
     single = np.zeros(len(token), dtype=bool)
     single[order[new[:-1] & new[1:]]] = True
     return token, owner, single
@@ -231,11 +232,14 @@ def near_duplicate_classes(documents: DataFrame, size: int = 5, threshold: float
 def one_per_class(documents: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """``documents`` without its near duplicates: the smallest doc_id of each class stays, once.
 
-    Rows without words, or with a NULL doc_id, all stay.
+    Rows without words, or with a NULL doc_id, all stay.  Different texts
+    with one doc_id are documents of their own.
     """
-    classes = near_duplicate_classes(documents, size, threshold)
-    dropped = classes.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = classes.where("n_shingles > 0 and doc_id = component_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc_id")
-    kept = documents.join(dropped, "doc_id", "left_anti")
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(again)
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_id")))
+    keyed = documents.withColumn("_key", key)
+    classes = near_duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text"), size, threshold).withColumnRenamed("doc_id", "_key")
+    dropped = classes.where("_key != component_id").select("_key").distinct()
+    repeated = classes.where("n_shingles > 0 and _key = component_id").groupBy("_key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("_key")
+    kept = keyed.join(dropped, "_key", "left_anti")
+    again = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.join(repeated, "_key", "left_anti").unionByName(again).select(*documents.columns)
