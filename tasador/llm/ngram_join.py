@@ -34,6 +34,7 @@ from tasador.operators.components import connected_components
 from tasador.session import materialize, release
 
 SUFFIX_RANGES = 16
+NGRAMS_PER_RANGE = 2_000_000  # that are looked at together, in one task's memory
 _TOKEN_BITS = np.uint64(16)  # dropped of an n-gram's hash
 _TOKEN_BYTES = 6  # left of it
 
@@ -118,7 +119,12 @@ def _shared_in(table: pa.Table) -> pa.Table:
     return pa.table({"token": token[chosen], "set_id": owner[chosen]})
 
 
-def _shared_ngrams(documents: DataFrame, size: int) -> DataFrame:
+def range_count(ngrams: int, partitions: int) -> int:
+    """Number of token ranges that gives each partition one and keeps a range's size bounded."""
+    return max(partitions, math.ceil(ngrams / NGRAMS_PER_RANGE))
+
+
+def _shared_ngrams(documents: DataFrame, size: int, ranges: int) -> DataFrame:
     """Distinct (token, set_id) of the n-grams that at least two different sets hold.
 
     An n-gram that several sets of a batch have is known to be shared, and
@@ -127,7 +133,6 @@ def _shared_ngrams(documents: DataFrame, size: int) -> DataFrame:
     frequent it is.
     """
     texts = documents.select("text")
-    ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
@@ -177,7 +182,9 @@ def _verified(pairs: DataFrame, tokens: DataFrame, threshold: float) -> DataFram
 def _links(documents: DataFrame, sets: DataFrame, size: int, threshold: float) -> DataFrame:
     """(set_id, root) of the sets that link with another."""
     percent = round(threshold * 100)
-    shared = materialize(_shared_ngrams(documents, size))
+    ngrams = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    ranges = range_count(ngrams, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shared = materialize(_shared_ngrams(documents, size, ranges))
     counts = sets.where("set_id is not null").groupBy("set_id").agg(F.max("n_shingles").alias("n"))
     # A set can link only if a shared n-gram lies within its prefix, behind its singles.
     prefix = F.col("n") - F.ceil(percent * F.col("n") / 100 - 1e-9) + 1
