@@ -135,7 +135,9 @@ def _fit(counts: pd.DataFrame, discount: float = 0.75) -> LanguageModel:
         tables.append(current)
         shorter = current.assign(gram=current["gram"] & np.uint64((1 << _BITS * (size - 1)) - 1))
         current = shorter.groupby(["lang", "gram"], as_index=False).agg(n=("n", "size")).astype({"n": float})
-    symbols = len(tables[-1]["gram"].unique()) + 1
+    # As many equally frequent characters would be as hard to guess; a few texts in another script hardly add to it.
+    share = tables[0].groupby(tables[0]["gram"] & np.uint64((1 << _BITS) - 1))["n"].sum() / tables[0]["n"].sum()
+    symbols = 1 + np.exp(-(share * np.log(share)).sum())
     floor = np.full(len(languages), np.log(1 / symbols))
     levels: list[Level] = []
     lower: dict[str, np.ndarray] = {}
