@@ -1,4 +1,4 @@
-"""Corpus jobs: functions of a session and the folder that holds the tables ``documents``, ``pages`` and ``benchmark``."""
+"""Corpus jobs: functions of a session and the folder that holds the tables ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.llm import bpe, decontamination, fingerprints, html_extract, language_id, license_scan, ngram_join, secret_scan, url_filter, warc
+from tasador.llm import bpe, decontamination, fingerprints, html_extract, language_id, license_scan, merkle, negative_mining, ngram_join, secret_scan, toxicity, url_filter, warc
 from tasador.session import scratch_path
 
 #: Host rules of the URL job; the longest that fits decides.
@@ -95,3 +95,31 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.where("error is null").select(
         warc.page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", warc.page_number("refers_to").alias("refers_to")
     )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, from a model that never saw the labels of the held-out fifth."""
+    held_out = toxicity.held_out(F.col("doc_id"))
+    documents = _table(spark, tables_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    model = toxicity.train(documents.where("not held_out"), _table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score(documents, model).select("doc_id", "held_out", "score", "predicted", "toxic_sentences")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proofs of all documents, and whether they show that a third of the texts was changed afterwards."""
+    documents = _table(spark, tables_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    leaves = documents.select("doc_id", "lang", merkle.row_digest([F.col(c) for c in columns]).alias("leaf"), merkle.row_digest([*map(F.col, columns[:-1]), changed]).alias("leaf_found"))
+    proven = merkle.manifest(leaves, "leaf", ["doc_id"], "lang")
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
+    found = proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"), merkle.fold(F.col("leaf_found"), F.col("proof")).alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, from all vectors, with one label in seven moved on by one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negative_mining.mine(vectors.select("vec_id", "embedding", moved.alias("label")), F.col("vec_id") % 100 == 0)
