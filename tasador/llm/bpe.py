@@ -36,8 +36,9 @@ from tasador.llm.arrow_batches import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A coarser cut that is faster to find: no piece crosses it.  (Python's \s has four control characters more.)
 CHUNK_PATTERN = r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+"
-MAX_STATES = 300_000
-MAX_KEPT = 400_000
+MAX_STATES = 200_000
+MAX_NEIGHBOURS = 200_000
+MAX_KEPT = 100_000
 LONGEST_KEPT = 64
 LOOKAHEAD = 1024  # bytes read before settled tokens are emitted; more than the longest token has
 DECODED_AT_ONCE = 1 << 16
@@ -83,6 +84,7 @@ class Transducer(dict):
         super().__init__()
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
+        self.packed = {i: (i.to_bytes(4, "little"), len(t)) for t, i in ranks.items()}
         self.next_byte: list[dict[int, int]] = [{}]  # trie over the tokens' bytes
         self.ends: list[int] = [-1]
         self.depth: list[int] = [0]
@@ -98,7 +100,7 @@ class Transducer(dict):
                 node = self.next_byte[node][byte]
             self.ends[node] = i
         self.edges: tuple[dict, dict] = ({}, {})
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
         self.states: dict[tuple, State] = {}
         self._restart()
 
@@ -109,6 +111,11 @@ class Transducer(dict):
         self.states = {}
         self.first = self._state(((-1, 0),))
 
+    def forget_chunks(self) -> None:
+        """Free the chunks that are kept; the states stay."""
+        self.clear()
+        self.older = {}
+
     def _state(self, places: tuple[tuple[int, int], ...]) -> State:
         state = self.states.get(places)
         if state is None:
@@ -138,7 +145,8 @@ class Transducer(dict):
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether BPE leaves the border between two tokens alone: no merge across it ever comes first."""
-        known = self.neighbours.get((left, right))
+        pair = left * (1 << 32) + right
+        known = self.neighbours.get(pair)
         if known is None:
             after = self._edge(right, 0)
             known = bool(after) and not any(
@@ -146,9 +154,9 @@ class Transducer(dict):
                 for a, made_a, used_a in (self._edge(left, 1) if left >= 0 else ())
                 for b, made_b, used_b in after
             )
-            if len(self.neighbours) >= 4 * MAX_STATES:
+            if len(self.neighbours) >= MAX_NEIGHBOURS:
                 self.neighbours.clear()
-            self.neighbours[left, right] = known
+            self.neighbours[pair] = known
         return known
 
     def _token_ending(self, places: tuple[tuple[int, int], ...], byte: int) -> int:
@@ -167,7 +175,11 @@ class Transducer(dict):
     def __missing__(self, chunk: str) -> bytes:
         packed = self.older.get(chunk)
         if packed is None:
-            packed = b"".join([self.get(p) or self.older.get(p) or self._run(p) for p in _splitter().findall(chunk)])
+            word = chunk[1:] if chunk[0] == " " else chunk
+            if word.isalpha() and max(word) < "\u0250":  # letters, of which the split pattern makes one piece
+                packed = self._run(chunk)
+            else:
+                packed = b"".join([self.get(p) or self.older.get(p) or self._run(p) for p in _splitter().findall(chunk)])
         if len(chunk) <= LONGEST_KEPT:
             if len(self) >= MAX_KEPT:
                 self.older = dict(self)
@@ -183,6 +195,8 @@ class Transducer(dict):
             return whole.to_bytes(4, "little")
         if len(self.states) > MAX_STATES:
             self._restart()
+        if len(data) <= LOOKAHEAD:
+            return self._run_short(data)
         ids: list[int] = []
         ended: list[int] = []  # per byte since the last settled token, the token that ends there
         state = self.first
@@ -197,6 +211,22 @@ class Transducer(dict):
         self._settle(ids, ended, [0])
         return np.array(ids, dtype="<u4").tobytes()
 
+    def _run_short(self, data: bytes) -> bytes:
+        """The ids of a piece that ends within the lookahead: all its tokens are settled at once."""
+        state, ended, last = self.first, [], data[-1]
+        for byte in data[:-1]:
+            state, token = state[byte]
+            ended.append(token)
+        packed, at = self.packed, len(data)
+        token = state[last][1] if last in state else self._token_ending(state.places, last)
+        ids, size = packed[token]
+        at -= size
+        while at:
+            before, size = packed[ended[at - 1]]
+            ids = before + ids
+            at -= size
+        return ids
+
     def _settle(self, ids: list[int], ended: list[int], begun: list[int]) -> None:
         """Emit the tokens that no later byte can change: those before all the places, so many bytes back, that are open."""
         places = {len(ended) - back for back in begun}
@@ -294,6 +324,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", id
             for part in slices(batch):
                 packed = [transducer.encode(t) if t else b"" for t in part.column(text).to_pylist()]
                 yield part.append_column(ids, pa.array(packed, pa.binary()))
+        transducer.forget_chunks()
 
     return kept.mapInArrow(run, _schema_with(kept, ids, "binary"))
 

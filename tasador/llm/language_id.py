@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tasador.llm.arrow_batches import slices
 from tasador.llm.word_hashing import mix
 
 ORDER = 4
@@ -33,15 +34,15 @@ _LEAST_SLACK = 0.9
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    return np.array([chr(i).isalpha() for i in range(1 << _BITS)])
+    return np.array([chr(i).isalpha() for i in range(0x110000)])
 
 
 def packed_ngrams(text: str) -> np.ndarray:
     """The text's character n-grams as integers, in lower case, everything between two words taken as one space."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype="<u4")
-    wide = codes >= 1 << _BITS
-    small = (codes & ((1 << _BITS) - 1)).astype(np.uint64)
-    letter = _letters()[small] & ~wide
+    letter = _letters()[codes]
+    # Characters beyond 16 bits share codes of the surrogates, which no text has: 2048 of them tell scripts apart.
+    small = np.where(codes >> _BITS, 0xD800 + (codes >> 5) % 2048, codes).astype(np.uint64)
     if not letter.any():
         return np.zeros(0, np.uint64)
     small = np.concatenate(([_SPACE], np.where(letter, small, _SPACE), [_SPACE])).astype(np.uint64)
@@ -181,7 +182,7 @@ def train(labelled: DataFrame, max_texts: int = 4000) -> LanguageModel:
     chosen = usable.where(draw < share).withColumn("part", F.pmod(F.xxhash64("text", F.lit("part")), F.lit(8)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             found: dict[str, list[np.ndarray]] = {}
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found.setdefault(lang, []).append(packed_ngrams(text))
