@@ -27,7 +27,6 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from tasador.llm.arrow_batches import slices
@@ -67,7 +66,7 @@ class State(dict):
     the earliest first: (token that ends there, trie node).
     """
 
-    __slots__ = ("places", "build")
+    __slots__ = ("places", "build", "__weakref__")
 
     def __init__(self, places: tuple[tuple[int, int], ...], build) -> None:
         self.places, self.build = places, build
@@ -116,6 +115,13 @@ class Transducer(dict):
         self.clear()
         self.older = {}
 
+    def free(self) -> None:
+        """Free everything.  States refer to each other, so nothing else would for a long time."""
+        self.forget_chunks()
+        for state in self.states.values():
+            state.clear()
+        self.__dict__.clear()
+
     def _state(self, places: tuple[tuple[int, int], ...]) -> State:
         state = self.states.get(places)
         if state is None:
@@ -301,11 +307,18 @@ class Utf8Stream:
         return rest.decode("utf-8", errors="replace")
 
 
-@lru_cache(maxsize=1)
-def _worker_transducer(ranks: Broadcast) -> Transducer:
-    """One transducer for all tasks that a Python worker runs, so that later tasks find its states built."""
-    gc.set_threshold(200_000)  # states are many and long-lived: searching them for garbage took a tenth of the time
-    return Transducer(ranks.value)
+_KEPT: dict[int, Transducer] = {}
+
+
+def _worker_transducer(ranks: dict[bytes, int]) -> Transducer:
+    """One transducer for all tasks that a Python worker runs on one vocabulary, so that later tasks find its states built."""
+    key = hash(frozenset(ranks.items()))
+    if key not in _KEPT:
+        for old in _KEPT.values():
+            old.free()
+        _KEPT.clear()
+        _KEPT[key] = Transducer(ranks)
+    return _KEPT[key]
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
@@ -319,12 +332,17 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", id
     kept = documents.select([c for c in documents.columns if c != ids])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = _worker_transducer(shared)
-        for batch in batches:
-            for part in slices(batch):
-                packed = [transducer.encode(t) if t else b"" for t in part.column(text).to_pylist()]
-                yield part.append_column(ids, pa.array(packed, pa.binary()))
-        transducer.forget_chunks()
+        transducer = _worker_transducer(shared.value)
+        usual = gc.get_threshold()
+        gc.set_threshold(200_000)  # states are many and long-lived: searching them for garbage took a tenth of the time
+        try:
+            for batch in batches:
+                for part in slices(batch):
+                    packed = [transducer.encode(t) if t else b"" for t in part.column(text).to_pylist()]
+                    yield part.append_column(ids, pa.array(packed, pa.binary()))
+        finally:
+            transducer.forget_chunks()
+            gc.set_threshold(*usual)
 
     return kept.mapInArrow(run, _schema_with(kept, ids, "binary"))
 
