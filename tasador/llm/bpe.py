@@ -110,17 +110,12 @@ class Transducer(dict):
         self.states = {}
         self.first = self._state(((-1, 0),))
 
-    def forget_chunks(self) -> None:
-        """Free the chunks that are kept; the states stay."""
+    def forget(self) -> None:
+        """Free what was learned from texts; the vocabulary stays."""
         self.clear()
         self.older = {}
-
-    def free(self) -> None:
-        """Free everything.  States refer to each other, so nothing else would for a long time."""
-        self.forget_chunks()
-        for state in self.states.values():
-            state.clear()
-        self.__dict__.clear()
+        self.neighbours.clear()
+        self._restart()
 
     def _state(self, places: tuple[tuple[int, int], ...]) -> State:
         state = self.states.get(places)
@@ -311,11 +306,9 @@ _KEPT: dict[int, Transducer] = {}
 
 
 def _worker_transducer(ranks: dict[bytes, int]) -> Transducer:
-    """One transducer for all tasks that a Python worker runs on one vocabulary, so that later tasks find its states built."""
+    """The vocabulary's tables, built once in each Python worker."""
     key = hash(frozenset(ranks.items()))
     if key not in _KEPT:
-        for old in _KEPT.values():
-            old.free()
         _KEPT.clear()
         _KEPT[key] = Transducer(ranks)
     return _KEPT[key]
@@ -341,7 +334,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", id
                     packed = [transducer.encode(t) if t else b"" for t in part.column(text).to_pylist()]
                     yield part.append_column(ids, pa.array(packed, pa.binary()))
         finally:
-            transducer.forget_chunks()
+            transducer.forget()  # a worker may serve other jobs next
             gc.set_threshold(*usual)
 
     return kept.mapInArrow(run, _schema_with(kept, ids, "binary"))
