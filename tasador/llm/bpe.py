@@ -115,6 +115,7 @@ class Transducer(dict):
         self.clear()
         self.older = {}
         self.neighbours.clear()
+        self.edges = ({}, {})
         self._restart()
 
     def _state(self, places: tuple[tuple[int, int], ...]) -> State:
@@ -336,6 +337,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text", id
         finally:
             transducer.forget()  # a worker may serve other jobs next
             gc.set_threshold(*usual)
+            gc.collect()
 
     return kept.mapInArrow(run, _schema_with(kept, ids, "binary"))
 
