@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tasador.config import DEFAULT, ValuationConfig
 from tasador.functions.columns import round_half_up
+from tasador.session import materialize
 
 ZONE_MEASURES = (
     "avg_price_zone",
@@ -136,6 +137,8 @@ def exact_lower_medians_by(
         .groupBy("_gk")
         .agg(*[F.max(F.when(F.col("_m") == name, F.col("_v"))).alias(name) for name in names])
     )
+    if len(groupings) > 1:
+        picked = materialize(picked)  # one row per group, read by every grouping
     return [
         picked.where(F.col("_gk._g") == gid).select(*[F.col("_gk")[k].alias(k) for k in keys], *measures)
         for gid, (keys, measures) in enumerate(groupings)
@@ -255,6 +258,12 @@ def join_zone_metrics(listings: DataFrame, zones: DataFrame, cfg: ValuationConfi
 
 
 def join_type_metrics(listings: DataFrame, types: DataFrame, cfg: ValuationConfig = DEFAULT) -> DataFrame:
-    """Attach the type group's 7 measures to each listing (left join, plain equality)."""
+    """Attach the type group's 7 measures to each listing (left join, plain equality).
+
+    There are a dozen types, so a shuffle by type would leave most tasks idle
+    and a few with all listings.  The type table is stored first: Spark then
+    plans the join with its real size and sends it to the listings, as long as
+    it is below the session's broadcast limit.
+    """
     keys = list(cfg.type_keys)
-    return listings.join(types, keys, "left")
+    return listings.join(materialize(types), keys, "left")

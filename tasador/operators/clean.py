@@ -131,6 +131,29 @@ def build_base(raw: DataFrame) -> DataFrame:
     return latest.select(*[clean_column(c) for c in RAW_LISTING_COLUMNS], F.col("rn"))
 
 
+def base_codes(raw: DataFrame) -> DataFrame:
+    """The codes of the base layer, one row each, without reading what the layer's other columns need."""
+    return dedupe_listings(_raw_subset(raw, {"property_code", "status"})).select(F.col("propertyCode").alias("property_code"))
+
+
+def base_query(source: str, columns: list[str]) -> str:
+    """The base layer as SQL text over ``source``, for a view that outlasts the session; the same rows as ``build_base``."""
+
+    def cleaned(name: str) -> str:
+        if name in DOUBLE_COLUMNS | WHOLE_NUMBER_COLUMNS:
+            value = f"nullif(CAST({name} AS DOUBLE), double('NaN'))"
+            if name in WHOLE_NUMBER_COLUMNS:
+                value = f"CASE WHEN {value} <> floor({value}) THEN raise_error('{name} is not a whole number') ELSE CAST({value} AS BIGINT) END"
+        else:
+            value = f"CAST({name} AS {'BOOLEAN' if name in BOOLEAN_COLUMNS else 'STRING'})"
+        return f"{value} AS {snake_case(name)}"
+
+    order = [f"{c} {'DESC' if c == 'extracted_at' else 'ASC'} NULLS LAST" for c in FETCH_ORDER_COLUMNS if c in columns]
+    content = ", ".join(c for c in RAW_LISTING_COLUMNS if c in columns and c != "propertyCode")
+    latest = f"SELECT *, row_number() OVER (PARTITION BY propertyCode ORDER BY {', '.join(order)}, xxhash64({content})) AS rn FROM {source}"
+    return f"SELECT {', '.join(map(cleaned, RAW_LISTING_COLUMNS))}, rn FROM ({latest}) WHERE rn = 1"
+
+
 def _raw_subset(raw: DataFrame, clean_names: set[str]) -> DataFrame:
     """The raw columns behind ``clean_names`` plus the fetch-order columns, selected before deduplication.
 

@@ -33,31 +33,23 @@ def duplicated_values(df: DataFrame, column: str, count_name: str = "occurrences
     )
 
 
-def _key_counts(df: DataFrame, key: str) -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+def layer_checks(df: DataFrame, layer: str, key: str, kinds: tuple[str, ...] = ("primary_key",), not_null: tuple[str, ...] = ()) -> DataFrame:
+    """The checks of one layer, one row each, from a single pass over ``df``.
 
-
-def unique_failures(df: DataFrame, key: str) -> Column:
-    """Scalar subquery: rows whose non-NULL key is shared with another row."""
-    counts = _key_counts(df, key)
-    return counts.agg(F.coalesce(F.sum(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.col("_n"))), F.lit(0))).scalar()
-
-
-def primary_key_failures(df: DataFrame, key: str) -> Column:
-    """Scalar subquery: rows whose key is NULL or shared with another row."""
-    counts = _key_counts(df, key)
-    bad = F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n"))
-    return counts.agg(F.coalesce(F.sum(bad), F.lit(0))).scalar()
-
-
-def check_row(anchor: DataFrame, layer: str, check: str, column: str, failures: Column) -> DataFrame:
-    """One result row; ``anchor`` is any one-row DataFrame derived from the checked data."""
-    return anchor.select(
-        F.lit(layer).alias("layer"),
-        F.lit(check).alias("check_name"),
-        F.lit(column).alias("column_name"),
-        failures.cast("long").alias("failures"),
-    ).withColumn("passed", F.col("failures") == 0)
+    ``unique`` counts the rows whose non-NULL key is shared with another row,
+    ``primary_key`` also those without a key, ``not_null`` the NULLs of a
+    column.  Rows are counted per key before they are shuffled.
+    """
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in not_null])
+    shared = F.col(key).isNotNull() & (F.col("_n") > 1)
+    rules = {"unique": shared, "primary_key": F.col(key).isNull() | shared}
+    total = per_key.agg(
+        *[F.coalesce(F.sum(F.when(rules[kind], F.col("_n"))), F.lit(0)).alias(kind) for kind in kinds],
+        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"_null_{c}") for c in not_null],
+    )
+    found = [(kind, key, kind) for kind in kinds] + [("not_null", c, f"_null_{c}") for c in not_null]
+    rows = [F.struct(F.lit(layer).alias("layer"), F.lit(check).alias("check_name"), F.lit(c).alias("column_name"), F.col(count).cast("long").alias("failures")) for check, c, count in found]
+    return total.select(F.inline(F.array(*rows))).withColumn("passed", F.col("failures") == 0)
 
 
 def declared_checks(base: DataFrame, staging: DataFrame, enriched: DataFrame, mart: DataFrame) -> DataFrame:
@@ -66,27 +58,9 @@ def declared_checks(base: DataFrame, staging: DataFrame, enriched: DataFrame, ma
     base: primary key; staging: unique and four not-NULL columns;
     enriched and mart: primary key.
     """
-    anchor = staging.agg(F.count(F.lit(1)).alias("_rows"))
-    null_counts = staging.agg(
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in ("property_code", "price", "is_valid_record", "processed_at")]
-    )
-    rows = [
-        check_row(anchor, "base", "primary_key", "property_code", primary_key_failures(base, "property_code")),
-        check_row(anchor, "staging", "unique", "property_code", unique_failures(staging, "property_code")),
-    ]
-    not_null = null_counts.unpivot([], list(null_counts.columns), "column_name", "failures").select(
-        F.lit("staging").alias("layer"),
-        F.lit("not_null").alias("check_name"),
-        "column_name",
-        F.col("failures").cast("long").alias("failures"),
-    ).withColumn("passed", F.col("failures") == 0)
-    rows.append(not_null)
-    rows.append(check_row(anchor, "enriched", "primary_key", "property_code", primary_key_failures(enriched, "property_code")))
-    rows.append(check_row(anchor, "mart", "primary_key", "property_code", primary_key_failures(mart, "property_code")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select(*CHECK_COLUMNS)
+    staged = layer_checks(staging, "staging", "property_code", ("unique",), ("property_code", "price", "is_valid_record", "processed_at"))
+    out = layer_checks(base, "base", "property_code").unionByName(staged)
+    return out.unionByName(layer_checks(enriched, "enriched", "property_code")).unionByName(layer_checks(mart, "mart", "property_code")).select(*CHECK_COLUMNS)
 
 
 def price_out_of_range(

@@ -18,8 +18,8 @@ from tasador.operators import clean
 from tasador.operators import reports as R
 from tasador.operators import scoring as S
 from tasador.session import materialize
-from tasador.sources.layers import LayerNames, publish_table, publish_view
-from tasador.sources.tables import listing_extract
+from tasador.sources.layers import LayerNames, publish_query, publish_table
+from tasador.sources.tables import listing_extract, table_path
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,8 +91,9 @@ def validity_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_processed_at(spark: SparkSession, tables_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """The run time stamped on every staging listing."""
-    staging = clean.build_staging(_raw(spark, tables_dir), run_ts)
-    return staging.select("property_code", "processed_at")
+    raw = _raw(spark, tables_dir)
+    current = clean.current_listings(raw, ("property_code",))
+    return clean.stamp_processed_at(current, run_ts or clean.latest_extract_time(raw))
 
 
 def valid_only(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,9 +102,9 @@ def valid_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_base_layer(spark: SparkSession, tables_dir: str, names: LayerNames = LayerNames()) -> DataFrame:
-    """The base layer, published as a view (recomputed by each reader, never stored)."""
-    view = publish_view(clean.build_base(_raw(spark, tables_dir)), names.base, names.table)
-    return spark.table(view)
+    """The base layer, published as a lasting view (recomputed by each reader, never stored)."""
+    query = clean.base_query(f"parquet.`{table_path(tables_dir, 'listing_extract')}`", _raw(spark, tables_dir).columns)
+    return spark.table(publish_query(spark, query, names.base, names.table))
 
 
 def build_staging_layer(
@@ -238,7 +239,7 @@ def price_m2_deviation_zone_pct(spark: SparkSession, tables_dir: str) -> DataFra
 def price_deviation_type_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid listing's price against the average of its type and operation, in percent."""
     listings = _shared_valid(spark, tables_dir)
-    joined = listings.join(_type_averages(listings), list(DEFAULT.type_keys), "left")
+    joined = listings.join(materialize(_type_averages(listings)), list(DEFAULT.type_keys), "left")  # stored, so its real size decides
     return joined.select(
         "property_code", "avg_price_type", C.pct_deviation("price", "avg_price_type").alias("price_deviation_type_pct")
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from tasador.plans import analysis, extraction, market, models, quality, refresh
+from tasador.plans import analysis, extraction, market, models, outcomes, quality, refresh
 from tasador.streaming import alerts, jobs as streaming
 
-_MODULES = (analysis, extraction, market, models, quality, refresh, streaming, alerts)
+_MODULES = (analysis, extraction, market, models, outcomes, quality, refresh, streaming, alerts)
 _NOT_JOBS = {"land_extract", "extracted_listings", "publish_layers", "run_checks", "full_refresh_run", "read_run_status", "pages_to_refetch"}
 
 

@@ -12,11 +12,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tasador.schema import DOUBLE_COLUMNS, PAYLOAD_KEYS, WHOLE_NUMBER_COLUMNS, raw_type
 from tasador.session import materialize
 from tasador.sources import pages as P
+from tasador.sources import versions
+from tasador.sources.api import read_search_pages
 from tasador.sources.files import load_overwrite, write_csv_snapshot
 from tasador.sources.tables import extract_runs, listing_pages, search_areas
 
@@ -113,22 +114,20 @@ def extract_listings(
     raw_path = raw_table_path or _warehouse_folder(spark, "raw", "listings_extracted")
     ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     land_extract(extract, raw_path, snapshot_root or _warehouse_folder(spark, "snapshots", "extracts"), ts)
-    try:
-        return spark.read.parquet(raw_path).select(*extract.columns)
-    except AnalysisException:  # nothing landed, now or before
-        return spark.createDataFrame([], extract.schema)
+    landed = versions.read(spark, raw_path)
+    return spark.createDataFrame([], extract.schema) if landed is None else landed.select(*extract.columns)
 
 
-def land_extract(extract: DataFrame, raw_table_path: str, snapshot_root: str, run_ts: dt.datetime) -> DataFrame:
+def land_extract(extract: DataFrame, raw_table_path: str, snapshot_root: str, run_ts: dt.datetime, run: str = "run_id") -> DataFrame:
     """Replace the raw table, snapshot it as CSV, and report the rows per page and in total.
 
     The pages are parsed once; all else reads that copy.  An empty extract
-    writes nothing and keeps the old table.  The report (run_id, page_num,
+    writes nothing and keeps the old table.  The report (``run``, page_num,
     page_rows, total_rows) is returned and stored as CSV beside the
     snapshot, under its name with ``_page_rows``; the total is logged.
     """
     landed = materialize(extract)
-    per_page = landed.groupBy("run_id", "page_num").agg(F.count(F.lit(1)).alias("page_rows"))
+    per_page = landed.groupBy(run, "page_num").agg(F.count(F.lit(1)).alias("page_rows"))
     report = per_page.withColumn("total_rows", landed.agg(F.count(F.lit(1))).scalar())
     if load_overwrite(landed, raw_table_path):
         folder = write_csv_snapshot(landed, snapshot_root, run_ts)
@@ -137,6 +136,37 @@ def land_extract(extract: DataFrame, raw_table_path: str, snapshot_root: str, ru
     return report
 
 
+def live_extraction(
+    spark: SparkSession,
+    tables_dir: str,
+    endpoint: str | None = None,
+    raw_table_path: str | None = None,
+    snapshot_root: str | None = None,
+    run_ts: dt.datetime | None = None,
+    pause_seconds: float = 0.5,
+) -> DataFrame:
+    """Search every active location and replace the raw listings table with what was found.
+
+    ``endpoint`` is the search API (or a folder of saved pages); without one,
+    the newest landed response of each page answers in its place.  The extract
+    is snapshotted as CSV with the rows per page beside it.  When nothing is
+    found, nothing is written, and the result is empty.
+    """
+    areas = search_areas(spark, tables_dir).where("is_active").select(F.col("location_id").alias("search_location_id"), F.col("location_name").alias("origin_location_name"))
+    if endpoint:
+        # The configured areas are a fixed, small table: they are the requests to send.
+        wanted = [{"location_id": r[0], "location_name": r[1]} for r in areas.collect()]
+        answers = materialize(read_search_pages(spark, endpoint, wanted, pause_seconds=pause_seconds))  # each page is asked for once
+    else:
+        answers = listing_pages(spark, tables_dir)
+    elements = P.page_elements(P.kept_pages(P.latest_answers(answers)), keep=("search_location_id", "page_num"))
+    extract = P.listing_fields(elements).join(F.broadcast(areas), "search_location_id").select("search_location_id", "origin_location_name", "page_num", "item_index", *PAYLOAD_KEYS)
+    found = materialize(extract)
+    ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    land_extract(found, raw_table_path or _warehouse_folder(spark, "raw", "listings_live"), snapshot_root or _warehouse_folder(spark, "snapshots", "live"), ts, run="search_location_id")
+    return found
+
+
 def records_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A table whose columns are the union of the listing objects' keys; absent keys are NULL.
 
@@ -186,4 +216,5 @@ def load_overwrite_job(spark: SparkSession, tables_dir: str, destination: str |
     raw = listing_extract(spark, tables_dir)
     path = destination or _warehouse_folder(spark, "raw", "listing_extract")
     load_overwrite(raw, path)
-    return spark.read.parquet(path)
+    landed = versions.read(spark, path)
+    return raw.limit(0) if landed is None else landed

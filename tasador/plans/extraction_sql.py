@@ -107,3 +107,23 @@ elements AS (SELECT pg.* EXCLUDE (els), i AS item_index, els[i + 1] AS el FROM p
 SELECT {", ".join(_field(k) for k in PAYLOAD_KEYS)},
   a.location_name AS origin_location_name, e.run_id, e.page_num, CAST(e.item_index AS BIGINT) AS item_index
 FROM elements e LEFT JOIN search_areas a ON e.search_location_id = a.location_id"""
+
+# The newest landed response of each location's page answers a new search.
+LIVE_LISTINGS = f"""WITH answers AS (
+  SELECT * FROM listing_pages
+  QUALIFY row_number() OVER (PARTITION BY search_location_id, page_num ORDER BY fetched_at DESC, page_id DESC) = 1
+),
+judged AS (
+  SELECT *, coalesce(http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok FROM answers
+),
+marks AS (
+  SELECT *, coalesce(max(CASE WHEN page_num = 1 AND ok THEN CAST(TRY_CAST(json_extract_string(body, '$.totalPages') AS DOUBLE) AS BIGINT) END)
+      OVER (PARTITION BY search_location_id), 1) AS total,
+    sum(CAST(ok AS INT)) OVER (PARTITION BY search_location_id ORDER BY page_num) AS oks
+  FROM judged WHERE page_num >= 1
+),
+pg AS (SELECT *, CAST(json_extract(body, '$.elementList') AS JSON[]) AS els FROM marks WHERE page_num <= total AND oks = page_num),
+elements AS (SELECT pg.* EXCLUDE (els), i AS item_index, els[i + 1] AS el FROM pg, unnest(range(len(els))) AS t(i))
+SELECT e.search_location_id, a.location_name AS origin_location_name, e.page_num, CAST(e.item_index AS BIGINT) AS item_index,
+  {", ".join(_field(k) for k in PAYLOAD_KEYS)}
+FROM elements e JOIN search_areas a ON e.search_location_id = a.location_id AND a.is_active"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tasador.operators import clean
 from tasador.operators import quality as Q
-from tasador.operators.scoring import enrich
+from tasador.sources import versions
 from tasador.sources.tables import listing_extract
 
 # Plausible asking prices in euros: sales and monthly rents.
@@ -35,17 +35,16 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Primary-key failures of the base, enriched and mart layers."""
+    """Primary-key failures of the base, enriched and mart layers.
+
+    The enriched layer and the mart hold the valid listings, so their codes
+    are counted without building the layers.
+    """
     raw = listing_extract(spark, tables_dir)
-    base = clean.build_base(raw)
-    enriched = enrich(clean.build_staging(raw))
-    anchor = base.agg(F.count(F.lit(1)))
-    rows = [
-        Q.check_row(anchor, layer, "primary_key", "property_code", Q.primary_key_failures(df, "property_code"))
-        for layer, df in (("base", base), ("enriched", enriched), ("mart", enriched))
-    ]
-    out = rows[0].unionByName(rows[1]).unionByName(rows[2])
-    return out.select("layer", "failures", "passed")
+    valid = clean.valid_listings(raw, ("property_code",))
+    layers = {"base": clean.base_codes(raw), "enriched": valid, "mart": valid}
+    checks = [Q.layer_checks(df, layer, "property_code") for layer, df in layers.items()]
+    return checks[0].unionByName(checks[1]).unionByName(checks[2]).select("layer", "failures", "passed")
 
 
 def price_range_check(
@@ -90,5 +89,5 @@ def invalid_listing_quarantine(spark: SparkSession, tables_dir: str, quarantine_
     """Current listings failing validation with their reasons; written in full to the quarantine table."""
     quarantined = Q.quarantine(clean.current_listings(listing_extract(spark, tables_dir)))
     path = quarantine_path or _warehouse(spark, "quality", "quarantine")
-    quarantined.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("property_code", "reasons")
+    versions.replace(spark, path, quarantined.write.parquet)
+    return versions.read(spark, path).select("property_code", "reasons")

@@ -20,8 +20,9 @@ from tasador.config import DEFAULT, ValuationConfig
 from tasador.operators import clean
 from tasador.operators.quality import declared_checks
 from tasador.operators.scoring import enrich
-from tasador.sources.layers import LayerNames, publish_mart_view, publish_table, publish_view
-from tasador.sources.tables import listing_extract
+from tasador.sources import versions
+from tasador.sources.layers import LayerNames, point_table, publish_mart_view, publish_query, write_version
+from tasador.sources.tables import table_path
 
 
 class ChecksFailed(RuntimeError):
@@ -38,17 +39,38 @@ class PublishedLayers:
 
 def publish_layers(
     spark: SparkSession,
-    raw: DataFrame,
+    raw_path: str,
     names: LayerNames = LayerNames(),
     run_ts: dt.datetime | None = None,
     cfg: ValuationConfig = DEFAULT,
+    release_path: str | None = None,
 ) -> PublishedLayers:
-    """Build and publish every layer in order; returns the published names."""
-    base = publish_view(clean.build_base(raw), names.base, names.table)
-    staging = publish_table(spark, clean.build_staging(raw, run_ts), names.staging, names.table)
-    enriched = publish_table(spark, enrich(spark.table(staging), cfg), names.enriched, names.table)
-    mart = publish_mart_view(spark, enriched, names.mart, cfg.mart_name)
-    return PublishedLayers(base, staging, enriched, mart)
+    """Build every layer from the raw listings at ``raw_path``, then publish them together; returns the published names.
+
+    Both tables are written in full before any reader can see them.  Then one
+    commit makes them the current release (see ``current_release``), and the
+    catalog's tables and views follow within moments.
+    """
+    raw = spark.read.parquet(raw_path)
+    staging = write_version(spark, clean.build_staging(raw, run_ts), names.staging, names.table)
+    enriched = write_version(spark, enrich(spark.read.parquet(staging), cfg), names.enriched, names.table)
+    versions.commit(spark, release_path or _release_path(spark, names), json.dumps({"staging": staging, "enriched": enriched}))
+    return PublishedLayers(
+        publish_query(spark, clean.base_query(f"parquet.`{raw_path}`", raw.columns), names.base, names.table),
+        point_table(spark, names.staging, names.table, staging),
+        table := point_table(spark, names.enriched, names.table, enriched),
+        publish_mart_view(spark, table, names.mart, cfg.mart_name),
+    )
+
+
+def _release_path(spark: SparkSession, names: LayerNames) -> str:
+    return "/".join([spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), f"{names.staging}_release"])
+
+
+def current_release(spark: SparkSession, names: LayerNames = LayerNames(), release_path: str | None = None) -> dict[str, DataFrame]:
+    """The staging and enriched tables of one and the same run, the last that finished; empty before the first."""
+    release = versions.committed(spark, release_path or _release_path(spark, names))
+    return {layer: spark.read.parquet(path) for layer, path in json.loads(release or "{}").items()}
 
 
 def run_checks(spark: SparkSession, layers: PublishedLayers) -> DataFrame:
@@ -58,7 +80,7 @@ def run_checks(spark: SparkSession, layers: PublishedLayers) -> DataFrame:
 
 def full_refresh_run(
     spark: SparkSession,
-    raw: DataFrame,
+    raw_path: str,
     names: LayerNames = LayerNames(),
     run_ts: dt.datetime | None = None,
     status_dir: str | None = None,
@@ -72,7 +94,7 @@ def full_refresh_run(
     failed checks) is written as JSON under ``status_dir`` (default: the
     warehouse folder); with ``fail_on_check`` a failed check also raises.
     """
-    layers = publish_layers(spark, raw, names, run_ts, cfg)
+    layers = publish_layers(spark, raw_path, names, run_ts, cfg)
     checks = run_checks(spark, layers)
     rows = checks.collect()
     results = spark.createDataFrame(rows, checks.schema)
@@ -94,7 +116,7 @@ def full_refresh_run(
 
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rebuild of every layer from the raw listings, then every declared check."""
-    return full_refresh_run(spark, listing_extract(spark, tables_dir))
+    return full_refresh_run(spark, table_path(tables_dir, "listing_extract"))
 
 
 def read_run_status(spark: SparkSession, status_dir: str) -> dict:
@@ -104,12 +126,12 @@ def read_run_status(spark: SparkSession, status_dir: str) -> dict:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every declared check, run once the mart is published; the run's status is recorded."""
-    return full_refresh_run(spark, listing_extract(spark, tables_dir))
+    return full_refresh_run(spark, table_path(tables_dir, "listing_extract"))
 
 
 def materialize_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish base as a view and staging and enriched as rebuilt tables; report each layer's rows."""
-    layers = publish_layers(spark, listing_extract(spark, tables_dir))
+    layers = publish_layers(spark, table_path(tables_dir, "listing_extract"))
     out = None
     for layer, name, kind in (
         ("base", layers.base, "view"),
@@ -126,5 +148,5 @@ def materialize_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mart view: every enriched column under the public mart name."""
-    layers = publish_layers(spark, listing_extract(spark, tables_dir))
+    layers = publish_layers(spark, table_path(tables_dir, "listing_extract"))
     return spark.table(layers.mart)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,18 +62,6 @@ def _hadoop(spark: SparkSession, path: str):
     return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Let ``write`` fill a new folder, then give it the name ``path``; a folder of that name is kept under another."""
-    version = uuid.uuid4().hex
-    written, files = _hadoop(spark, f"{path.rstrip('/')}.new-{version}")
-    write(written.toString())
-    target, _ = _hadoop(spark, path)
-    replaced, _ = _hadoop(spark, f"{path.rstrip('/')}.replaced-{version}")
-    for source, name in ((target, replaced), (written, target)):
-        if files.exists(source) and not files.rename(source, name):
-            raise OSError(f"could not rename {source.toString()} to {name.toString()}")
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared folder and read it from there.
 

@@ -6,10 +6,12 @@ page_num, fetched_at, http_status, body).  The paging rule (pages 1 to
 totalPages, stop at the first failure) is then applied with
 ``tasador.sources.pages.kept_pages``, exactly as for landed pages.
 
-Planning fetches page 1 of each location to learn its page count; the
-pages are then split into partitions of consecutive pages, so locations
-and page ranges are fetched in parallel.  Requests are paced so that all
-partitions together stay under one request per ``pause_seconds``.
+Search locations are dealt to a few readers.  A reader asks for page 1 of a
+location, learns the page count from it and goes on to the last page or the
+first failure, so each page is asked for once.  All readers together send one
+request per ``pause_seconds``: the time is cut into slots of that length, the
+slots go round among the readers, and a reader sends only at the start of one
+of its own.  That needs no contact between readers, only clocks that agree.
 
 The transport is HTTP(S) for a real endpoint, or a folder of saved pages
 (``<folder>/<location_id>/page_<n>.json``) for offline runs and tests.
@@ -18,12 +20,14 @@ The transport is HTTP(S) for a real endpoint, or a folder of saved pages
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import os
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,23 +42,34 @@ SEARCH_FILTERS = {
     "order": "relevance",
     "maxItems": "40",
     "sinceDate": "M",
-    "country": "es",
+    "location": "es",
     "locale": "es",
 }
 API_KEY_ENV = "LISTING_API_KEY"
+# Headers by which the API's gateway knows the caller and the service asked for.
+KEY_HEADER = "x-rapidapi-key"
+HOST_HEADER = "x-rapidapi-host"
 
 
 @dataclass
-class PageRange(InputPartition):
-    location_id: str
-    location_name: str
-    first_page: int
-    last_page: int
+class Reader(InputPartition):
+    """The searches of one reader: (location id, name, pages to fetch or None for all of them)."""
+
+    number: int
     readers: int
-    pages: tuple[int, ...] | None = None
+    searches: tuple[tuple[str, str, tuple[int, ...] | None], ...]
+
 
-    def page_numbers(self):
-        return self.pages if self.pages is not None else range(self.first_page, self.last_page + 1)
+def wait_for_slot(reader: int, readers: int, pause: float, now: Callable[[], float] = time.time, sleep: Callable[[float], None] = time.sleep) -> None:
+    """Sleep until the next slot of this reader begins; slot n of length ``pause`` belongs to reader n modulo ``readers``."""
+    if pause <= 0:
+        return
+    moment = now()
+    slot = int(moment // pause) + 1
+    slot += (reader - slot) % readers
+    while moment < slot * pause:
+        sleep(slot * pause - moment)
+        moment = now()
 
 
 def _fetch(endpoint: str, location_id: str, location_name: str, page: int, timeout: float, key_env: str) -> tuple[int | None, str | None]:
@@ -73,7 +88,7 @@ def _fetch(endpoint: str, location_id: str, location_name: str, page: int, timeo
     params = dict(SEARCH_FILTERS, locationId=location_id, locationName=location_name, numPage=str(page))
     request = urllib.request.Request(
         endpoint + "?" + urllib.parse.urlencode(params),
-        headers={"Authorization": f"Bearer {os.environ.get(key_env, '')}"},
+        headers={KEY_HEADER: os.environ.get(key_env, ""), HOST_HEADER: urllib.parse.urlsplit(endpoint).netloc},
     )
     try:
         with urllib.request.urlopen(request, timeout=timeout) as response:
@@ -99,45 +114,36 @@ class ListingSearchReader(DataSourceReader):
         self.run_id = int(options.get("run_id", "0"))
         self.pause = float(options.get("pause_seconds", "0.5"))
         self.timeout = float(options.get("timeout_seconds", "30"))
-        self.pages_per_partition = int(options.get("pages_per_partition", "8"))
+        self.readers = int(options.get("readers", "4"))
         self.on_error = options.get("on_error", "stop")
         self.key_env = options.get("api_key_env", API_KEY_ENV)
         self.only_pages = json.loads(options["only_pages"]) if options.get("only_pages") else None
 
     def partitions(self):
-        if self.only_pages is not None:
-            return self._listed_partitions()
-        ranges = []
-        for loc in self.locations:
-            status, body = _fetch(self.endpoint, loc["location_id"], loc["location_name"], 1, self.timeout, self.key_env)
-            total = _total_pages(body) if status == 200 else 1
-            for first in range(1, total + 1, self.pages_per_partition):
-                ranges.append((loc, first, min(first + self.pages_per_partition - 1, total)))
-        return [PageRange(loc["location_id"], loc["location_name"], a, b, len(ranges)) for loc, a, b in ranges]
-
-    def _listed_partitions(self):
-        """Partitions over explicitly listed pages, for a restart that fetches only what is missing."""
         names = {loc["location_id"]: loc["location_name"] for loc in self.locations}
-        chunks = []
-        for location_id, listed in self.only_pages.items():
-            listed = sorted(set(int(p) for p in listed))
-            for i in range(0, len(listed), self.pages_per_partition):
-                chunks.append((location_id, tuple(listed[i : i + self.pages_per_partition])))
-        return [PageRange(loc, names.get(loc, loc), ps[0], ps[-1], len(chunks), ps) for loc, ps in chunks]
-
-    def read(self, partition: PageRange):
-        for page in partition.page_numbers():
-            status, body = _fetch(
-                self.endpoint, partition.location_id, partition.location_name, page, self.timeout, self.key_env
-            )
-            fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            if status != 200 and self.on_error == "raise":
-                raise RuntimeError(f"page {page} of {partition.location_id} failed with status {status}")
-            yield (self.run_id, partition.location_id, page, fetched, status, body)
-            if status != 200:
-                return
-            if self.pause > 0:
-                time.sleep(self.pause * partition.readers)
+        searches = [(i, name, None) for i, name in names.items()]
+        if self.only_pages is not None:
+            searches = [(i, names.get(i, i), tuple(sorted({int(p) for p in pages}))) for i, pages in self.only_pages.items()]
+        readers = max(1, min(self.readers, len(searches)))
+        return [Reader(n, readers, tuple(searches[n::readers])) for n in range(readers)]
+
+    def read(self, partition: Reader):
+        for location_id, name, listed in partition.searches:
+            pages = iter(listed) if listed is not None else itertools.count(1)
+            last = None
+            for page in pages:
+                if last is not None and page > last:
+                    break
+                wait_for_slot(partition.number, partition.readers, self.pause)
+                status, body = _fetch(self.endpoint, location_id, name, page, self.timeout, self.key_env)
+                fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                if status != 200 and self.on_error == "raise":
+                    raise RuntimeError(f"page {page} of {location_id} failed with status {status}")
+                yield (self.run_id, location_id, page, fetched, status, body)
+                if status != 200:
+                    break
+                if listed is None and page == 1:
+                    last = _total_pages(body)
 
 
 class ListingSearchSource(DataSource):
@@ -161,7 +167,7 @@ def read_search_pages(
     run_id: int = 0,
     pause_seconds: float = 0.5,
     on_error: str = "stop",
-    pages_per_partition: int = 8,
+    readers: int = 4,
     only_pages: dict[str, list[int]] | None = None,
 ) -> DataFrame:
     """Fetch the result pages of ``locations`` ({location_id, location_name}) as a page table.
@@ -179,6 +185,6 @@ def read_search_pages(
         .option("run_id", str(run_id))
         .option("pause_seconds", str(pause_seconds))
         .option("on_error", on_error)
-        .option("pages_per_partition", str(pages_per_partition))
+        .option("readers", str(readers))
         .load()
     )

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tasador.session import replace_folder
+from tasador.sources import versions
 
 # CSV options that keep free text intact: quotes are escaped by doubling,
 # surrounding white space is kept, and quoted values may span lines.
@@ -57,12 +57,11 @@ def read_csv_snapshot(spark: SparkSession, folder: str, schema: T.StructType) ->
 def load_overwrite(df: DataFrame, path: str) -> bool:
     """Replace the raw table at ``path`` with ``df`` unless ``df`` is empty or no path is set.
 
-    Returns whether the table was written.  The new table is written in
-    full beside the old one and then takes its name, so a write that fails
-    leaves the old table as it was.  The old one stays as
-    ``<path>.replaced-<id>`` until the folder's owner removes it.
+    Returns whether the table was written.  The new version is written in full
+    before readers see it (``versions.read``), so a write that fails leaves the
+    old table as it was, and earlier results stay readable.
     """
     if not path or df.isEmpty():
         return False
-    replace_folder(df.sparkSession, path, df.write.parquet)
+    versions.replace(df.sparkSession, path, df.write.parquet)
     return True

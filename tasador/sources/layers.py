@@ -22,11 +22,11 @@ class LayerNames:
     table: str = "properties"
 
 
-def publish_view(df: DataFrame, namespace: str, name: str) -> str:
-    """Publish ``df`` as a session view named ``namespace__name``; returns the view name."""
-    view = f"{namespace}__{name}"
-    df.createOrReplaceTempView(view)
-    return view
+def publish_query(spark: SparkSession, query: str, namespace: str, name: str) -> str:
+    """Publish SQL text as the lasting view ``namespace.name``, which other sessions read too."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {query}")
+    return f"{namespace}.{name}"
 
 
 def table_location(spark: SparkSession, namespace: str, name: str) -> str:
@@ -34,23 +34,40 @@ def table_location(spark: SparkSession, namespace: str, name: str) -> str:
     return "/".join([spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), f"{namespace}.db", name])
 
 
-def publish_table(spark: SparkSession, df: DataFrame, namespace: str, name: str, location: str | None = None) -> str:
-    """Fully replace the table ``namespace.name`` with ``df`` (Parquet at an explicit location).
+def write_version(spark: SparkSession, df: DataFrame, namespace: str, name: str, location: str | None = None) -> str:
+    """Write ``df`` as a new version of ``namespace.name``, which nobody reads yet; returns its folder."""
+    path = f"{location or table_location(spark, namespace, name)}/version={uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
 
-    Each call writes a new folder below the table's location and registers
-    the table over it only then: a write that fails leaves the old table as
-    it was, and frames that were read from it stay readable.  Folders of
-    earlier versions stay until the warehouse's owner removes them.
+def point_table(spark: SparkSession, namespace: str, name: str, path: str) -> str:
+    """Let the table ``namespace.name`` read the version at ``path``.
+
+    A table with the same columns is moved in one step of the catalog, so
+    readers find it at every moment; only changed columns need a new table.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     qualified = f"{namespace}.{name}"
-    path = f"{location or table_location(spark, namespace, name)}/version={uuid.uuid4().hex}"
-    df.write.parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")  # the table is external: its files stay
-    spark.catalog.createTable(qualified, path=path, source="parquet")
+    if spark.catalog.tableExists(qualified) and spark.table(qualified).dtypes == spark.read.parquet(path).dtypes:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(qualified)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")  # the table is external: its files stay
+        spark.catalog.createTable(qualified, path=path, source="parquet")
     return qualified
 
 
+def publish_table(spark: SparkSession, df: DataFrame, namespace: str, name: str, location: str | None = None) -> str:
+    """Fully replace the table ``namespace.name`` with ``df`` (Parquet at an explicit location).
+
+    A write that fails leaves the old table as it was, and frames that were
+    read from it stay readable.  Folders of earlier versions stay until the
+    warehouse's owner removes them.
+    """
+    return point_table(spark, namespace, name, write_version(spark, df, namespace, name, location))
+
+
 def publish_mart_view(spark: SparkSession, source_table: str, namespace: str, name: str) -> str:
     """Expose every column of ``source_table`` under the public mart name, as a view."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")

@@ -111,6 +111,19 @@ def kept_pages(pages: DataFrame) -> DataFrame:
     return ranked.join(keep, ["run_id", "page_num"], "left_semi")
 
 
+def latest_answers(pages: DataFrame) -> DataFrame:
+    """Of each search location's page, the response fetched last (ties: greatest page_id), as one run per location.
+
+    Lets landed pages answer a new search.  A body that is no JSON object
+    counts as a failure, as it does when it comes from the API.
+    """
+    tie = [F.desc(c) for c in ("fetched_at", "page_id") if c in pages.columns]
+    newest = Window.partitionBy("search_location_id", "page_num").orderBy(*tie)
+    answers = pages.withColumn("_newest", F.row_number().over(newest)).where("_newest = 1").drop("_newest", "run_id")
+    is_object = F.coalesce(F.json_object_keys("body").isNotNull(), F.lit(False))
+    return answers.withColumn("http_status", F.when((F.col("http_status") != 200) | is_object, F.col("http_status"))).withColumn("run_id", F.col("search_location_id"))
+
+
 def page_row_counts(pages: DataFrame) -> DataFrame:
     """Listings per fetched page, run totals and distinct fields per run."""
     ok = with_parsed_body(ok_pages(pages))

@@ -9,9 +9,12 @@ fresh folder and returns the resulting table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from tasador.functions.columns import hours_between, nan_to_null, utc_date
 from tasador.sources import pages as P
@@ -133,8 +136,9 @@ def daily_municipality_updates(rows: DataFrame, max_late_days: int = 14) -> Data
             F.count(F.lit(1)).alias("rows"),
             F.sum(valid_price).alias("price_sum"),
             F.count(valid_price).alias("price_n"),
+            F.max("loaded_at").alias("last_loaded_at"),
         )
-        .select("municipality", utc_date(F.col("_day.start")).alias("day"), "propertyCode", "rows", "price_sum", "price_n")
+        .select("municipality", utc_date(F.col("_day.start")).alias("day"), "propertyCode", "rows", "price_sum", "price_n", "last_loaded_at")
     )
 
 
@@ -147,26 +151,76 @@ def daily_municipality_stats(per_code: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_municipality_stats(
-    rows_stream: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Start the daily per-municipality statistics stream into ``table``."""
+_NEVER = dt.date(1000, 1, 1)
+
+
+class ClosedDays:
+    """Daily statistics that are written once, when a day can no longer change.
+
+    A day closes when rows landed more than ``max_late_days`` after its end:
+    any later row of that day would not be counted.  Each micro-batch writes
+    the days that it closes into a folder of its own, with the last day closed
+    so far; a batch that runs again writes the same folder.  ``open_days`` holds
+    the running figures of the days still open.
+    """
+
+    def __init__(self, path: str, open_days: KeyedTable, max_late_days: int = 14):
+        self.path, self.open_days, self.max_late_days = path, open_days, max_late_days
+
+    def _closed_before(self, spark: SparkSession, batch_id: int) -> dt.date:
+        try:
+            marks = spark.read.schema("upto date, _batch long").json(f"{self.path}/marks").where(F.col("_batch") < batch_id)
+        except AnalysisException:
+            return _NEVER
+        return marks.agg(F.max("upto")).first()[0] or _NEVER
+
+    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a micro-batch of running figures and write the days that it closes."""
+        self.open_days.upsert(batch, batch_id)
+        written = batch.sparkSession.read.parquet(f"{self.open_days.path}/changes/_batch={batch_id}")  # the batch itself would run again
+        newest = written.agg(F.date_sub(utc_date(F.max("last_loaded_at") - F.expr("INTERVAL 1 MICROSECOND")), self.max_late_days + 1)).first()[0]
+        if newest is not None:
+            self.close(batch.sparkSession, newest, batch_id)
+
+    def close(self, spark: SparkSession, upto: dt.date, batch_id: int) -> None:
+        """Write the days after the last closed one, up to ``upto``."""
+        after = self._closed_before(spark, batch_id)
+        if upto <= after:
+            return
+        figures = self.open_days.read(spark)
+        if figures is not None:
+            due = figures.where((F.col("day") > F.lit(after)) & (F.col("day") <= F.lit(upto)))
+            daily_municipality_stats(due).write.mode("overwrite").parquet(f"{self.path}/days/_batch={batch_id}")
+        spark.createDataFrame([(upto,)], "upto date").write.mode("overwrite").json(f"{self.path}/marks/_batch={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All closed days: municipality, day, rows, codes and avg_price."""
+        try:
+            return spark.read.parquet(f"{self.path}/days").drop("_batch")
+        except AnalysisException:  # none yet
+            return spark.createDataFrame([], "municipality string, day date, rows long, codes long, avg_price double")
+
+
+#: Number of the closing write at the end of a finite input, after all micro-batches.
+_AT_THE_END = 1 << 62
+
+
+def start_daily_municipality_stats(rows_stream: DataFrame, days: ClosedDays, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the daily per-municipality statistics stream; closed days appear in ``days``."""
     return _trigger(
-        daily_municipality_updates(rows_stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id)),
+        daily_municipality_updates(rows_stream, days.max_late_days).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(days.on_batch),
         available_now,
     ).start()
 
 
 def stream_daily_municipality_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain the raw rows as a stream; return the daily municipality statistics."""
+    """Drain the raw rows as a stream; return each day's statistics, written once when the day closed."""
     folder = job_folder(spark, "stream_daily_municipality_stats")
     rows = stream_parquet(spark, table_path(tables_dir, "listing_extract"))
-    table = KeyedTable(f"{folder}/table", ["municipality", "day", "propertyCode"])
-    run_to_end(start_daily_municipality_stats(rows, table, f"{folder}/checkpoint"))
-    return daily_municipality_stats(table.read(spark))
+    days = ClosedDays(f"{folder}/closed", KeyedTable(f"{folder}/open", ["municipality", "day", "propertyCode"]))
+    run_to_end(start_daily_municipality_stats(rows, days, f"{folder}/checkpoint"))
+    days.close(spark, dt.date.max, _AT_THE_END)  # the table has ended, so nothing can change any more
+    return days.read(spark)
 
 
 # Run completeness -----------------------------------------------------------

@@ -16,6 +16,7 @@ CASES = [
     (E.payload_schema_drift, Q.KEY_PRESENCE),
     (E.resume_extraction, Q.MISSING_PAGES),
     (E.extract_listings, Q.EXTRACTED_LISTINGS),
+    (E.live_extraction, Q.LIVE_LISTINGS),
 ]
 
 

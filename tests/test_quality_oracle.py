@@ -31,9 +31,7 @@ def test_matches_reference(spark, job, sql, tables, request):
 
 
 def test_full_refresh_marks_failed_run_and_is_repeatable(spark, sf0001, workdir):
-    from tasador.sources.tables import listing_extract
-
-    raw = listing_extract(spark, sf0001)
+    raw = f"{sf0001}/listing_extract.parquet"
     first = RF.full_refresh_run(spark, raw, status_dir=workdir).collect()
     staging_1 = sorted(spark.table("listings_staging.properties").collect())
     second = RF.full_refresh_run(spark, raw, status_dir=workdir).collect()

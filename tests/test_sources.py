@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
+from tasador.operators import clean
 from tasador.plans import extraction as E
-from tasador.sources import api, files, layers, pages
+from tasador.plans import refresh
+from tasador.sources import api, files, layers, pages, versions
 from tasador.sources.tables import listing_extract, listing_pages
 
 
@@ -28,7 +32,7 @@ def _write_pages(folder: str, location: str, sizes: list[int], total: int | None
 
 
 def _listings(spark, folder, locations):
-    fetched = api.read_search_pages(spark, folder, locations, run_id=7, pause_seconds=0, pages_per_partition=2)
+    fetched = api.read_search_pages(spark, folder, locations, run_id=7, pause_seconds=0, readers=2)
     names = spark.createDataFrame([(x["location_id"], x["location_name"]) for x in locations], "search_location_id string, origin_location_name string")
     return E.extracted_listings(fetched, names)
 
@@ -87,9 +91,12 @@ def test_load_overwrite_replaces_and_skips_empty(spark, sf0001, workdir):
     path = os.path.join(workdir, "raw")
     assert files.load_overwrite(raw.limit(5), path)
     assert files.load_overwrite(raw, path)
-    assert spark.read.parquet(path).exceptAll(raw).count() == 0 and spark.read.parquet(path).count() == raw.count()
+    landed = versions.read(spark, path)
+    assert landed.exceptAll(raw).count() == 0 and landed.count() == raw.count()
     assert not files.load_overwrite(raw.where("false"), path)
-    assert spark.read.parquet(path).count() == raw.count()
+    assert versions.read(spark, path).count() == raw.count()
+    files.load_overwrite(raw.limit(2), path)
+    assert landed.count() == raw.count() and versions.read(spark, path).count() == 2  # earlier results stay readable
 
 
 def test_failed_write_keeps_the_old_table(spark, sf0001, workdir):
@@ -99,7 +106,19 @@ def test_failed_write_keeps_the_old_table(spark, sf0001, workdir):
     broken = raw.withColumn("price", F.when(F.col("page_num") > 1, F.raise_error(F.lit("source failed"))).otherwise(F.col("price")))
     with pytest.raises(Exception, match="source failed"):
         files.load_overwrite(broken, path)
-    assert spark.read.parquet(path).count() == raw.count()
+    assert versions.read(spark, path).count() == raw.count()
+
+
+def test_commits_never_replace_each_other(spark, workdir, monkeypatch):
+    assert versions.read(spark, workdir) is None
+    for version in "abc":
+        versions.commit(spark, workdir, version)
+    assert versions.committed(spark, workdir) == "c"
+    monkeypatch.setattr(versions, "_pointers", lambda *_: ["000000000001"])  # a writer that missed the later commits
+    with pytest.raises(Exception, match="AlreadyExists"):
+        versions.commit(spark, workdir, "late")
+    monkeypatch.undo()
+    assert versions.committed(spark, workdir) == "c"
 
 
 def test_published_table_keeps_earlier_frames_readable(spark, sf0001):
@@ -167,3 +186,51 @@ def test_restart_fetches_only_missing_pages(spark, workdir):
     assert missing == {"R": [2, 4]}
     refetched = api.read_search_pages(spark, workdir, locations, run_id=2, pause_seconds=0, only_pages=missing).collect()
     assert sorted(r.page_num for r in refetched) == [2, 4]
+
+
+def test_readers_share_one_request_schedule(workdir, monkeypatch):
+    for location in "ABCDE":
+        _write_pages(workdir, location, [3, 3, 1], total=3)
+    asked, fetch = [], api._fetch
+    monkeypatch.setattr(api, "_fetch", lambda endpoint, location, name, page, *rest: (asked.append((time.time(), location, page)), fetch(endpoint, location, name, page, *rest))[1])
+    options = {"endpoint": workdir, "locations": json.dumps([{"location_id": x, "location_name": x} for x in "ABCDE"]), "pause_seconds": "0.1", "readers": "3"}
+    reader = api.ListingSearchReader(options)
+    parts = reader.partitions()
+    with ThreadPoolExecutor(len(parts)) as pool:
+        rows = list(pool.map(lambda part: list(reader.read(part)), parts))
+    assert len(parts) == 3 and sum(map(len, rows)) == 15
+    assert sorted(a[1:] for a in asked) == [(x, page) for x in "ABCDE" for page in (1, 2, 3)]  # each page once
+    times = sorted(a[0] for a in asked)
+    assert min(b - a for a, b in zip(times, times[1:])) > 0.06  # a pause of 0.1 s, less what the machine delays
+
+
+def test_live_extraction_through_the_source(spark, sf0001, workdir):
+    active = [r.location_id for r in spark.read.parquet(f"{sf0001}/search_areas.parquet").where("is_active").collect()]
+    saved, table, snapshots = (os.path.join(workdir, x) for x in ("saved", "table", "snapshots"))
+    for n, location in enumerate(active[:3]):
+        _write_pages(saved, location, [40, 2 + n], total=2)
+    when = dt.datetime(2026, 3, 1, 6)
+    found = E.live_extraction(spark, sf0001, saved, table, snapshots, when, pause_seconds=0.01)
+    assert found.count() == 129 and versions.read(spark, table).exceptAll(found).isEmpty()
+    assert {"20260301_060000", "20260301_060000_page_rows"} <= set(os.listdir(snapshots))
+    os.makedirs(os.path.join(workdir, "nothing"))
+    assert E.live_extraction(spark, sf0001, os.path.join(workdir, "nothing"), table, snapshots, when, pause_seconds=0.01).isEmpty()
+    assert versions.read(spark, table).count() == 129
+
+
+def test_layers_last_and_switch_together(spark, sf0001):
+    raw_path = f"{sf0001}/listing_extract.parquet"
+    names = layers.LayerNames("last_base", "last_staging", "last_enriched", "last_mart")
+    assert refresh.current_release(spark, names) == {}
+    published = refresh.publish_layers(spark, raw_path, names)
+    earlier = refresh.current_release(spark, names)
+    other = spark.newSession()
+    base = clean.build_base(spark.read.parquet(raw_path))
+    seen = other.table(published.base)
+    assert seen.columns == base.columns and seen.count() == base.count()
+    content = [F.xxhash64(*base.columns).alias("content")]
+    assert spark.table(published.base).select(content).exceptAll(base.select(content)).isEmpty()
+    refresh.publish_layers(spark, raw_path, names, run_ts=dt.datetime(2026, 7, 9))
+    now = refresh.current_release(spark, names)
+    assert {r[0] for df in now.values() for r in df.select("processed_at").distinct().collect()} == {dt.datetime(2026, 7, 9)}
+    assert earlier["enriched"].count() == now["enriched"].count() == other.table(published.mart).count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -76,6 +77,25 @@ def test_current_listings_late_rows_never_overwrite_newer(spark, odd, workdir):
     assert_same(table.read(spark), duck(odd, Q.CURRENT_STATE))
 
 
+def test_days_are_written_once_when_they_close(spark, odd, workdir):
+    parts = _land_in_parts(spark, os.path.join(odd, "listing_extract.parquet"), f"{workdir}/parts", 4, "loaded_at")
+    landing, seen = f"{workdir}/landing", {}
+    os.makedirs(landing)
+    days = J.ClosedDays(f"{workdir}/closed", KeyedTable(f"{workdir}/open", ["municipality", "day", "propertyCode"], compact_every=2))
+    schema = spark.read.parquet(parts[0]).schema
+    for i, p in enumerate(parts):
+        _copy_into(spark, p, landing, f"batch{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        J.start_daily_municipality_stats(stream, days, f"{workdir}/ck").awaitTermination()
+        closed = {(r.municipality, r.day): r for r in days.read(spark).collect()}
+        newest = spark.read.parquet(p).agg(F.max("loaded_at")).first()[0]
+        assert len(closed) == days.read(spark).count() > len(seen) and seen.items() <= closed.items()
+        assert max(day for _, day in closed) < (newest - dt.timedelta(days=14)).date()
+        seen = closed
+    days.close(spark, dt.date.max, 1 << 40)
+    assert_same(days.read(spark), duck(odd, Q.DAILY_MUNICIPALITY_STATS))
+
+
 def test_stream_source_reads_single_file(spark, sf0001):
     df = stream_parquet(spark, os.path.join(sf0001, "search_areas.parquet"))
     assert df.isStreaming
