@@ -1,6 +1,9 @@
 """Command line: run one job over a folder of landed tables.
 
-    python -m tasador JOB TABLES_DIR [--out FOLDER] [--show N]
+    python -m tasador JOB TABLES_DIR [--out FOLDER] [--show N] [--set NAME=TEXT ...]
+
+``--set`` passes a text parameter to the job, such as the ``endpoint`` that
+``live_extraction`` searches.
 
 With ``--out`` the result is written as Parquet; otherwise the first
 rows are printed.  When the result lists data checks and one of them
@@ -24,6 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=TEXT")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -33,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.tables_dir:
         parser.error("unknown job or missing tables folder")
     spark = build_session(f"tasador-{args.job}", master=args.master)
-    result = JOBS[args.job](spark, args.tables_dir)
+    result = JOBS[args.job](spark, args.tables_dir, **dict(given.split("=", 1) for given in args.set))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
