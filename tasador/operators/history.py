@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasador.functions.columns import nan_to_null, round_half_up, utc_date, utc_week_start
+from tasador.functions.columns import MICROS_PER_DAY, nan_to_null, round_half_up, utc_date, utc_week_start
 from tasador.operators.clean import tie_break, latest_per_key
 
 
@@ -41,7 +41,9 @@ def appearances(raw: DataFrame, columns: tuple[str, ...] = _NEEDED) -> DataFrame
 
 def day_snapshot(raw: DataFrame, day: Column) -> DataFrame:
     """Listings of one UTC extraction day: one row per non-NULL code, highest on the pages."""
-    rows = raw.select(*_NEEDED).where(F.col("propertyCode").isNotNull() & (utc_date("extracted_at") == day))
+    start = F.timestamp_micros(F.unix_date(day).cast("long") * MICROS_PER_DAY)  # a range of times, so the scan can skip other days
+    of_day = (F.col("extracted_at") >= start) & (F.col("extracted_at") < start + F.expr("INTERVAL 24 HOURS"))
+    rows = raw.select(*_NEEDED).where(F.col("propertyCode").isNotNull() & of_day)
     first = latest_per_key(rows, "propertyCode", order=_page_order(rows))
     return first.select("propertyCode", nan_to_null("price").alias("price"))
 
