@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,22 +24,21 @@ from pyspark.sql import functions as F
 
 from tasador.llm.page_samples import sample_page
 
-_IN_TAG = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
-#: A comment, a declaration, a raw-text element as a whole (only its own end tag is markup in it), or a tag.
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<[!?][^>]*>"
-    rf"|<((?i:script|style|title|noscript|iframe|textarea|noembed|noframes))(?=[\s/>]){_IN_TAG}(?<!/)>(?:[^<]++|<(?!/(?i:\1)[\s/>]))*+(?:<[^>]*>)?"
-    rf"|<(/?)([a-zA-Z][^\s/>]*)({_IN_TAG})>",
-    re.S,
-)
-_ATTRIBUTES = re.compile(r"""\b(class|id|role|data-keep)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Name and value of an attribute.  A quote inside a name or an unquoted value is an ordinary character.
+_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]++))?+"""
+_ATTRIBUTES = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(?!["'])([^\s>]++)))?+""")
+#: A slash, a name, attributes and a slash before the end.  Nothing in it is tried twice, so the time follows the length.
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)((?:\s++|/(?!>)|{_ATTRIBUTE})*+)(/?)>")
+_COMMENT_END = re.compile(r"--!?>")
+#: Only their own end tag is markup in these.
+_RAW = {t: re.compile(rf"</{t}(?=[\s/>])", re.I) for t in "script style title noscript iframe textarea noembed noframes".split()}
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SILENT = frozenset("template svg".split())
 #: No elements of their own.  All that a head may hold is void, raw text or silent, so what else follows is the body's.
-_IGNORED = _VOID | frozenset("html head script style title noscript iframe textarea noembed noframes".split())
+_IGNORED = _VOID | _RAW.keys() | {"html", "head"}
 _INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var".split())
 #: An opening tag ends an open element of the same group, as their end tags may be left out.
-_SIBLING_TAGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_SIBLING_TAGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 #: Words in class, id and role that tell what a part of a page is for.
@@ -63,63 +63,94 @@ _WORDS = {w: i for i, ws in enumerate(WORD_GROUPS.values()) for w in ws.split()}
 _TAGS = {t: i for i, ts in enumerate(TAG_GROUPS.values()) for t in ts.split()}
 
 
-@dataclass
+@dataclass(slots=True)
 class Element:
     tag: str
     parent: int
     depth: int
     words: list[int]
     keep: bool  # only on labelled pages
-    texts: list[int] = field(default_factory=list)
 
 
-def parse(source: str) -> tuple[list[Element], list[tuple[int, str]]]:
+def _markup(source: str) -> Iterator[tuple[int, int, re.Match | None]]:
+    """Start, end and match of each tag; comments and declarations have no match.
+
+    One pass that never goes back, by the rules of the HTML standard: a tag,
+    comment or raw text that does not end takes the rest of the page.
+    """
+    at, size = source.find("<"), len(source)
+    while at >= 0:
+        tag, end = _TAG.match(source, at), -1
+        following = source[at + 1 : at + 2]
+        if tag:
+            end = tag.end()
+            yield at, end, tag
+            raw = not tag[1] and _RAW.get(tag[2].lower())
+            if raw:
+                close = raw.search(source, end)
+                start, end = end, close.start() if close else size
+                yield start, end, None
+        elif following in ("!", "?", "/") or following.isascii() and following.isalpha():
+            if source.startswith("<!--", at):
+                close = _COMMENT_END.search(source, at + 2)  # <!--> is a whole comment
+                end = close.end() if close else size
+            elif following in ("!", "?") or not source[at + 2 : at + 3].isalpha():
+                end = source.find(">", at) + 1 or size
+            else:
+                end = size
+            yield at, end, None
+        at = source.find("<", max(end, at + 1))
+
+
+def parse(source: str) -> tuple[list[Element], list[tuple[int, str | None]]]:
     """The elements in page order, and the texts with the element that holds each; None as text marks a break."""
     elements, stack, texts = [Element("html", -1, 0, [], True)], [0], []
+    blocks, open_tags = [0], Counter()  # places in the stack of all but inline elements; open elements by tag
     at, silent, nested = 0, "", 0
-    for m in _MARKUP.finditer(source):
-        closing, tag = m[2], (m[3] or "").lower()
+
+    def close(place: int) -> None:
+        open_tags.subtract(elements[i].tag for i in stack[place:])
+        del stack[place:]
+        while blocks[-1] >= place:
+            blocks.pop()
+
+    for start, end, m in _markup(source):
+        tag = m[2].lower() if m else ""
         if silent:
-            if tag == silent and not m[4].endswith("/"):
-                nested += -1 if closing else 1
+            if tag == silent and not m[4]:
+                nested += -1 if m[1] else 1
                 if not nested:
-                    silent, at = "", m.end()
+                    silent, at = "", end
             continue
-        if m.start() > at:
-            texts.append((stack[-1], source[at : m.start()]))
-        at = m.end()
-        if not tag and not m[1]:
+        if start > at:
+            texts.append((stack[-1], source[at:start]))
+        at = end
+        if not m:
             continue
         if tag not in _INLINE:
             texts.append((stack[-1], None))
         if m[1]:
-            continue
-        if closing:
-            for i in range(len(stack) - 1, 0, -1):
-                if elements[stack[i]].tag == tag:
-                    del stack[i:]
-                    break
+            if open_tags[tag] > 0:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag == tag))
         elif tag in _SILENT:
-            silent, nested = "" if m[4].endswith("/") else tag, 1
+            silent, nested = "" if m[4] else tag, 1
         elif tag not in _IGNORED:
-            ends = _SIBLING_TAGS.get(tag, set()) | ({"p"} if tag in _CLOSES_P else set())
-            for i in range(len(stack) - 1, 0, -1) if ends else ():
-                name = elements[stack[i]].tag
-                if name in ends:
-                    del stack[i:]
-                    break
-                if name not in _INLINE:
-                    break
+            ended = _SIBLING_TAGS.get(tag) or ({"p"} if tag in _CLOSES_P else ())
+            while elements[stack[blocks[-1]]].tag in ended:
+                close(blocks[-1])
             parent = elements[stack[-1]]
             words, keep = [], parent.keep
-            for name, *values in _ATTRIBUTES.findall(m[4]) if "=" in m[4] else ():
-                value = "".join(values).lower()
-                if name.lower() == "data-keep":
+            for name, *values in _ATTRIBUTES.findall(m[3]) if "=" in m[3] else ():
+                name, value = name.lower(), "".join(values).lower()
+                if name == "data-keep":
                     keep = value == "1"
-                else:
+                elif name in ("class", "id", "role"):
                     words += [_WORDS[w] for w in re.findall(r"[a-z]+", value) if w in _WORDS]
             elements.append(Element(tag, stack[-1], parent.depth + 1, words, keep))
+            if tag not in _INLINE:
+                blocks.append(len(stack))
             stack.append(len(elements) - 1)
+            open_tags[tag] += 1
     if not silent and at < len(source):
         texts.append((stack[-1], source[at:]))
     return elements, texts
@@ -178,7 +209,9 @@ class Trees:
     weight: np.ndarray
     depth: int
 
-    def log_odds(self, rows: np.ndarray) -> np.ndarray:
+    def log_odds(self, rows: np.ndarray, at_once: int = 20_000) -> np.ndarray:
+        if len(rows) > at_once:  # bounds the memory for pages of very many elements
+            return np.concatenate([self.log_odds(rows[i : i + at_once]) for i in range(0, len(rows), at_once)])
         tree = np.arange(len(self.weight))[:, None]
         at = np.zeros((len(self.weight), len(rows)), dtype=np.int64)
         line = np.arange(len(rows))[None, :]
