@@ -30,9 +30,31 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 _SIZE = 128  # characters are known by their ASCII codes
 _PRIOR = 16.0  # pairs that a character's own frequency counts for
 _FALSE_ALARMS = 1e-4  # share of ordinary strings that may pass for random ones
+_CHUNK = 256
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _in_chunks(items: Column, advance: Callable[[Column, Column], Column], use: Callable[[Column, Column], Column]) -> Column:
+    """``use(chunk, at)`` for each chunk of ``items``, where ``at`` is 0 advanced over all chunks before it.
+
+    An array that grows item by item is copied at each step.  With chunks the
+    copies stay short, so the time follows the number of items.
+    """
+
+    def walk(chunks: Column) -> Column:
+        before = F.slice(chunks, 1, F.size(chunks) - 1)
+        starts = F.aggregate(before, F.array(F.lit(0)), lambda known, c: F.concat(known, F.array(advance(F.element_at(known, -1), c).cast("int"))))
+        return F.transform(F.arrays_zip(chunks.alias("items"), starts.alias("at")), lambda c: use(c["items"], c["at"]))
+
+    firsts = lambda every: F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(_CHUNK))
+    return _bound(items, lambda every: _bound(F.transform(firsts(every), lambda i: F.slice(every, i, _CHUNK)), walk))
+
+
 def _found(text: Column, kind: str, pattern: str, group: int, fits: Callable[[Column], Column], rank: int) -> Column:
     """Spans of the leftmost non-overlapping matches whose ``group`` fits, in code points."""
     expression = F.lit(pattern)
@@ -40,18 +62,31 @@ def _found(text: Column, kind: str, pattern: str, group: int, fits: Callable[[Co
     counted = F.regexp_extract_all(text, expression, F.lit(group)) if group else matches
     # What stands between the matches gives their places.
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"), counted.alias("value"))
+    none = F.array().cast(_SPAN)
+
+    def after(at: Column, piece: Column) -> Column:
+        return at + F.length(piece["gap"]) + F.coalesce(F.length(piece["match"]), F.lit(0))
 
     def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = (start + F.coalesce(F.length(piece["match"]), F.lit(0))).cast("int")
-        span = F.struct(start.cast("int").alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(fits(piece["value"]), F.concat(state["spans"], F.array(span).cast(_SPAN))).otherwise(state["spans"]).alias("spans"))
+        start, end = state["at"] + F.length(piece["gap"]), after(state["at"], piece)
+        span = F.struct(start.cast("int").alias("start"), F.lit(rank).alias("rank"), end.cast("int").alias("end"), F.lit(kind).alias("kind"), piece["value"].alias("value"))
+        return F.struct(end.cast("int").alias("at"), F.when(fits(piece["value"]), F.concat(state["spans"], F.array(span).cast(_SPAN))).otherwise(state["spans"]).alias("spans"))
 
-    none = F.array().cast(_SPAN)
-    walked = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+    def spans(chunk: Column, at: Column) -> Column:
+        return F.aggregate(chunk, F.struct(at.alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+
+    walked = F.flatten(_in_chunks(pieces, lambda at, chunk: F.aggregate(chunk, at, lambda a, p: after(a, p).cast("int")), spans))
     return F.when(text.rlike(pattern), walked).otherwise(none)
 
 
+def _apart(spans: Column, others: Column) -> Column:
+    """The ``spans`` that overlap none of the ``others``, which are sorted by start."""
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    reach = lambda chunk: F.aggregate(chunk, F.lit(0), lambda end, s: F.greatest(end, s["end"]))
+    ranges = _in_chunks(others, lambda at, _: at, lambda chunk, _: F.struct(F.get(chunk, F.lit(0))["start"].alias("start"), reach(chunk).alias("end"), chunk.alias("spans")))
+    return _bound(ranges, lambda known: F.filter(spans, lambda s: ~F.exists(known, lambda r: F.when(overlap(r, s), F.exists(r["spans"], lambda o: overlap(o, s))).otherwise(False))))
+
+
 def base_spans(text: Column) -> Column:
     """Array of (start, rank, end, kind, value) of the fixed patterns' matches, by start."""
     text = F.coalesce(text, F.lit(""))
@@ -149,8 +184,7 @@ def scan(documents: DataFrame, models: DataFrame, threshold: float = 0.5) -> Dat
         return ratio > F.greatest(model["least"], threshold * (F.length(value) - 1))
 
     base = F.col("_base")
-    apart = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    random = F.filter(_found(text, RANDOM, CANDIDATE, 0, is_random, len(BASE_PATTERNS)), apart)
+    random = _apart(_found(text, RANDOM, CANDIDATE, 0, is_random, len(BASE_PATTERNS)), base)
     kept = [c for c in documents.columns if c != "secrets"]
     return documents.withColumn("_base", base_spans(text)).withColumn("_model", models.select(F.struct("ratios", "least")).scalar()).select(*kept, F.array_sort(F.concat(base, random)).alias("secrets"))
 
@@ -163,12 +197,23 @@ def span_list(spans: Column) -> Column:
 def redact(scanned: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """Put ``mark`` in place of every secret in ``text`` and drop the column ``secrets``; n_chars, if there, follows."""
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        new = F.when(span["start"] >= state["at"], F.concat(state["text"], gap, F.lit(mark))).otherwise(state["text"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), new.alias("text"))
+    last = lambda at, chunk: F.aggregate(chunk, at, lambda end, s: F.greatest(end, s["end"]))
+
+    def cleaned(chunk: Column, first: Column) -> Column:
+        """The text from ``first`` to the end of the chunk's last span."""
+
+        def walk(part: Column) -> Column:
+            def step(state: Column, span: Column) -> Column:
+                gap = F.substring(part, state["at"] - first + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+                new = F.when(span["start"] >= state["at"], F.concat(state["text"], gap, F.lit(mark))).otherwise(state["text"])
+                return F.struct(F.greatest(state["at"], span["end"]).alias("at"), new.alias("text"))
+
+            return F.aggregate(chunk, F.struct(first.alias("at"), F.lit("").alias("text")), step, lambda s: s["text"])
+
+        return _bound(F.substring(F.col("text"), first + 1, last(first, chunk) - first), walk)
 
-    clean = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    rest = F.substring(F.col("text"), last(F.lit(0), F.col("secrets")) + 1, F.length("text"))
+    clean = F.concat(F.array_join(_in_chunks(F.col("secrets"), last, cleaned), ""), rest)
     changed = scanned.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text")))
     if "n_chars" in changed.columns:
         length = F.length("text").cast(scanned.schema["n_chars"].dataType)
