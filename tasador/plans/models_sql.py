@@ -4,8 +4,8 @@ from __future__ import annotations
 
 NEAREST_COMPARABLES = """WITH latest AS (
   SELECT propertyCode AS code, operation, propertyType AS kind, status,
-         nullif(price, 'NaN'::DOUBLE) AS price, nullif(size, 'NaN'::DOUBLE) AS size,
-         nullif(latitude, 'NaN'::DOUBLE) AS lat, nullif(longitude, 'NaN'::DOUBLE) AS lng
+         CASE WHEN isnan(price) THEN NULL ELSE price END AS price, CASE WHEN isnan(size) THEN NULL ELSE size END AS size,
+         CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS lat, CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS lng
   FROM listing_extract WHERE propertyCode IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY propertyCode ORDER BY extracted_at DESC, page_num, item_index) = 1
 ),
