@@ -1,16 +1,18 @@
 """The nearest comparable listings of every listing, exactly and without comparing all pairs.
 
-Listings lie in a tree of cells over latitude, longitude and size.  The search
-goes down the tree for all listings at once: at each level a listing keeps the
-cells that may still hold one of its nearest comparables.  Cells full of
-comparables bound how far the others may be, so in a crowded development a
-listing opens a few small cells, and one outside it only those at its edge.
+Listings lie in blocks of at most 256 neighbours of about the same size, small
+where listings are dense and wide where they are sparse.  A listing's own block
+bounds how far its nearest comparables may be.  It then visits only the blocks
+within that reach: mostly its own and one or two beside it, however dense the
+listings are.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,87 +20,90 @@ from tasador.functions.columns import round_half_up
 from tasador.session import materialize
 
 EARTH_RADIUS_M = 6_371_000.0
-#: The smallest cells: degrees, and the logarithm of the size.  Each level has cells 8 times as long and wide, and 4 times as deep.
-_SIDE, _DEPTH, _LEVELS = 0.00002, 0.01, 3
+_BLOCK_BITS = 8  # blocks hold 2 ** 8 places
+_BAND = 0.4  # listings of one block differ in the logarithm of their size by at most this
+#: Sides, in degrees, of the grids that lead to the blocks around a place; each place uses the finest that suits its reach.
+_SIDES = (0.0002, 0.002, 0.02)
 _GROUP = ["operation", "property_type"]
-_CELL = ["x", "y", "z"]
+_PLACE = ["place", *_GROUP, "latitude", "longitude", "size"]
 _ROUNDING_M = 0.1  # distances are compared after rounding
 
 
-def _arc(north: Column, east: Column, cosines: Column) -> Column:
-    """Great-circle distance for differences in degrees; ``cosines`` is the product of both latitudes' cosines."""
-    half = lambda degrees: F.sin(F.radians(degrees) / 2)
-    chord = half(north) * half(north) + cosines * half(east) * half(east)
-    return 2 * EARTH_RADIUS_M * F.asin(F.least(F.sqrt(chord), F.lit(1.0)))
-
-
 def distance_m(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
     """Great-circle distance in metres, rounded to one decimal."""
-    return round_half_up(_arc(lat1 - lat2, lng1 - lng2, F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))), 1)
+    half = lambda degrees: F.sin(F.radians(degrees) / 2)
+    north, east = half(lat1 - lat2), half(lng1 - lng2)
+    chord = north * north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east * east
+    return round_half_up(2 * EARTH_RADIUS_M * F.asin(F.least(F.sqrt(chord), F.lit(1.0))), 1)
 
 
 def _is_similar(size: Column, own: Column) -> Column:
     return F.abs(size - own) * 5 <= own
 
 
-def _upper() -> list[Column]:
-    """The cell one level up."""
-    return [F.shiftright("x", 3).alias("x"), F.shiftright("y", 3).alias("y"), F.shiftright("z", 2).alias("z")]
-
-
-def _summary(listings: Column, low: str = "", high: str = "") -> list[Column]:
-    sides = [F.min(f"{low}{c}").alias(f"low_{c}") for c in ("latitude", "longitude", "size")]
-    return [F.sum(listings).alias("n"), *sides, *[F.max(f"{high}{c}").alias(f"high_{c}") for c in ("latitude", "longitude", "size")]]
-
-
 def _places(listings: DataFrame, count: int) -> DataFrame:
-    """One row per group, position and size, with its cell and its ``count`` smallest codes; no other code there can be an answer."""
+    """One row per group, position and size, with its ``count`` smallest codes; no other code there can be an answer."""
     place = [*_GROUP, "latitude", "longitude", "size"]
     rank = F.row_number().over(Window.partitionBy(*place).orderBy("property_code"))
     first = listings.withColumn("_rank", rank).where(F.col("_rank") <= count)
-    packed = first.groupBy(*place).agg(F.array_sort(F.collect_list(F.struct("property_code", (F.col("price") / F.col("size")).alias("price_m2")))).alias("codes"))
-    cell = [F.floor(F.col("latitude") / _SIDE).alias("x"), F.floor(F.col("longitude") / _SIDE).alias("y"), F.floor(F.log("size") / _DEPTH).alias("z")]
-    return packed.select("*", *cell, F.monotonically_increasing_id().alias("place"))
-
-
-def _first_cells(places: DataFrame, radius_m: float) -> DataFrame:
-    """Each place with the largest cells that reach into its surroundings."""
-    north = math.degrees((radius_m + 1) / EARTH_RADIUS_M)
-    east = north / F.greatest(F.cos(F.radians(F.abs("latitude") + north)), F.lit(0.001))
-    side, depth = _SIDE * 8**_LEVELS, _DEPTH * 4**_LEVELS
-    cells = lambda low, high, length: F.explode(F.sequence(F.floor(low / length), F.floor(high / length)))
-    own = places.select("place", *_GROUP, "latitude", "longitude", "size")
-    for name, low, high, length in (
-        ("x", F.col("latitude") - north, F.col("latitude") + north, side),
-        ("y", F.col("longitude") - east, F.col("longitude") + east, side),
-        ("z", F.log(F.col("size") * 0.79), F.log(F.col("size") * 1.21), depth),
-    ):
-        own = own.withColumn(name, cells(low, high, length))
-    return own
+    return first.groupBy(*place).agg(F.array_sort(F.collect_list(F.struct("property_code", (F.col("price") / F.col("size")).alias("price_m2")))).alias("codes"))
 
 
-def _opened(frontier: DataFrame, cells: DataFrame, count: int, radius_m: float) -> DataFrame:
-    """Replace each cell by those cells in it that may hold one of the place's ``count`` nearest."""
-    inner = frontier.join(cells.select(*_GROUP, *_CELL, "inner"), [*_GROUP, *_CELL]).drop(*_CELL).select("*", F.explode("inner").alias("c")).drop("inner")
+def _in_blocks(places: DataFrame) -> DataFrame:
+    """Number the places along a curve that keeps neighbours together; each run of 256 numbers is a block.
 
-    def gap(name: str) -> Column:
-        return F.greatest(F.col(f"c.low_{name}") - F.col(name), F.col(name) - F.col(f"c.high_{name}"), F.lit(0.0))
-
-    def span(name: str) -> Column:
-        return F.greatest(F.abs(F.col(f"c.low_{name}") - F.col(name)), F.abs(F.col(f"c.high_{name}") - F.col(name)))
+    Every partition's numbers start at a multiple of 256, so no block lies in two.
+    """
 
-    edges = [F.cos(F.radians(f"c.{side}_latitude")) for side in ("low", "high")]
-    own = F.cos(F.radians("latitude"))
-    widest = F.when((F.col("c.low_latitude") < 0) & (F.col("c.high_latitude") > 0), F.lit(1.0)).otherwise(F.greatest(*edges))
-    near, far = _arc(gap("latitude"), gap("longitude"), own * F.least(*edges)), _arc(span("latitude"), span("longitude"), own * widest)
-    size = F.col("size")
-    reached = inner.where(gap("size") * 5 <= size).withColumn("near", near).where(F.col("near") <= radius_m + _ROUNDING_M).withColumn("far", far)
-    sure = F.when(_is_similar(F.col("c.low_size"), size) & _is_similar(F.col("c.high_size"), size), F.col("c.n")).otherwise(0)
-    place = Window.partitionBy("place")
-    within = F.sum(sure).over(place.orderBy("far").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    bounded = reached.withColumn("within", within).withColumn("limit", F.min(F.when(F.col("within") >= count, F.col("far"))).over(place))
-    kept = bounded.where(F.col("limit").isNull() | (F.col("near") <= F.col("limit") + _ROUNDING_M))
-    return kept.select("place", *_GROUP, "latitude", "longitude", "size", *[F.col(f"c.{c}").alias(c) for c in _CELL])
+    def spread(degrees: str) -> Column:
+        """The coordinate's bits with a gap after each: its binary digits read in base 4."""
+        return F.conv(F.bin(F.floor(F.col(degrees) / 0.00001).bitwiseAND(2**26 - 1)), 4, 10).cast("long")
+
+    curve = [*_GROUP, "band", "curve"]
+    keyed = places.withColumn("band", F.floor(F.log("size") / _BAND)).withColumn("curve", spread("latitude") * 2 + spread("longitude"))
+    ordered = keyed.repartitionByRange(*curve).sortWithinPartitions(*curve).withColumn("place", F.monotonically_increasing_id())
+    return ordered.withColumn("block", F.shiftright("place", _BLOCK_BITS)).drop("curve")
+
+
+def _with_reach(places: DataFrame, count: int, radius_m: float) -> DataFrame:
+    """Add ``reach``: metres within which a place surely has its ``count`` nearest, judged by its own block, or the radius."""
+
+    def reach(block: pd.DataFrame) -> pd.DataFrame:
+        lat, lng, size = np.radians(block["latitude"].to_numpy()), np.radians(block["longitude"].to_numpy()), block["size"].to_numpy()
+        chord = sum((axis[:, None] - axis) ** 2 for axis in (np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)))
+        chord[~(np.abs(size - size[:, None]) * 5 <= size[:, None])] = 4.0
+        last = np.partition(chord, count - 1, axis=1)[:, count - 1] if len(block) >= count else np.full(len(block), 4.0)
+        metres = 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(np.sqrt(last) / 2, 1.0))
+        return block[_PLACE].assign(reach=np.fmin(metres, radius_m) + _ROUNDING_M)
+
+    schema = "place long, operation string, property_type string, latitude double, longitude double, size double, reach double"
+    return places.select(*_PLACE, "band", "block").groupBy(*_GROUP, "band", "block").applyInPandas(reach, schema)
+
+
+def _visits(places: DataFrame, reaching: DataFrame) -> DataFrame:
+    """Each place with the blocks, and the grid cells (``side``, ``x``, ``y``) in them, that its reach touches."""
+    sides = ("latitude", "longitude", "size")
+    extent = [f(c).alias(f"{name}_{c}") for c in sides for name, f in (("low", F.min), ("high", F.max))]
+    in_cells = places.withColumn("side", F.explode(F.array(*map(F.lit, _SIDES))))
+    in_cells = in_cells.select("*", *[F.floor(F.col(c) / F.col("side")).alias(name) for name, c in (("x", "latitude"), ("y", "longitude"))])
+    parts = in_cells.groupBy(*_GROUP, "side", "x", "y", "block").agg(*extent)
+
+    north = F.degrees((F.col("reach") + _ROUNDING_M) / EARTH_RADIUS_M)
+    east = F.col("north") / F.greatest(F.cos(F.radians(F.abs("latitude") + F.col("north"))), F.lit(0.001))
+    own = reaching.withColumn("north", north).withColumn("east", east)
+    fitting = F.coalesce(*[F.when(F.col("east") * 2 <= side, F.lit(side)) for side in _SIDES], F.lit(_SIDES[-1]))
+    own = own.withColumn("side", fitting)
+    for name, c, width in (("x", "latitude", "north"), ("y", "longitude", "east")):
+        low, high = [F.floor(edge / F.col("side")) for edge in (F.col(c) - F.col(width), F.col(c) + F.col(width))]
+        own = own.withColumn(name, F.explode(F.sequence(low, high)))
+    met = own.join(parts, [*_GROUP, "side", "x", "y"])
+    for c, low, high in (
+        ("latitude", F.col("latitude") - F.col("north"), F.col("latitude") + F.col("north")),
+        ("longitude", F.col("longitude") - F.col("east"), F.col("longitude") + F.col("east")),
+        ("size", F.col("size") * 0.79, F.col("size") * 1.21),
+    ):
+        met = met.where((F.col(f"low_{c}") <= high) & (F.col(f"high_{c}") >= low))
+    return met.select(*_PLACE, "reach", "north", "side", "x", "y", "block")
 
 
 def nearest_comparables(listings: DataFrame, count: int = 5, radius_m: float = 1000.0) -> DataFrame:
@@ -113,21 +118,15 @@ def nearest_comparables(listings: DataFrame, count: int = 5, radius_m: float = 1
     """
     known = materialize(listings.where("operation is not null and property_type is not null").select("property_code", *_GROUP, "latitude", "longitude", "size", "price"))
     wanted = count + 1  # a listing is its own nearest neighbour
-    places = materialize(_places(known, wanted))
-    below = places.groupBy(*_GROUP, *_CELL).agg(*_summary(F.size("codes")))
-    levels = []
-    for _ in range(_LEVELS):
-        summary = ["n", *[f"{side}_{c}" for side in ("low", "high") for c in ("latitude", "longitude", "size")]]
-        packed = below.select(*_GROUP, *_upper(), F.struct(*_CELL, *summary).alias("c"), *summary)
-        levels.append(materialize(packed.groupBy(*_GROUP, *_CELL).agg(F.collect_list("c").alias("inner"), *_summary(F.col("n"), "low_", "high_"))))
-        below = levels[-1]
-    frontier = _first_cells(places, radius_m)
-    for cells in reversed(levels):
-        frontier = _opened(frontier, cells, wanted, radius_m)
-    there = places.select(*_GROUP, *_CELL, *[F.col(c).alias(f"other_{c}") for c in ("latitude", "longitude", "size")], "codes")
-    met = frontier.join(there, [*_GROUP, *_CELL]).where(_is_similar(F.col("other_size"), F.col("size")))
+    places = materialize(_in_blocks(_places(known, wanted)))
+    visits = _visits(places, _with_reach(places, wanted, radius_m))
+    there = places.select(*_GROUP, "block", *[F.col(c).alias(f"other_{c}") for c in ("latitude", "longitude", "size")], "codes")
+    in_cell = (F.floor(F.col("other_latitude") / F.col("side")) == F.col("x")) & (F.floor(F.col("other_longitude") / F.col("side")) == F.col("y"))
+    close = F.abs(F.col("other_latitude") - F.col("latitude")) <= F.col("north")
+    met = visits.join(there, [*_GROUP, "block"]).where(close & _is_similar(F.col("other_size"), F.col("size")) & in_cell)
     away = distance_m(F.col("latitude"), F.col("longitude"), F.col("other_latitude"), F.col("other_longitude"))
-    found = met.select("place", away.alias("distance_m"), F.inline("codes")).where(F.col("distance_m") <= radius_m)
+    near = met.withColumn("distance_m", away).where((F.col("distance_m") <= F.col("reach")) & (F.col("distance_m") <= radius_m))
+    found = near.select("place", "distance_m", F.inline("codes"))
     rank = F.row_number().over(Window.partitionBy("place").orderBy("distance_m", "property_code"))
     nearest = found.withColumn("_rank", rank).where(F.col("_rank") <= wanted).groupBy("place").agg(
         F.array_sort(F.collect_list(F.struct("distance_m", F.col("property_code").alias("code"), "price_m2"))).alias("nearest")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tasador.operators import comparables
 from tasador.plans import models as M
 from tasador.plans import models_sql as Q
+from tasador.session import materialize
 from tasador.sources import versions
 from tests.compare import assert_same, duck
 
@@ -42,6 +43,18 @@ def test_nearest_comparables_in_a_crowded_place(spark):
     assert comparables.nearest_comparables(table.limit(0)).count() == 0
 
 
+def test_dense_listings_visit_few_blocks(spark):
+    """Each listing looks into a few blocks only, also when the same square kilometre holds four times as many."""
+    r = random.Random(5)
+    rows = [(f"{i:05}", "sale", "flat", 40.4 + r.random() * 0.009, -3.7 + r.random() * 0.012, float(r.choice((60, 66, 70, 90))), 1000.0) for i in range(12_000)]
+    for n in (3_000, 12_000):
+        table = spark.createDataFrame(rows[:n], "property_code string, operation string, property_type string, latitude double, longitude double, size double, price double")
+        places = materialize(comparables._in_blocks(comparables._places(table, 6)))
+        assert places.groupBy("block").count().agg(F.max("count")).first()[0] <= 256
+        visits = comparables._visits(places, comparables._with_reach(places, 6, 1000.0))
+        assert visits.select("place").distinct().count() == n and visits.count() <= 5 * n
+
+
 def test_fair_price_history(spark, sf001):
     found = M.listing_price_vs_fair_price_history(spark, sf001).toPandas()
     assert not found.duplicated(["property_code", "seen_at"]).any() and (found.fair_price > 0).all()
